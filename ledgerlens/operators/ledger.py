@@ -1,9 +1,10 @@
 """Ledger-level operators: one row per posting in, one row per posting out.
 
 Re-delivered postings are exact copies that share a ``trans_id``, so
-``postings`` removes them once, by a shuffle on ``trans_id``.  That key is
-spread evenly even when one account holds a large share of the ledger, so the
-hot account never lands in a single task here.
+``postings`` removes them with a hash aggregate on the selected columns
+(``trans_id`` among them).  The shuffle is keyed by whole rows that include
+``trans_id``, which spreads evenly even when one account holds a large share
+of the ledger, and it carries only the columns the job needs.
 """
 
 from __future__ import annotations
@@ -16,14 +17,26 @@ from ledgerlens.functions.ledger import normalized_type
 from ledgerlens.operators.ranks import global_row_number
 
 
-def postings(trans: DataFrame) -> DataFrame:
-    """The ledger with re-delivered copies removed: one row per ``trans_id``."""
-    return trans.dropDuplicates(["trans_id"])
+# Posting columns that the feature roll-ups read.
+FEATURE_INPUT = ("account_id", "date", "type", "amount", "balance")
+
+
+def postings(trans: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """The ledger with re-delivered copies removed: one row per ``trans_id``.
+
+    Copies are exact, so distinct rows of ``trans_id`` plus ``columns`` are one
+    row per posting.  Selecting the columns first keeps the de-duplicating
+    shuffle narrow; a hash aggregate on whole rows needs no sort (``first``
+    over text columns would fall back to a sort-based aggregate).
+    """
+    if columns is not None:
+        trans = trans.select("trans_id", *[c for c in columns if c != "trans_id"])
+    return trans.distinct()
 
 
 def distinct_loans(loan: DataFrame) -> DataFrame:
-    """The loans with re-sent copies removed: one row per ``loan_id``."""
-    return loan.dropDuplicates(["loan_id"])
+    """The loans with re-sent copies removed: one row per ``loan_id`` (copies are exact)."""
+    return loan.distinct()
 
 
 def with_day(df: DataFrame, date_col: str = "date", out: str = "day") -> DataFrame:

@@ -65,6 +65,8 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str | Column], out: st
 def group_row_number(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
                      out: str, num_partitions: int | None = None) -> DataFrame:
     """Row number inside each group, without moving a whole group into one task."""
+    if not group_cols:
+        return global_row_number(df, order_cols, out, num_partitions)
     numbered = global_row_number(df, [*group_cols, *order_cols], "_ll_seq", num_partitions)
     starts = numbered.groupBy(*group_cols).agg(F.min("_ll_seq").alias("_ll_start"))
     return (numbered.join(starts, list(group_cols))

@@ -20,8 +20,11 @@ from ledgerlens.session import run_dir
 from ledgerlens.sources.tables import BankTables
 
 
-def _postings(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.postings(BankTables(spark, folder).trans)
+def _postings(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    return ledger.postings(BankTables(spark, folder).trans, columns)
+
+
+FEATURE_INPUT = ledger.FEATURE_INPUT
 
 
 def _loans(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +34,8 @@ def _loans(spark: SparkSession, folder: str) -> DataFrame:
 def model_table(spark: SparkSession, folder: str) -> DataFrame:
     """The model table, computed lazily (not written)."""
     t = BankTables(spark, folder)
-    return features.model_table(ledger.postings(t.trans), ledger.distinct_loans(t.loan), t.disp)
+    return features.model_table(ledger.postings(t.trans, FEATURE_INPUT),
+                                ledger.distinct_loans(t.loan), t.disp)
 
 
 TRAINING_TABLE_SQL = f"WITH {MODEL_TABLE} SELECT * FROM model_table"
@@ -47,7 +51,7 @@ ACCOUNT_FEATURES_SQL = f"WITH {POSTINGS}, {ACCOUNT_FEATURES} SELECT * FROM accou
 
 def account_features(spark: SparkSession, folder: str) -> DataFrame:
     """One feature row per account with postings."""
-    return features.account_features(_postings(spark, folder))
+    return features.account_features(_postings(spark, folder, FEATURE_INPUT))
 
 
 HISTORY_MONTHS_SQL = f"""WITH {POSTINGS}
@@ -58,7 +62,7 @@ FROM postings GROUP BY account_id"""
 
 def history_months(spark: SparkSession, folder: str) -> DataFrame:
     """First and last posting day per account and the 30-day months between."""
-    return features.history_months(_postings(spark, folder))
+    return features.history_months(_postings(spark, folder, ("account_id", "date")))
 
 
 SIGNED_AMOUNT_SQL = f"WITH {POSTINGS} SELECT trans_id, {SIGNED} AS signed_amount FROM postings"
@@ -66,7 +70,8 @@ SIGNED_AMOUNT_SQL = f"WITH {POSTINGS} SELECT trans_id, {SIGNED} AS signed_amount
 
 def signed_amount_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each posting's signed amount: withdrawals negative."""
-    return _postings(spark, folder).select("trans_id", signed_amount().alias("signed_amount"))
+    return _postings(spark, folder, ("type", "amount")).select(
+        "trans_id", signed_amount().alias("signed_amount"))
 
 
 CLEAN_TRANSACTIONS_SQL = f"""WITH {POSTINGS}
@@ -78,7 +83,7 @@ FROM postings"""
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Modelling columns of each posting."""
-    return ledger.clean_transactions(_postings(spark, folder))
+    return ledger.clean_transactions(_postings(spark, folder, FEATURE_INPUT))
 
 
 PARSE_YYMMDD_SQL = f"""WITH {POSTINGS}
@@ -88,7 +93,7 @@ FROM postings"""
 
 def parse_yymmdd(spark: SparkSession, folder: str) -> DataFrame:
     """Each posting's calendar day and epoch seconds."""
-    return ledger.parse_dates(_postings(spark, folder))
+    return ledger.parse_dates(_postings(spark, folder, ("date",)))
 
 
 DISTINCT_POSTINGS_SQL = f"WITH {POSTINGS} SELECT * FROM postings"
@@ -107,7 +112,7 @@ FROM postings"""
 
 def sort_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Postings in account and date order, numbered, with epoch-second dates."""
-    return ledger.sort_ledger(_postings(spark, folder))
+    return ledger.sort_ledger(_postings(spark, folder, FEATURE_INPUT))
 
 
 # The account that ``read_account`` loads by default.
@@ -129,7 +134,8 @@ FROM loans l LEFT JOIN postings p USING (account_id)"""
 
 def loan_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan beside every posting of its account, written as one CSV file."""
-    rows = ledger.loan_ledger(_postings(spark, folder), _loans(spark, folder))
+    rows = ledger.loan_ledger(_postings(spark, folder, ("account_id", "type", "amount", "balance")),
+                             _loans(spark, folder))
     path = write_single_csv(rows, run_dir(spark, "loan_ledger"))
     from ledgerlens.plans.io import read_csv
     return read_csv(spark, path, rows.schema)
@@ -144,7 +150,8 @@ FROM loans l JOIN account_features f USING (account_id)"""
 
 def loan_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every loan's full feature row, labelled or not, without ``account_id``."""
-    return features.loan_features(_postings(spark, folder), _loans(spark, folder)).drop("account_id")
+    return features.loan_features(_postings(spark, folder, FEATURE_INPUT),
+                                  _loans(spark, folder)).drop("account_id")
 
 
 def export_loan_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +179,7 @@ WHERE amount_loan >= 0"""
 def offer_candidate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Model rows of offers to active accounts without a loan (lazy)."""
     t = BankTables(spark, folder)
-    return features.offer_candidates(ledger.postings(t.trans), t.loan, t.disp)
+    return features.offer_candidates(ledger.postings(t.trans, FEATURE_INPUT), t.loan, t.disp)
 
 
 def offer_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +197,7 @@ FROM account_features"""
 
 def loan_offer(spark: SparkSession, folder: str) -> DataFrame:
     """An offer for every account with postings, unfiltered."""
-    return features.loan_offer(features.account_features(_postings(spark, folder)))
+    return features.loan_offer(features.account_features(_postings(spark, folder, FEATURE_INPUT)))
 
 
 ACTIVE_ACCOUNTS_SQL = f"""WITH {POSTINGS}, {ACCOUNT_FEATURES}
@@ -200,7 +207,7 @@ WHERE num_transactions >= 10 AND (date_diff = 0 OR num_transactions >= 3 * date_
 
 def active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts active enough to size an offer, with and without loans."""
-    return features.active_accounts(features.account_features(_postings(spark, folder)))
+    return features.active_accounts(features.account_features(_postings(spark, folder, FEATURE_INPUT)))
 
 
 ACCOUNTS_WITHOUT_LOAN_SQL = f"""WITH {POSTINGS}
@@ -223,7 +230,8 @@ FROM postings p LEFT JOIN states s USING (account_id)"""
 
 def account_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Every posting's balance timeline row, tagged by its account's loan outcome."""
-    return ledger.account_timeline(_postings(spark, folder), _loans(spark, folder))
+    timeline_cols = ("account_id", "date", "balance", "operation", "amount")
+    return ledger.account_timeline(_postings(spark, folder, timeline_cols), _loans(spark, folder))
 
 
 AVERAGE_RANK_SQL = f"""WITH {POSTINGS}
@@ -235,7 +243,7 @@ FROM postings"""
 
 def average_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank every posting by amount over the whole ledger; ties share their mean rank."""
-    ranked = rank_values(_postings(spark, folder).select("trans_id", "amount"),
+    ranked = rank_values(_postings(spark, folder, ("amount",)),
                          "amount", ["trans_id"], "amount_rank")
     return ranked.select("trans_id", "amount_rank")
 
@@ -251,7 +259,8 @@ FROM postings WHERE amount IS NOT NULL GROUP BY 1"""
 def pivot_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Total posted amount per calendar year and posting type."""
     from ledgerlens.operators.profile import pivot_sum as pivot
-    rows = ledger.with_day(_postings(spark, folder)).withColumn("year", F.year("day"))
+    rows = ledger.with_day(_postings(spark, folder, ("date", "type", "amount"))) \
+        .withColumn("year", F.year("day"))
     wide = pivot(rows.filter(F.col("amount").isNotNull()), "type", "year", "amount",
                  ["credit", "withdrawal", "withdrawal in cash"])
     return wide.select(F.col("year").cast("int"), "credit", "withdrawal",
@@ -334,7 +343,8 @@ def one_hot_type(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot columns of the normalised posting type."""
     from ledgerlens.functions.ledger import normalized_type
     from ledgerlens.operators.encode import fit_levels, one_hot
-    rows = _postings(spark, folder).select("trans_id", normalized_type("type").alias("type"))
+    rows = _postings(spark, folder, ("type",)).select(
+        "trans_id", normalized_type("type").alias("type"))
     return one_hot(rows, "type", fit_levels(rows, "type"))
 
 
@@ -346,5 +356,5 @@ SELECT trans_id, (n >> 1) % 2 AS type_0, n % 2 AS type_1 FROM postings JOIN leve
 def binary_encode_type(spark: SparkSession, folder: str) -> DataFrame:
     """The raw posting type as the bits of its alphabetical level number."""
     from ledgerlens.operators.encode import binary_encode, fit_levels
-    rows = _postings(spark, folder).select("trans_id", "type")
+    rows = _postings(spark, folder, ("type",))
     return binary_encode(rows, "type", fit_levels(rows, "type"))

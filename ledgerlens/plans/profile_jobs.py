@@ -30,7 +30,7 @@ FROM postings GROUP BY operation"""
 
 def frequency_table(spark: SparkSession, folder: str) -> DataFrame:
     """Postings per operation, NULL included; percentages over known operations."""
-    return profile.frequency_table(_postings(spark, folder), "operation")
+    return profile.frequency_table(_postings(spark, folder, ("operation",)), "operation")
 
 
 STATUS_DISTRIBUTION_SQL = f"WITH {LOANS} SELECT status, count(*) AS loans FROM loans GROUP BY status"
@@ -52,7 +52,8 @@ FROM postings WHERE account_id IN (SELECT account_id FROM loan) GROUP BY account
 def account_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Per loan account: mean credit, mean (unsigned) withdrawal and mean balance."""
     loan_accounts = BankTables(spark, folder).loan.select("account_id")
-    rows = _postings(spark, folder).join(loan_accounts, "account_id", "left_semi")
+    rows = _postings(spark, folder, ("account_id", "type", "amount", "balance")).join(
+        loan_accounts, "account_id", "left_semi")
     return rows.groupBy("account_id").agg(
         F.avg(F.when(F.col("type") == CREDIT, F.col("amount"))).alias("mean_credit"),
         F.avg(F.when(F.col("type").isin(*WITHDRAWAL_TYPES), F.col("amount"))).alias("mean_withdrawal"),
@@ -75,7 +76,7 @@ COLUMN_PROFILE_SQL = f"WITH {POSTINGS} {_profile_sql('amount')} UNION ALL {_prof
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of the ledger's amount and balance columns."""
-    return profile.column_profile(_postings(spark, folder), ["amount", "balance"])
+    return profile.column_profile(_postings(spark, folder, ("amount", "balance")), ["amount", "balance"])
 
 
 HISTOGRAM_SQL = f"""WITH {POSTINGS},
@@ -91,7 +92,7 @@ FROM (SELECT CAST(range AS INT) AS bin FROM range(1, 26)) g, s"""
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Posting balances in 25 equal-width bins."""
-    h = profile.histogram(_postings(spark, folder), "balance", 25)
+    h = profile.histogram(_postings(spark, folder, ("balance",)), "balance", 25)
     return h.select("bin", "lower", "upper", "rows")
 
 

@@ -64,3 +64,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job``."""
     return f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens-runs/{job}/{uuid.uuid4().hex}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to executors inside the pickled task.
+
+    Worker-side code (pandas UDFs, ``mapInPandas`` functions) is otherwise
+    pickled by reference and needs the package installed on every executor.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
