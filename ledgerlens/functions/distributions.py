@@ -12,6 +12,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from ledgerlens.session import ship_by_value
 
@@ -111,11 +112,11 @@ def _apply(fn, a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64").astype(np.float64)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def t_two_sided_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
     return _apply(t_two_sided, t, dof)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def chi2_upper_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
     return _apply(chi2_upper, x, dof)
