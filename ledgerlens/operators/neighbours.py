@@ -132,3 +132,97 @@ def knn_scores(queries: DataFrame, reference: DataFrame, cols: Sequence[str], k:
     """Each query row with ``p_paid`` = share of status 1 among its k nearest reference rows."""
     nn = nearest_neighbours(queries, reference, cols, k, key, label)
     return queries.join(nn.select(key, vote_share().alias("p_paid")), key, "left")
+
+
+# Approximate search: rows per tile side inside a probed cell.
+TILE_ROWS = 4096
+# Cells probed per query row.
+PROBES = 8
+
+
+def _tile_top_k(k: int, cols: Sequence[str]):
+    def run(key, ref: pd.DataFrame, qry: pd.DataFrame) -> pd.DataFrame:
+        if ref.empty or qry.empty:
+            return pd.DataFrame({"_q": [], "_ref": [], "_d2": []}).astype(
+                {"_q": "int64", "_ref": "int64", "_d2": "float64"})
+        d2 = squared_distances(qry[list(cols)].to_numpy(np.float64), ref[list(cols)].to_numpy(np.float64))
+        kk = min(k, d2.shape[1])
+        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
+        qi, ri = np.nonzero(d2 <= kth[:, None])
+        q_keys = qry["_key"].to_numpy(np.int64)
+        r_keys = ref["_key"].to_numpy(np.int64)
+        q, r, d, _ = _top_k(qi.astype(np.int64), r_keys[ri], d2[qi, ri], np.zeros(len(qi), np.int64), kk)
+        return pd.DataFrame({"_q": q_keys[q], "_ref": r, "_d2": d})
+    return run
+
+
+def approx_nearest_neighbours(queries: DataFrame, reference: DataFrame, cols: Sequence[str], k: int,
+                              key: str = "loan_id", cells: int | None = None,
+                              probes: int = PROBES, seed: int = 3) -> DataFrame:
+    """``(key, neighbours, distances)``: approximate k nearest reference rows per query row.
+
+    The reference rows are clustered into cells by k-means; each query row is
+    compared with the rows of its ``probes`` nearest cells only.  A cell with
+    many rows is cut into hash tiles of at most ``TILE_ROWS`` rows (and so are
+    the query rows probing it), and each (cell, tile) pair is one bounded
+    group.  Distances returned are exact for the ids returned; query rows that
+    find fewer than k candidates are answered by the exact search.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    cols = list(cols)
+    ref = reference.na.drop(subset=cols).select(F.col(key).cast("long").alias("_key"),
+                                                *[F.col(c).cast("double") for c in cols])
+    qry = queries.na.drop(subset=cols).select(F.col(key).cast("long").alias("_key"),
+                                              *[F.col(c).cast("double") for c in cols])
+    n_ref = ref.count()
+    n_cells = cells or max(1, int(round(n_ref ** 0.5)))
+    n_cells = min(n_cells, max(1, n_ref))
+    vec = VectorAssembler(inputCols=cols, outputCol="_v")
+    model = KMeans(k=n_cells, seed=seed, featuresCol="_v", predictionCol="_cell",
+                   maxIter=20).fit(vec.transform(ref))
+    centres = model.clusterCenters()
+    ref_cells = model.transform(vec.transform(ref)).drop("_v")
+    # Each query row's nearest cells, from the (cells x features) centre table.
+    centre_arr = F.array(*[F.struct(F.lit(i).alias("id"), F.array(*[F.lit(float(v)) for v in c]).alias("c"))
+                           for i, c in enumerate(centres)])
+    point = F.array(*[F.col(c) for c in cols])
+    dists = F.transform(centre_arr, lambda s: F.struct(
+        F.aggregate(F.zip_with(s["c"], point, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
+                    lambda acc, x: acc + x).alias("d"), s["id"].alias("id")))
+    nearest = F.slice(F.array_sort(dists), 1, min(probes, len(centres)))
+    probed = qry.select("*", F.explode(F.transform(nearest, lambda s: s["id"])).alias("_cell"))
+    # Tiles: a cell's rows (and its probing query rows) are cut by hash so no group is unbounded.
+    ref_tiles = ref_cells.groupBy("_cell").agg(F.count(F.lit(1)).alias("_nr"))
+    qry_tiles = probed.groupBy("_cell").agg(F.count(F.lit(1)).alias("_nq"))
+    tiles = ref_tiles.join(qry_tiles, "_cell").select(
+        "_cell", F.ceil(F.col("_nr") / TILE_ROWS).cast("int").alias("_tr"),
+        F.ceil(F.col("_nq") / TILE_ROWS).cast("int").alias("_tq"))
+    h = F.xxhash64(F.lit(seed), F.col("_key"))
+    ref_side = ref_cells.join(F.broadcast(tiles) if n_cells <= 100000 else tiles, "_cell") \
+        .withColumn("_rt", F.pmod(h, F.col("_tr")).cast("int")) \
+        .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.col("_tq") - 1)))
+    qry_side = probed.join(F.broadcast(tiles) if n_cells <= 100000 else tiles, "_cell") \
+        .withColumn("_qt", F.pmod(h, F.col("_tq")).cast("int")) \
+        .withColumn("_rt", F.explode(F.sequence(F.lit(0), F.col("_tr") - 1)))
+    group = ["_cell", "_rt", "_qt"]
+    cand = ref_side.select(*group, "_key", *cols).groupBy(*group).cogroup(
+        qry_side.select(*group, "_key", *cols).groupBy(*group)).applyInPandas(
+        _tile_top_k(k, cols), "_q long, _ref long, _d2 double")
+    w = Window.partitionBy("_q").orderBy("_d2", "_ref")
+    top = cand.dropDuplicates(["_q", "_ref"]).withColumn("_r", F.row_number().over(w)) \
+        .filter(F.col("_r") <= k)
+    merged = top.groupBy("_q").agg(F.sort_array(F.collect_list(F.struct("_r", "_ref", "_d2"))).alias("_nn"))
+    approx = merged.select(
+        F.col("_q").alias(key), F.transform("_nn", lambda s: s["_ref"]).alias("neighbours"),
+        F.transform("_nn", lambda s: F.sqrt(s["_d2"])).alias("distances"))
+    want = min(k, n_ref)
+    short = queries.na.drop(subset=cols).join(
+        approx.filter(F.size("neighbours") >= want).select(key), key, "left_anti")
+    if short.limit(1).count() == 0:
+        return approx.filter(F.size("neighbours") >= want)
+    ref_labelled = reference.withColumn("_lab", F.lit(0))
+    exact = nearest_neighbours(short, ref_labelled, cols, k, key, "_lab").select(
+        key, "neighbours", "distances")
+    return approx.filter(F.size("neighbours") >= want).unionByName(exact)

@@ -39,3 +39,14 @@ def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 CSV_ROUND_TRIP_SQL = "SELECT * FROM trans"
 WRITE_BY_ACCOUNT_SQL = "SELECT account_id, count(*) AS rows FROM (SELECT DISTINCT * FROM trans) GROUP BY account_id"
+
+
+def approx_knn(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate five nearest training loans of each test loan (min-max scaled features)."""
+    from ledgerlens.operators import prep
+    from ledgerlens.operators.neighbours import approx_nearest_neighbours
+    from ledgerlens.plans.model_jobs import FEATURES, split_model_table
+    train, test = split_model_table(spark, folder)
+    bounds = prep.fit_minmax(train, FEATURES)
+    return approx_nearest_neighbours(prep.apply_minmax(test, bounds), prep.apply_minmax(train, bounds),
+                                     FEATURES, 5)

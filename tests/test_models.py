@@ -109,3 +109,29 @@ def test_neural_net_chooses_a_width(spark):
     assert width in (4, 8)
     pred = models.predict(score(df)).collect()
     assert np.mean([r["predicted"] == r["status"] for r in pred]) > 0.8
+
+
+def test_approx_neighbours_recall_and_fallback(spark):
+    from ledgerlens.operators.neighbours import approx_nearest_neighbours
+    rng = np.random.default_rng(9)
+    # Made-up points in three dimensions; a few exact duplicates.
+    ref_pts = rng.random((300, 3))
+    ref_pts[10] = ref_pts[11]
+    q_pts = rng.random((40, 3))
+    schema = "loan_id long, a double, b double, c double"
+    ref = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(ref_pts)], schema)
+    q = spark.createDataFrame([(1000 + i, *map(float, p)) for i, p in enumerate(q_pts)], schema)
+    got = {r["loan_id"]: r for r in approx_nearest_neighbours(q, ref, ["a", "b", "c"], 5, cells=30,
+                                                              probes=3).collect()}
+    hits = 0
+    for i, p in enumerate(q_pts):
+        d = ((ref_pts - p) ** 2).sum(1)
+        true = set(np.argsort(d)[:5])
+        row = got[1000 + i]
+        assert len(row["neighbours"]) == 5
+        assert np.allclose(row["distances"], np.sqrt(d[list(row["neighbours"])]))
+        hits += len(true & set(row["neighbours"]))
+    assert hits / (5 * len(q_pts)) >= 0.9
+    # One cell per point and one probe: most rows fall back to the exact search.
+    tiny = approx_nearest_neighbours(q, ref, ["a", "b", "c"], 5, cells=300, probes=1).collect()
+    assert len(tiny) == 40 and all(len(r["neighbours"]) == 5 for r in tiny)
