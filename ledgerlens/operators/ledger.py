@@ -69,10 +69,12 @@ def sort_ledger(ledger: DataFrame) -> DataFrame:
     with_keys = with_day(ledger).select(
         "trans_id", "account_id", "day", "type", "amount", "balance")
     numbered = global_row_number(with_keys, ["account_id", "day", "trans_id"], "seq")
+    # The numbering keeps the range partitions in order, so the rows already
+    # come out in ``seq`` order, partition by partition: no second global sort.
     return numbered.select(
         "seq", "trans_id", "account_id", epoch_seconds("day").alias("date_epoch"),
         "type", "amount", "balance",
-    ).orderBy("seq")
+    )
 
 
 def accounts_without_loan(ledger: DataFrame, loans: DataFrame) -> DataFrame:

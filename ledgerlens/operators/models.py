@@ -229,7 +229,7 @@ def fit_random_forest(train: DataFrame, cols: Sequence[str], label: str = "statu
                                     featureSubsetStrategy=subset, impurity="gini",
                                     maxDepth=max_depth, maxBins=min(256, _bins(data)),
                                     bootstrap=True, subsamplingRate=1.0, seed=seed,
-                                    checkpointInterval=10)
+                                    maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     return _mllib_scorer(forest.fit(data), cols)
 
 

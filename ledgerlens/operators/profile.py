@@ -1,8 +1,8 @@
 """Profiles of columns: the tables behind distribution charts.
 
-Quantiles here are exact (``percentile``, linear interpolation at
-``(n - 1) * q``); ``ledgerlens.operators.approx`` has the bounded-memory
-sketches for ledger-scale dashboards.  Bin edges, fences and grids come from
+Quantiles here are exact (linear interpolation at ``(n - 1) * q``) and
+distributed: no task ever holds all values of a column.
+``ledgerlens.operators.approx`` has the cheaper bounded-memory sketches.  Bin edges, fences and grids come from
 one aggregate row that is broadcast back, never from a collect.
 """
 
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ranks import exact_quantiles
+
 
 def aggregate_row(df: DataFrame, *aggs):
     """Evaluate a fixed set of aggregates over ``df`` and return them as one driver-side row.
@@ -42,50 +44,45 @@ def frequency_table(df: DataFrame, col: str) -> DataFrame:
     return counts.select(col, "rows", pct.cast("double").alias("percent"))
 
 
-def _sorted_quantiles(col: str, qs: Sequence[float]):
-    return F.percentile(F.col(col), F.array(*[F.lit(float(q)) for q in qs]))
-
-
-# Quantile levels of a column profile, in output order.
+# Quantile levels of a column profile and their output names.
 PROFILE_QUANTILES = (0.25, 0.5, 0.75, 0.01, 0.05, 0.95, 0.99)
 PROFILE_NAMES = ("q1", "median", "q3", "p1", "p5", "p95", "p99")
 
 
+def _long(df: DataFrame, cols: Sequence[str], name: str = "column") -> DataFrame:
+    """One (name, value) row per input row and column."""
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("value")) for c in cols
+    ])).alias("_kv")).select(f"_kv.{name}", "_kv.value")
+
+
+def _wide_quantiles(long: DataFrame, key: str, qs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    q = exact_quantiles(long, "value", qs, [key])
+    return q.groupBy(key).agg(*[
+        F.max(F.when(F.col("q") == F.lit(float(level)), F.col("value"))).alias(name)
+        for level, name in zip(qs, names)])
+
+
 def column_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Counts, nulls, distinct values, quantiles and moments of each numeric column.
 
     Skew and kurtosis use central moments with divisor n (kurtosis is excess
-    kurtosis); std and variance use divisor n - 1.
+    kurtosis); std and variance use divisor n - 1.  Quantiles are exact and
+    distributed (``ranks.exact_quantiles``); one pass serves every column.
     """
-    parts = []
-    for c in cols:
-        v = F.col(c)
-        q = _sorted_quantiles(c, PROFILE_QUANTILES)
-        row = df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(v.isNull()).alias("nulls"),
-            F.count_distinct(v).alias("distinct"),
-            F.min(v).cast("double").alias("min"),
-            F.max(v).cast("double").alias("max"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"),
-            F.var_samp(v).alias("variance"),
-            F.skewness(v).alias("skew"),
-            F.kurtosis(v).alias("kurtosis"),
-            q.alias("_q"),
-        )
-        parts.append(row.select(
-            F.lit(c).alias("column"), "rows", "nulls",
-            (100.0 * F.col("nulls") / F.col("rows")).alias("null_pct"), "distinct", "min",
-            *[F.col("_q")[i].alias(n) for i, n in enumerate(PROFILE_NAMES[:1])],
-            F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max", "mean", "std",
-            "variance", "skew", "kurtosis",
-            F.col("_q")[3].alias("p1"), F.col("_q")[4].alias("p5"),
-            F.col("_q")[5].alias("p95"), F.col("_q")[6].alias("p99")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    long = _long(df, cols)
+    v = F.col("value")
+    moments = long.groupBy("column").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(v.isNull()).alias("nulls"),
+        F.count_distinct(v).alias("distinct"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.var_samp(v).alias("variance"),
+        F.skewness(v).alias("skew"), F.kurtosis(v).alias("kurtosis"))
+    quantiles = _wide_quantiles(long, "column", PROFILE_QUANTILES, PROFILE_NAMES)
+    out = moments.join(quantiles, "column", "left")
+    return out.select(
+        "column", "rows", "nulls", (100.0 * F.col("nulls") / F.col("rows")).alias("null_pct"),
+        "distinct", "min", "q1", "median", "q3", "max", "mean", "std", "variance", "skew",
+        "kurtosis", "p1", "p5", "p95", "p99")
 
 
 def _bin_edges(stats: DataFrame, bins: int) -> DataFrame:
@@ -145,24 +142,22 @@ def class_histogram(df: DataFrame, col: str, class_col: str, bins: int = 40) ->
 
 
 def box_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Mean, quartiles, 1.5-IQR whiskers and outlier count of each column."""
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols
-    ])).alias("_kv")).select("_kv.feature", "_kv.value").filter(F.col("value").isNotNull())
-    stats = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    fences = stats.select(
-        "feature", "n", "mean", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"))
+    """Mean, quartiles, 1.5-IQR whiskers and outlier count of each column.
+
+    The per-feature fences are one row per feature, joined back by feature.
+    """
+    long = _long(df, cols, "feature").filter(F.col("value").isNotNull())
+    stats = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
+    quartiles = _wide_quantiles(long, "feature", (0.25, 0.5, 0.75), ("q1", "median", "q3"))
+    fences = stats.join(quartiles, "feature")
     fences = fences.withColumn("_iqr", F.col("q3") - F.col("q1")) \
         .withColumn("_lo_fence", F.col("q1") - 1.5 * F.col("_iqr")) \
         .withColumn("_hi_fence", F.col("q3") + 1.5 * F.col("_iqr"))
-    whiskers = long.join(F.broadcast(fences.select("feature", "_lo_fence", "_hi_fence")), "feature") \
+    whiskers = long.join(fences.select("feature", "_lo_fence", "_hi_fence"), "feature") \
         .groupBy("feature").agg(
             F.min(F.when(F.col("value") >= F.col("_lo_fence"), F.col("value"))).alias("lower_whisker"),
             F.max(F.when(F.col("value") <= F.col("_hi_fence"), F.col("value"))).alias("upper_whisker"))
-    counted = long.join(F.broadcast(whiskers), "feature").groupBy("feature").agg(
+    counted = long.join(whiskers, "feature").groupBy("feature").agg(
         F.count_if((F.col("value") < F.col("lower_whisker"))
                    | (F.col("value") > F.col("upper_whisker"))).alias("outliers"))
     return fences.join(whiskers, "feature").join(counted, "feature").select(

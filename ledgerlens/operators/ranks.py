@@ -118,3 +118,32 @@ def grouped_average_rank(df: DataFrame, group_cols: Sequence[str], value_col: st
     ties = numbered.groupBy(*group_cols, value_col).agg(
         ((F.min("_ll_pos") + F.max("_ll_pos")) / 2.0).alias(out))
     return present.join(ties, [*group_cols, value_col])
+
+
+def exact_quantiles(df: DataFrame, value_col: str, qs: Sequence[float],
+                    group_cols: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+    """``(group..., q, value)``: linear interpolation at position (n - 1) * q of the sorted values.
+
+    Values are numbered in order within each group by the distributed row
+    numbering; only the two rows around each wanted position are then read.
+    Ties are broken by a random number, which keeps a value held by many
+    rows from filling one range partition.  NULL values are ignored.
+    """
+    groups = list(group_cols)
+    values = df.filter(F.col(value_col).isNotNull()).select(
+        *groups, F.col(value_col).cast("double").alias("_ll_v"), F.rand(17).alias("_ll_tie"))
+    numbered = group_row_number(values, groups, ["_ll_v", "_ll_tie"], "_ll_pos", num_partitions)
+    sizes = numbered.groupBy(*groups).agg(F.max("_ll_pos").alias("_ll_n"))
+    wanted = sizes.select(*groups, "_ll_n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
+    h = (F.col("_ll_n") - 1) * F.col("q")
+    wanted = wanted.select(*groups, "q", (F.floor(h) + 1).cast("long").alias("_ll_lo"),
+                           (h - F.floor(h)).alias("_ll_frac"), "_ll_n")
+    wanted = wanted.withColumn("_ll_hi", F.least(F.col("_ll_lo") + 1, F.col("_ll_n")))
+    picks = wanted.select(*groups, F.explode(F.array("_ll_lo", "_ll_hi")).alias("_ll_pos")).distinct()
+    at = numbered.join(F.broadcast(picks) if not groups else picks, [*groups, "_ll_pos"]) \
+        .select(*groups, "_ll_pos", "_ll_v")
+    lo = at.select(*groups, F.col("_ll_pos").alias("_ll_lo"), F.col("_ll_v").alias("_ll_vlo"))
+    hi = at.select(*groups, F.col("_ll_pos").alias("_ll_hi"), F.col("_ll_v").alias("_ll_vhi"))
+    out = wanted.join(lo, [*groups, "_ll_lo"]).join(hi, [*groups, "_ll_hi"])
+    return out.select(*groups, "q", (F.col("_ll_vlo") + F.col("_ll_frac") *
+                                     (F.col("_ll_vhi") - F.col("_ll_vlo"))).alias("value"))

@@ -26,3 +26,10 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_account_filter_reaches_the_scan(spark, data_root):
     plan = _plan(ledger_jobs.read_account(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(account_id), EqualTo(account_id,10)]" in plan
+
+
+def test_sorted_ledger_comes_out_in_sequence(spark, data_root):
+    rows = ledger_jobs.sort_ledger(spark, f"{data_root}/sf0.001").collect()
+    assert [r["seq"] for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r["account_id"], r["date_epoch"], r["trans_id"]) for r in rows]
+    assert keys == sorted(keys)
