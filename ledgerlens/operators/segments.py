@@ -19,7 +19,6 @@ for a bounded seeded sample of points, against all points.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -28,6 +27,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.kmeans_batch import assign, lloyd_runs
 from ledgerlens.operators.neighbours import QUERY_BLOCK, reference_chunks, squared_distances
 from ledgerlens.operators.prep import uniform_hash
 from ledgerlens.operators.ranks import global_row_number
@@ -38,7 +38,6 @@ ship_by_value(__name__)
 
 # Largest number of points Ward merges directly.
 WARD_POINTS = 2048
-FIT_THREADS = 8
 
 
 def standardize_sample(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict]:
@@ -141,32 +140,23 @@ def _vectors(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def kmeans_best(points: DataFrame, cols: Sequence[str], k: int, starts: int = 25,
-                seed: int = 1, max_iter: int = 300):
-    """Lowest within-cluster sum of squares over ``starts`` seeded k-means runs.
+                seed: int = 1, key: str = "loan_id"):
+    """Lowest within-cluster sum of squares over ``starts`` seeded runs: ``(centres, wcss)``.
 
-    Returns ``(model, wcss)``; the runs are fitted concurrently.
+    Runs that left a cluster empty are only kept when no run fills all k.
     """
-    data = _vectors(points, cols).select("features").cache()
-
-    def run(s: int):
-        model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=0.0, initMode="random",
-                       featuresCol="features").fit(data)
-        return model.summary.trainingCost, s, model
-
-    with ThreadPoolExecutor(FIT_THREADS) as pool:
-        results = list(pool.map(run, range(starts)))
-    data.unpersist()
-    cost, _, model = min(results, key=lambda r: (r[0], r[1]))
-    return model, float(cost)
+    runs = lloyd_runs(points, cols, [(k, seed + s) for s in range(starts)], key)
+    full = [r for r in runs if len(r["centres"]) == k and (r["sizes"] > 0).all()]
+    best = min(full or runs, key=lambda r: (r["cost"], r["seed"]))
+    return best["centres"], best["cost"]
 
 
 def kmeans_clusters(points: DataFrame, cols: Sequence[str], k: int = 4, starts: int = 25,
                     key: str = "loan_id", seed: int = 1) -> DataFrame:
     """``(key, cluster 1..k, wcss)`` of the best of ``starts`` k-means runs."""
-    model, cost = kmeans_best(points, cols, k, starts, seed)
-    labelled = model.transform(_vectors(points, cols))
-    return labelled.select(key, (F.col("prediction") + 1).cast("int").alias("cluster"),
-                           F.lit(cost).alias("wcss"))
+    centres, cost = kmeans_best(points, cols, k, starts, seed, key)
+    labelled = assign(points.na.drop(subset=list(cols)), list(cols), centres)
+    return labelled.select(key, F.col("cluster").cast("int"), F.lit(cost).alias("wcss"))
 
 
 def total_sum_of_squares(points: DataFrame, cols: Sequence[str]) -> float:
@@ -176,13 +166,16 @@ def total_sum_of_squares(points: DataFrame, cols: Sequence[str]) -> float:
 
 
 def elbow_curve(points: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1, 11),
-                starts: int = 10, seed: int = 1) -> DataFrame:
-    """``(k, wcss, delta)``: best within-cluster sum of squares per k and its change from k - 1."""
-    rows = []
-    for k in ks:
-        wcss = total_sum_of_squares(points, cols) if k == 1 else kmeans_best(
-            points, cols, k, starts, seed)[1]
-        rows.append((int(k), wcss))
+                starts: int = 10, seed: int = 1, key: str = "loan_id") -> DataFrame:
+    """``(k, wcss, delta)``: best within-cluster sum of squares per k and its change from k - 1.
+
+    k = 1 is the total sum of squares about the mean; all other (k, start)
+    runs advance together (``kmeans_batch``).
+    """
+    fitted = [k for k in ks if k > 1]
+    runs = lloyd_runs(points, cols, [(k, seed + s) for k in fitted for s in range(starts)], key)
+    best = {k: min(r["cost"] for r in runs if r["k"] == k) for k in fitted}
+    rows = [(int(k), total_sum_of_squares(points, cols) if k == 1 else best[k]) for k in ks]
     table = points.sparkSession.createDataFrame(rows, "k int, wcss double")
     # One row per k tried: a window over a table as long as the list of k.
     prev = F.lag("wcss").over(Window.orderBy("k"))

@@ -28,9 +28,12 @@ def read_bank_file(spark: SparkSession, path: str, table: str) -> DataFrame:
     schema = SCHEMAS[table]
     text = StructType([StructField(f.name, StringType(), True) for f in schema.fields]
                       + [StructField(_CORRUPT, StringType(), True)])
+    # Line-by-line (splittable) reading: one large extract still spreads over
+    # many tasks.  A quoted field with a line break would split its row, and
+    # both halves then fail to parse and go to quarantine.
     raw = read_delimited(spark, path, text, sep=";",
                          null_value="?" if table in QUESTION_MARK_NULLS else None,
-                         corrupt_column=_CORRUPT)
+                         corrupt_column=_CORRUPT, multiline=False)
     typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
     failed = F.col(_CORRUPT).isNotNull()
     for f in schema.fields:
