@@ -117,17 +117,22 @@ def fit_logistic_tuned(train: DataFrame, cols: Sequence[str], label: str = "stat
                        folds: int = 5) -> tuple[Scorer, float, dict]:
     """The main repayment model: min-max scaling, balanced weights, C tuned by CV.
 
+    The refit on all training rows uses the same Newton solver as the
+    cross-validation (balanced weights from all training rows), and scoring
+    is a built-in column expression: no Python on the scoring path.
     Returns the scorer (which applies the training bounds itself), the chosen
     C and the fitted bounds.
     """
     bounds = prep.fit_minmax(train, cols)
-    scaled = prep.apply_minmax(train, bounds)
+    scaled = prep.apply_minmax(train, bounds).na.drop(subset=[*cols, label])
     c = tune_logistic(scaled, cols, label, key, grid, folds)
-    weighted = prep.balanced_weights(scaled, label, "_w")
-    inner = fit_logistic(weighted, cols, label, c, "_w")
+    everything = scaled.select(*cols, label, F.lit(-1).alias("_fold"))
+    beta = fit_logistic_grid(everything, cols, label, "_fold", [(c, 0)])[0]
+    p_paid = probability_column(beta, cols)
 
     def score(df: DataFrame) -> DataFrame:
-        scored = inner(prep.apply_minmax(df, bounds)).select(key, "p_paid")
+        scaled_rows = prep.apply_minmax(df.select(key, *cols), bounds)
+        scored = scaled_rows.select(key, p_paid.alias("p_paid"))
         return df.join(scored, key, "left")
 
     return score, c, bounds
