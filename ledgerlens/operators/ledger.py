@@ -108,6 +108,19 @@ def loan_ledger(ledger: DataFrame, loans: DataFrame) -> DataFrame:
     return matched.select(*out).unionByName(unmatched.select(*out))
 
 
+def loan_transactions(ledger: DataFrame, loans: DataFrame) -> DataFrame:
+    """Each loan beside every posting of its account, in modelling columns.
+
+    The loan amount becomes ``amount_loan``; postings are cleaned as in
+    ``clean_transactions`` (unsigned ``amount_trans``, merged withdrawal type)
+    and keep ``date``; loans whose account has no posting drop out.  An inner
+    join, so adaptive execution can split a hot account's postings.
+    """
+    terms = loans.select("loan_id", "account_id", F.col("amount").alias("amount_loan"),
+                         "duration", "payments", "status")
+    return terms.join(clean_transactions(ledger), "account_id")
+
+
 def loan_states(loans: DataFrame) -> DataFrame:
     """One row per loan account: 'paid', 'unpaid' or 'unknown' from its loan's status."""
     per_account = loans.groupBy("account_id").agg(

@@ -48,6 +48,18 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     return reader.csv(path)
 
 
+def read_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Read delimited files with a header, inferring column types from the data.
+
+    Inference costs an extra pass over the files; prefer ``read_delimited``
+    with a fixed schema for large inputs.
+    """
+    return (spark.read.option("header", True).option("sep", sep).option("inferSchema", True)
+            .option("escape", '"').option("nullValue", _READ_NULL_SENTINEL)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+
+
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as comma-separated files with a header and read them back with its schema."""
     write_delimited(df, path)

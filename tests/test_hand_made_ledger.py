@@ -73,3 +73,14 @@ def test_offer_candidates_and_disponent_flag(spark, trans):
     flags = dict(features.with_disponent_flag(
         spark.createDataFrame([(10,), (20,), (30,)], "account_id long"), disp).collect())
     assert flags == {10: 0, 20: 0, 30: 1}
+
+
+def test_loan_transactions_columns(spark, trans):
+    loans = spark.createDataFrame([(2, 10, 960101, 1000, 12, 84, 1), (3, 40, 960101, 500, 12, 42, None)],
+                                  "loan_id long, account_id long, date int, amount long, "
+                                  "duration int, payments long, status int")
+    rows = ledger.loan_transactions(ledger.postings(trans), loans).collect()
+    assert len(rows) == 3 and {r["loan_id"] for r in rows} == {2}
+    assert {r["type"] for r in rows} == {"credit", "withdrawal"}
+    assert all(r["amount_loan"] == 1000 for r in rows)
+    assert sorted(r["amount_trans"] for r in rows) == [200.0, 400.0, 1000.0]

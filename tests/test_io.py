@@ -101,3 +101,13 @@ def test_streams_drop_late_copies_and_survive_restart(spark, scratch):
         assert got[k]["date_diff"] == r["date_diff"]
         assert abs(got[k]["balance_mean"] - r["balance_mean"]) < 1e-9
     assert F is not None
+
+
+def test_feature_csv_types_are_inferred(spark, scratch):
+    df = spark.createDataFrame([(1, 2.5, "a", None), (2, None, "b", 7)],
+                               "loan_id int, balance_mean double, tag string, disp int")
+    path = delimited.write_delimited(df, os.path.join(scratch, "features"))
+    back = delimited.read_inferred(spark, path)
+    types = dict(back.dtypes)
+    assert types["loan_id"] == "int" and types["balance_mean"] == "double" and types["disp"] == "int"
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
