@@ -78,21 +78,25 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
 
 def extreme_correlations(pairs: DataFrame, cols: Sequence[str], value: str = "rho",
                          top: int = 5) -> DataFrame:
-    """The ``top`` highest and lowest correlations; ties break by column order of x, then y."""
+    """The ``top`` highest and lowest correlations; ties break by column order of x, then y.
+
+    Values are compared rounded to 12 decimal places, so correlations that are
+    equal up to floating-point noise count as ties.
+    """
+    from pyspark.sql import Window
     order = F.create_map(*[F.lit(v) for i, c in enumerate(cols) for v in (c, i)])
     ranked = pairs.filter(F.col(value).isNotNull()).withColumn("_xi", order[F.col("x")]) \
-        .withColumn("_yi", order[F.col("y")])
-    high = ranked.orderBy(F.desc(value), "_xi", "_yi").limit(top)
-    low = ranked.orderBy(F.asc(value), "_xi", "_yi").limit(top)
+        .withColumn("_yi", order[F.col("y")]).withColumn("_v", F.round(F.col(value), 12))
 
-    def numbered(df: DataFrame, side: str, asc: bool) -> DataFrame:
+    def side(name: str, ascending: bool) -> DataFrame:
+        by = F.asc("_v") if ascending else F.desc("_v")
+        chosen = ranked.orderBy(by, "_xi", "_yi").limit(top)
         # At most ``top`` rows: the window runs over a bounded table.
-        from pyspark.sql import Window
-        w = Window.orderBy(F.asc(value) if asc else F.desc(value), "_xi", "_yi")
-        return df.select(F.lit(side).alias("side"), F.row_number().over(w).cast("int").alias("rank"),
-                         "x", "y", value)
+        w = Window.orderBy(by, "_xi", "_yi")
+        return chosen.select(F.lit(name).alias("side"), F.row_number().over(w).cast("int").alias("rank"),
+                             "x", "y", value)
 
-    return numbered(high, "top", False).unionByName(numbered(low, "bottom", True))
+    return side("top", False).unionByName(side("bottom", True))
 
 
 def pearson_test(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlens.plans import activity_jobs as ac
+from ledgerlens.plans import analysis_jobs as aj
 from ledgerlens.plans import ledger_jobs as lj
+from ledgerlens.plans import model_jobs as mj
 from ledgerlens.plans import profile_jobs as pj
 from tests.compare import assert_same_rows
 
@@ -49,6 +52,16 @@ CASES = [
     (pj.scatter_points, pj.SCATTER_POINTS_SQL),
     (pj.cluster_summary, pj.CLUSTER_SUMMARY_SQL),
     (pj.columns_by_type, pj.COLUMNS_BY_TYPE_SQL),
+    (aj.pearson_matrix, aj.PEARSON_MATRIX_SQL),
+    (aj.target_correlation, aj.TARGET_CORRELATION_SQL),
+    (aj.spearman_matrix, aj.SPEARMAN_MATRIX_SQL),
+    (aj.extreme_correlations, aj.EXTREME_CORRELATIONS_SQL),
+    (aj.feature_auc, aj.FEATURE_AUC_SQL),
+    (mj.balanced_weights, mj.BALANCED_WEIGHTS_SQL),
+    (ac.monthly_activity, ac.MONTHLY_ACTIVITY_SQL),
+    (ac.posting_gaps, ac.POSTING_GAPS_SQL),
+    (ac.client_age_at_loan, ac.CLIENT_AGE_AT_LOAN_SQL),
+    (ac.defaulting_clients, ac.DEFAULTING_CLIENTS_SQL),
 ]
 
 
