@@ -273,3 +273,104 @@ def fit_neural_net(train: DataFrame, cols: Sequence[str], label: str = "status",
         return df.join(scored, key, "left")
 
     return score, width
+
+
+def _tree_from_model(model) -> dict:
+    """The fitted tree as nested dicts: class counts per node, split feature and threshold."""
+    def walk(node) -> dict:
+        counts = [float(c) for c in node.impurityStats().stats()]
+        if node.getClass().getSimpleName() == "InternalNode":
+            split = node.split()
+            return {"counts": counts, "feature": int(split.featureIndex()),
+                    "threshold": float(split.threshold()),
+                    "left": walk(node.leftChild()), "right": walk(node.rightChild())}
+        return {"counts": counts}
+    return walk(model._java_obj.rootNode())
+
+
+def _risk(node: dict) -> float:
+    return sum(node["counts"]) - max(node["counts"])
+
+
+def _leaves(node: dict) -> list[dict]:
+    return [node] if "feature" not in node else _leaves(node["left"]) + _leaves(node["right"])
+
+
+def _collapse_small(node: dict, min_split: int) -> dict:
+    if "feature" not in node:
+        return node
+    if sum(node["counts"]) < min_split:
+        return {"counts": node["counts"]}
+    return {**node, "left": _collapse_small(node["left"], min_split),
+            "right": _collapse_small(node["right"], min_split)}
+
+
+def prune_tree(root: dict, min_split: int = 20, cp: float = 0.01) -> dict:
+    """Cost-complexity pruning of a classification tree.
+
+    Nodes with fewer than ``min_split`` training rows are made leaves; then the
+    weakest link (smallest drop in misclassified rows per extra leaf) is
+    collapsed while that drop, relative to the root's misclassified rows, is
+    below ``cp``.
+    """
+    tree = _collapse_small(root, min_split)
+    root_risk = _risk(tree)
+    if root_risk == 0:
+        return {"counts": tree["counts"]}
+    while True:
+        weakest = None
+
+        def visit(node: dict, path: tuple) -> None:
+            nonlocal weakest
+            if "feature" not in node:
+                return
+            leaves = _leaves(node)
+            gain = (_risk(node) - sum(_risk(leaf) for leaf in leaves)) / (len(leaves) - 1)
+            if weakest is None or gain < weakest[0]:
+                weakest = (gain, path)
+            visit(node["left"], path + ("left",))
+            visit(node["right"], path + ("right",))
+
+        visit(tree, ())
+        if weakest is None or weakest[0] / root_risk >= cp:
+            return tree
+        if not weakest[1]:
+            return {"counts": tree["counts"]}
+        parent = tree
+        for step in weakest[1][:-1]:
+            parent = parent[step]
+        parent[weakest[1][-1]] = {"counts": parent[weakest[1][-1]]["counts"]}
+
+
+def tree_expression(node: dict, cols: Sequence[str], positive: int = 1):
+    """Share of class ``positive`` in the row's leaf, as nested built-in CASE WHEN expressions."""
+    if "feature" not in node:
+        total = sum(node["counts"])
+        share = node["counts"][positive] / total if total and len(node["counts"]) > positive else 0.0
+        return F.lit(float(share))
+    x = F.col(cols[node["feature"]]).cast("double")
+    return F.when(x <= F.lit(node["threshold"]), tree_expression(node["left"], cols, positive)) \
+        .otherwise(tree_expression(node["right"], cols, positive))
+
+
+def fit_pruned_decision_tree(train: DataFrame, cols: Sequence[str], label: str = "status",
+                             min_leaf: int = 7, min_split: int = 20, cp: float = 0.01,
+                             max_depth: int = 30, seed: int = 42) -> Scorer:
+    """Gini tree with leaves of at least ``min_leaf`` rows, pruned (``prune_tree``) and scored JVM-side.
+
+    p_paid = share of status 1 among the training rows of the row's leaf.
+    """
+    data = assemble(train, cols).filter(F.col("features").isNotNull())
+    tree = DecisionTreeClassifier(featuresCol="features", labelCol=label, impurity="gini",
+                                  maxDepth=max_depth, maxBins=_bins(data),
+                                  minInstancesPerNode=min_leaf, minInfoGain=0.0, seed=seed)
+    pruned = prune_tree(_tree_from_model(tree.fit(data)), min_split, cp)
+    expr = tree_expression(pruned, list(cols))
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+
+    def score(df: DataFrame) -> DataFrame:
+        return df.withColumn("p_paid", F.when(complete, expr))
+
+    return score

@@ -169,13 +169,15 @@ def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
                    ("accuracy", "class_report", "roc_auc"))
 
 
-# Pruning settings: at least 7 rows per leaf and a minimum gain for a split.
+# Pruning settings: at least 7 rows per leaf, 20 rows to split, complexity 0.01.
 PRUNED_MIN_LEAF = 7
-PRUNED_MIN_GAIN = 0.01
+PRUNED_MIN_SPLIT = 20
+PRUNED_COMPLEXITY = 0.01
 
 
 def fit_pruned_tree(train: DataFrame, cols=FEATURES):
-    return models.fit_decision_tree(train, cols, min_leaf=PRUNED_MIN_LEAF, min_gain=PRUNED_MIN_GAIN)
+    return models.fit_pruned_decision_tree(train, cols, min_leaf=PRUNED_MIN_LEAF,
+                                           min_split=PRUNED_MIN_SPLIT, cp=PRUNED_COMPLEXITY)
 
 
 def decision_tree_pruned(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,3 +135,27 @@ def test_approx_neighbours_recall_and_fallback(spark):
     # One cell per point and one probe: most rows fall back to the exact search.
     tiny = approx_nearest_neighbours(q, ref, ["a", "b", "c"], 5, cells=300, probes=1).collect()
     assert len(tiny) == 40 and all(len(r["neighbours"]) == 5 for r in tiny)
+
+
+def test_pruning_collapses_weak_and_small_splits():
+    from ledgerlens.operators.models import prune_tree
+    # Made-up tree: the root split removes 40 errors; the left child's split removes 1 of 100 rows.
+    leaf = lambda a, b: {"counts": [a, b]}
+    tree = {"counts": [50.0, 50.0], "feature": 0, "threshold": 0.5,
+            "left": {"counts": [45.0, 5.0], "feature": 1, "threshold": 0.2,
+                     "left": leaf(30.0, 1.0), "right": leaf(15.0, 4.0)},
+            "right": {"counts": [5.0, 45.0], "feature": 1, "threshold": 0.7,
+                      "left": leaf(1.0, 5.0), "right": leaf(4.0, 40.0)}}
+    pruned = prune_tree(tree, min_split=20, cp=0.01)
+    assert "feature" in pruned and "feature" not in pruned["left"] and "feature" not in pruned["right"]
+    assert "feature" not in prune_tree(tree, min_split=200, cp=0.01)
+    kept = prune_tree(tree, min_split=20, cp=0.0)
+    assert "feature" in kept["left"]
+
+
+def test_pruned_tree_scores_like_its_leaves(spark):
+    df, _, _ = _data(spark, n=300, seed=3)
+    score = models.fit_pruned_decision_tree(df, ["x1", "x2"])
+    pred = models.predict(score(df)).collect()
+    assert np.mean([r["predicted"] == r["status"] for r in pred]) > 0.85
+    assert all(0 <= r["p_paid"] <= 1 for r in pred)
