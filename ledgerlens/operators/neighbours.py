@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.prep import uniform_hash
 from ledgerlens.operators.ranks import global_row_number
 
 from ledgerlens.session import ship_by_value
@@ -138,6 +139,24 @@ def knn_scores(queries: DataFrame, reference: DataFrame, cols: Sequence[str], k:
 TILE_ROWS = 4096
 # Cells probed per query row.
 PROBES = 8
+# Sample rows per cell used to place the cells.
+FIT_ROWS_PER_CELL = 256
+# Query rows compared with all cell centres at once.
+PROBE_CHUNK = 256
+
+
+def _nearest_cells(centre_ref, cols: Sequence[str], probes: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        centres = centre_ref.value
+        for batch in batches:
+            for start in range(0, len(batch), PROBE_CHUNK):
+                part = batch.iloc[start:start + PROBE_CHUNK]
+                d2 = squared_distances(part[list(cols)].to_numpy(np.float64), centres)
+                near = np.argsort(d2, axis=1, kind="stable")[:, :probes]
+                rows = part.loc[part.index.repeat(probes)].copy()
+                rows["_cell"] = near.ravel().astype(np.int32)
+                yield rows
+    return run
 
 
 def _tile_top_k(k: int, cols: Sequence[str]):
@@ -180,19 +199,17 @@ def approx_nearest_neighbours(queries: DataFrame, reference: DataFrame, cols: Se
     n_cells = cells or max(1, int(round(n_ref ** 0.5)))
     n_cells = min(n_cells, max(1, n_ref))
     vec = VectorAssembler(inputCols=cols, outputCol="_v")
+    # The cells are fitted on a bounded seeded sample (about FIT_ROWS_PER_CELL
+    # rows per cell), then every reference row is assigned to its nearest cell.
+    fraction = min(1.0, FIT_ROWS_PER_CELL * n_cells / max(n_ref, 1))
+    fit_rows = ref.filter(uniform_hash(seed, "_key") < fraction) if fraction < 1.0 else ref
     model = KMeans(k=n_cells, seed=seed, featuresCol="_v", predictionCol="_cell",
-                   maxIter=20).fit(vec.transform(ref))
-    centres = model.clusterCenters()
+                   maxIter=20).fit(vec.transform(fit_rows))
+    centres = np.array(model.clusterCenters(), dtype=np.float64)
     ref_cells = model.transform(vec.transform(ref)).drop("_v")
-    # Each query row's nearest cells, from the (cells x features) centre table.
-    centre_arr = F.array(*[F.struct(F.lit(i).alias("id"), F.array(*[F.lit(float(v)) for v in c]).alias("c"))
-                           for i, c in enumerate(centres)])
-    point = F.array(*[F.col(c) for c in cols])
-    dists = F.transform(centre_arr, lambda s: F.struct(
-        F.aggregate(F.zip_with(s["c"], point, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                    lambda acc, x: acc + x).alias("d"), s["id"].alias("id")))
-    nearest = F.slice(F.array_sort(dists), 1, min(probes, len(centres)))
-    probed = qry.select("*", F.explode(F.transform(nearest, lambda s: s["id"])).alias("_cell"))
+    centre_ref = queries.sparkSession.sparkContext.broadcast(centres)
+    probed = qry.mapInPandas(_nearest_cells(centre_ref, cols, min(probes, len(centres))),
+                             f"_key long, {', '.join(f'{c} double' for c in cols)}, _cell int")
     # Tiles: a cell's rows (and its probing query rows) are cut by hash so no group is unbounded.
     ref_tiles = ref_cells.groupBy("_cell").agg(F.count(F.lit(1)).alias("_nr"))
     qry_tiles = probed.groupBy("_cell").agg(F.count(F.lit(1)).alias("_nq"))
