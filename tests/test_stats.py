@@ -105,3 +105,12 @@ def test_histogram_edges_and_last_bin(spark):
     same = spark.createDataFrame([(3.0,), (3.0,)], "v double")
     h2 = profile.histogram(same, "v", 4).orderBy("bin").collect()
     assert h2[0]["lower"] == 2.5 and h2[-1]["upper"] == 3.5 and sum(r["rows"] for r in h2) == 2
+
+
+def test_ols_is_null_for_a_singular_design(spark):
+    # Made-up rows: b is exactly twice a, so the design has no unique solution.
+    rows = [(float(i), float(2 * i), float(i % 3)) for i in range(30)]
+    df = spark.createDataFrame(rows, "a double, b double, y double")
+    out = stats.ols_significance(df, ["a", "b"], "y").collect()
+    assert [r["term"] for r in out] == ["intercept", "a", "b"]
+    assert all(r["estimate"] is None and r["p_value"] is None for r in out)
