@@ -64,9 +64,13 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
                  F.col(y).cast("double").alias("vy"))
         for p, (x, y) in enumerate(pairs)])).alias("_p")).select(key, "_p.*")
     long = long.filter(F.col("vx").isNotNull() & F.col("vy").isNotNull())
-    rx = grouped_average_rank(long.select("pair", key, "vx"), ["pair"], "vx", [key], "rx")
-    ry = grouped_average_rank(long.select("pair", key, "vy"), ["pair"], "vy", [key], "ry")
-    ranked = rx.select("pair", key, "rx").join(ry.select("pair", key, "ry"), ["pair", key])
+    # Both sides of every pair ranked in one distributed numbering pass.
+    sides = long.select("pair", key, F.lit(0).alias("side"), F.col("vx").alias("v")).unionByName(
+        long.select("pair", key, F.lit(1).alias("side"), F.col("vy").alias("v")))
+    ranks = grouped_average_rank(sides, ["pair", "side"], "v", [key], "r")
+    ranked = ranks.groupBy("pair", key).agg(
+        F.max(F.when(F.col("side") == 0, F.col("r"))).alias("rx"),
+        F.max(F.when(F.col("side") == 1, F.col("r"))).alias("ry"))
     stats = ranked.groupBy("pair").agg(
         F.count(F.lit(1)).alias("n"),
         F.try_divide(F.covar_samp("rx", "ry"), F.stddev_samp("rx") * F.stddev_samp("ry")).alias("rho"))

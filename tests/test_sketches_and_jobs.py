@@ -88,3 +88,21 @@ def test_scoring_jobs_shapes(spark, data_root):
     assert all(r["p_paid"] is None or 0 <= r["p_paid"] <= 1 for r in union)
     seg = segment_jobs.segment_accounts(spark, folder).collect()
     assert len(seg) == 4 and all(-1 <= r["silhouette"] <= 1 and r["clusters"] == 4 for r in seg)
+
+
+def test_knn_sweep_and_two_model_scores(spark, data_root):
+    from ledgerlens.plans import model_jobs
+    folder = f"{data_root}/sf0.01"
+    sweep = model_jobs.knn_sweep(spark, folder).collect()
+    assert [r["k"] for r in sweep] == list(range(2, 198, 5))
+    assert sum(r["best"] for r in sweep) == 1
+    best = next(r for r in sweep if r["best"])
+    assert best["accuracy"] == max(r["accuracy"] for r in sweep)
+    assert all(r["accuracy"] < best["accuracy"] for r in sweep if r["k"] < best["k"])
+    two = offer_jobs.score_two_models(spark, folder).collect()
+    unlabelled = {r["loan_id"] for r in spark.read.parquet(f"{folder}/loan.parquet")
+                  .filter("status IS NULL").collect()}
+    assert {r["model"] for r in two} == {"logistic", "naive_bayes"}
+    assert len({(r["model"], r["Id"]) for r in two}) == len(two)
+    assert {r["Id"] for r in two} <= unlabelled
+    assert all(r["Predicted"] is None or 0 <= r["Predicted"] <= 1 for r in two)
