@@ -98,26 +98,33 @@ def average_rank(df: DataFrame, value_col: str, key_cols: Sequence[str], out: st
                  num_partitions: int | None = None) -> DataFrame:
     """Ascending rank of ``value_col``; tied values share the mean of their positions.
 
-    ``key_cols`` make the order unique so positions can be numbered; NULL
-    values get a NULL rank.
+    ``key_cols`` make the order unique and carry the rank back to ``df``; NULL
+    values get a NULL rank.  Ties are matched within the numbered rows, which
+    are read from one checkpoint, so equal values are bit-for-bit equal even
+    when ``df`` recomputes floating-point aggregates slightly differently.
     """
-    present = df.filter(F.col(value_col).isNotNull()).select(value_col, *key_cols)
-    numbered = global_row_number(present, [value_col, *key_cols], "_ll_pos", num_partitions)
+    keys = list(key_cols)
+    present = df.filter(F.col(value_col).isNotNull()).select(value_col, *keys)
+    numbered = global_row_number(present, [value_col, *keys], "_ll_pos", num_partitions)
     ties = numbered.groupBy(value_col).agg(
         ((F.min("_ll_pos") + F.max("_ll_pos")) / 2.0).alias(out))
-    return df.join(ties, value_col, "left")
+    ranked = numbered.join(ties, value_col).select(*keys, out)
+    return df.join(ranked, keys, "left")
 
 
 def grouped_average_rank(df: DataFrame, group_cols: Sequence[str], value_col: str,
                          key_cols: Sequence[str], out: str,
                          num_partitions: int | None = None) -> DataFrame:
-    """``average_rank`` inside each group of ``group_cols``; rows with a NULL value are dropped."""
+    """``average_rank`` inside each group of ``group_cols``; rows with a NULL value are dropped.
+
+    Returns the numbered rows (all columns of ``df``) with ``out``.
+    """
     present = df.filter(F.col(value_col).isNotNull())
     numbered = group_row_number(present, group_cols, [value_col, *key_cols], "_ll_pos",
                                 num_partitions)
     ties = numbered.groupBy(*group_cols, value_col).agg(
         ((F.min("_ll_pos") + F.max("_ll_pos")) / 2.0).alias(out))
-    return present.join(ties, [*group_cols, value_col])
+    return numbered.join(ties, [*group_cols, value_col]).drop("_ll_pos")
 
 
 def exact_quantiles(df: DataFrame, value_col: str, qs: Sequence[float],

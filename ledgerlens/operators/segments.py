@@ -31,6 +31,7 @@ from ledgerlens.operators.kmeans_batch import assign, lloyd_runs
 from ledgerlens.operators.neighbours import QUERY_BLOCK, reference_chunks, squared_distances
 from ledgerlens.operators.prep import uniform_hash
 from ledgerlens.operators.ranks import global_row_number
+from ledgerlens.session import checkpoint_dir
 
 from ledgerlens.session import ship_by_value
 
@@ -227,6 +228,10 @@ def ward_clusters(points: DataFrame, cols: Sequence[str], k: int = 4, key: str =
     """
     spark = points.sparkSession
     cols = list(cols)
+    # Rows are matched to their unit by coordinates, so both must come from one
+    # materialised copy (recomputed floating-point values could differ in the last bit).
+    checkpoint_dir(spark)
+    points = points.select(key, *[F.col(c).cast("double") for c in cols]).checkpoint(eager=True)
     units = points.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
     n_units = units.count()
     if n_units <= max_points:
@@ -237,8 +242,7 @@ def ward_clusters(points: DataFrame, cols: Sequence[str], k: int = 4, key: str =
         table = spark.createDataFrame(
             [(*[float(x) for x in centres[i]], int(labels[i]) + 1) for i in range(len(rows))],
             ", ".join(f"{c} double" for c in cols) + ", cluster int")
-        keyed = points.withColumns({c: F.col(c).cast("double") for c in cols})
-        return keyed.join(F.broadcast(table), cols).select(key, "cluster")
+        return points.join(F.broadcast(table), cols).select(key, "cluster")
     model = KMeans(k=max_points, seed=seed, maxIter=50, featuresCol="features").fit(
         _vectors(points, cols))
     assigned = model.transform(_vectors(points, cols))

@@ -68,3 +68,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("job,sql", [(aj.spearman_matrix, aj.SPEARMAN_MATRIX_SQL),
+                                     (aj.feature_auc, aj.FEATURE_AUC_SQL)],
+                         ids=["spearman_matrix", "feature_auc"])
+def test_rank_jobs_on_the_larger_tables(spark, data_root, job, sql):
+    # Ranks of recomputed floating-point averages must still match row for row.
+    folder = f"{data_root}/sf0.1"
+    assert_same_rows(job(spark, folder), folder, sql)
