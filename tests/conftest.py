@@ -12,9 +12,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("district", "account", "client", "disp", "card", "loan", "trans")
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[4]").appName("ledgerlens-tests")
@@ -34,11 +31,6 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def folders(root: str) -> list[str]:
-    names = ["sf0.001", "odd"]
-    return [os.path.join(root, n) for n in names if os.path.isdir(os.path.join(root, n))]
-
-
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def folder(request, data_root) -> str:
     path = os.path.join(data_root, request.param)
