@@ -27,7 +27,7 @@ from ledgerlens.session import ship_by_value
 ship_by_value(__name__)
 
 _MAX_STEPS = 50
-_TOL = 1e-9
+_TOL = 1e-12
 
 
 def _partials(state_ref, cols: Sequence[str], label: str, fold: str):
@@ -94,20 +94,25 @@ def fit_logistic_grid(data: DataFrame, cols: Sequence[str], label: str, fold: st
 
     beta = np.zeros((m, p))
     g, h, loss = evaluate(beta)
+    active = np.ones(m, dtype=bool)
     for _ in range(_MAX_STEPS):
         step = np.stack([np.linalg.lstsq(h[j], g[j], rcond=None)[0] for j in range(m)])
+        # Newton decrement: the predicted loss reduction of a full step.
+        decrement = 0.5 * np.einsum("mi,mi->m", g, step)
+        active &= decrement > _TOL * (1.0 + np.abs(loss))
+        if not active.any():
+            break
+        step[~active] = 0.0
         scale = np.ones(m)
         for _ in range(30):
             trial = beta - scale[:, None] * step
             g2, h2, loss2 = evaluate(trial)
-            worse = loss2 > loss + 1e-12 * np.abs(loss)
+            # Sums come back in any order, so equal losses may differ by rounding.
+            worse = loss2 > loss + 1e-9 * (1.0 + np.abs(loss))
             if not worse.any():
                 break
             scale = np.where(worse, scale / 2, scale)
-        done = np.abs(trial - beta).max() < _TOL * (1 + np.abs(beta).max())
         beta, g, h, loss = trial, g2, h2, loss2
-        if done:
-            break
     rows.unpersist()
     return beta
 
