@@ -39,8 +39,10 @@ def frequency_table(df: DataFrame, col: str) -> DataFrame:
     """Rows per value of ``col`` with NULL as its own row; percent (2 dp) over non-NULL values only."""
     known = aggregate_row(df, F.count(F.col(col)))[0]
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-    pct = (F.when(F.col(col).isNotNull(), F.round(100.0 * F.col("rows") / F.lit(known), 2))
-           if known else F.lit(None))
+    # 100 * rows / known rounded half up to 2 places, in exact integer arithmetic
+    # (a double of e.g. 12.345 may sit just below the half and round down).
+    hundredths = F.expr(f"(20000 * `rows` + {int(known)}) div {2 * int(known)}") if known else None
+    pct = (F.when(F.col(col).isNotNull(), hundredths / 100.0) if known else F.lit(None))
     return counts.select(col, "rows", pct.cast("double").alias("percent"))
 
 

@@ -24,7 +24,8 @@ def value_counts(spark: SparkSession, folder: str) -> DataFrame:
 FREQUENCY_TABLE_SQL = f"""WITH {POSTINGS}
 SELECT operation, count(*) AS rows,
        CASE WHEN operation IS NULL THEN NULL
-            ELSE round(100.0 * count(*) / (SELECT count(operation) FROM postings), 2) END AS percent
+            ELSE ((20000 * count(*) + (SELECT count(operation) FROM postings))
+                  // (2 * (SELECT count(operation) FROM postings))) / 100.0 END AS percent
 FROM postings GROUP BY operation"""
 
 

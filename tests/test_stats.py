@@ -114,3 +114,27 @@ def test_ols_is_null_for_a_singular_design(spark):
     out = stats.ols_significance(df, ["a", "b"], "y").collect()
     assert [r["term"] for r in out] == ["intercept", "a", "b"]
     assert all(r["estimate"] is None and r["p_value"] is None for r in out)
+
+
+def test_frequency_percent_rounds_exact_halves_up(spark):
+    # 1 of 8 known values is 12.5%; 1 of 80 is 1.25%, an exact half at the third place.
+    rows = [("a",)] + [("b",)] * 79 + [(None,)] * 3
+    out = {r["operation"]: r for r in profile.frequency_table(
+        spark.createDataFrame(rows, "operation string"), "operation").collect()}
+    assert out["a"]["percent"] == 1.25 and out["b"]["percent"] == 98.75
+    assert out[None]["rows"] == 3 and out[None]["percent"] is None
+    rows = [("a",)] + [("b",)] * 199
+    out = {r["operation"]: r["percent"] for r in profile.frequency_table(
+        spark.createDataFrame(rows, "operation string"), "operation").collect()}
+    assert out == {"a": 0.5, "b": 99.5}
+    rows = [("a",)] * 123 + [("b",)] * 877
+    out = {r["operation"]: r["percent"] for r in profile.frequency_table(
+        spark.createDataFrame(rows, "operation string"), "operation").collect()}
+    assert out == {"a": 12.3, "b": 87.7}
+
+
+def test_frequency_percent_third_place_half(spark):
+    rows = [("a",)] + [("b",)] * 799
+    out = {r["operation"]: r["percent"] for r in profile.frequency_table(
+        spark.createDataFrame(rows, "operation string"), "operation").collect()}
+    assert out == {"a": 0.13, "b": 99.88}
