@@ -87,3 +87,20 @@ def defaulting_clients(loans: DataFrame, disp: DataFrame, client: DataFrame,
         "client_id", "right", "account_id", "loan_id", "amount", "district", "region")
 
 
+
+
+def monthly_flow_features(ledger: DataFrame) -> DataFrame:
+    """Per account: active months and the mean and spread of its monthly flows.
+
+    Built on ``monthly_activity``: both roll-ups merge partial aggregates, so a
+    busy account is pre-aggregated on the map side at each level.  Spreads are
+    sample standard deviations (NULL for a single active month).
+    """
+    months = monthly_activity(ledger)
+    return months.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("active_months"),
+        F.avg("postings").alias("mean_monthly_postings"),
+        F.avg("credits").alias("mean_monthly_credits"),
+        F.stddev_samp("credits").alias("std_monthly_credits"),
+        F.avg("withdrawals").alias("mean_monthly_withdrawals"),
+        F.stddev_samp("withdrawals").alias("std_monthly_withdrawals"))

@@ -75,3 +75,17 @@ def defaulting_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Owners and disponents of accounts whose loan was not repaid, with their home district."""
     t = BankTables(spark, folder)
     return activity.defaulting_clients(ledger.distinct_loans(t.loan), t.disp, t.client, t.district)
+
+
+MONTHLY_FLOW_FEATURES_SQL = f"""WITH m AS ({MONTHLY_ACTIVITY_SQL})
+SELECT account_id, count(*) AS active_months, avg(postings) AS mean_monthly_postings,
+       avg(credits) AS mean_monthly_credits, stddev_samp(credits) AS std_monthly_credits,
+       avg(withdrawals) AS mean_monthly_withdrawals, stddev_samp(withdrawals) AS std_monthly_withdrawals
+FROM m GROUP BY account_id"""
+
+
+def monthly_flow_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: active months, mean monthly postings, mean and spread of monthly credits and withdrawals."""
+    trans = BankTables(spark, folder).trans
+    return activity.monthly_flow_features(
+        ledger.postings(trans, ("account_id", "date", "type", "amount")))

@@ -62,6 +62,7 @@ CASES = [
     (ac.posting_gaps, ac.POSTING_GAPS_SQL),
     (ac.client_age_at_loan, ac.CLIENT_AGE_AT_LOAN_SQL),
     (ac.defaulting_clients, ac.DEFAULTING_CLIENTS_SQL),
+    (ac.monthly_flow_features, ac.MONTHLY_FLOW_FEATURES_SQL),
 ]
 
 
