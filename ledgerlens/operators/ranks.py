@@ -24,16 +24,19 @@ _PART = "_ll_part"
 _MONO = "_ll_mono"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _range_partitioned(df: DataFrame, order: list[Column], num_partitions: int | None,
                        sort: bool) -> DataFrame:
+    """Range-partitioned (and optionally sorted) rows, checkpointed.
+
+    Without ``num_partitions`` adaptive execution sizes the partitions
+    (coalescing neighbouring ranges keeps them contiguous), so small inputs get
+    few partitions and large ones many.
+    """
     checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(_partitions(df, num_partitions), *order)
+    if num_partitions:
+        ranged = df.repartitionByRange(num_partitions, *order)
+    else:
+        ranged = df.repartitionByRange(*order)
     if sort:
         ranged = ranged.sortWithinPartitions(*order)
     return ranged.checkpoint(eager=True)
