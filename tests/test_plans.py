@@ -33,3 +33,16 @@ def test_sorted_ledger_comes_out_in_sequence(spark, data_root):
     assert [r["seq"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r["account_id"], r["date_epoch"], r["trans_id"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_row_level_loan_joins_stay_hash_aggregated(spark, data_root):
+    from ledgerlens.operators import ledger
+    from ledgerlens.sources.tables import BankTables
+    t = BankTables(spark, f"{data_root}/sf0.001")
+    posted = ledger.postings(t.trans, ("account_id", "date", "type", "amount", "balance", "operation"))
+    for df in (ledger.loan_ledger(posted, ledger.distinct_loans(t.loan)),
+               ledger.account_timeline(posted, ledger.distinct_loans(t.loan)),
+               ledger.accounts_without_loan(posted, t.loan)):
+        plan = _plan(df)
+        assert "SortAggregate" not in plan and "PythonUDF" not in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
