@@ -8,18 +8,49 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.llm.leaks import drop_leaked
+from ledgerlens.llm.lines import drop_repeated_lines
 from ledgerlens.llm.minhash import near_duplicates
+from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.tables import materialise, read
+from ledgerlens.llm.toxicity import fit_corpus, toxicity_score
 
+TOXIC = 0.3  # documents with this score or more are rejected
 
-def one_per_near_duplicate_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+
+def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Reject documents that the classifier, fitted on the labelled ones, calls toxic."""
+    return docs.where(toxicity_score(fit_corpus(spark, sf_dir, docs)) < F.lit(TOXIC))
+
+
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave repeated runs of lines only where they first stand."""
+    return drop_repeated_lines(docs)
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate class."""
     return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
+def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Reject documents that share a passage with the benchmark."""
+    return drop_leaked(docs, read(spark, sf_dir, "benchmark"))
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenise what is left and pack it into sequences of 2048 tokens."""
+    return pack_documents(docs)
+
+
 STAGES = [
-    ("near-duplicate removal", one_per_near_duplicate_class),
+    ("toxicity", without_toxic_documents),
+    ("repeated lines", without_repeated_lines),
+    ("near-duplicates", without_near_duplicates),
+    ("benchmark leaks", without_benchmark_leaks),
+    ("packing", packed),
 ]
 
 
