@@ -118,7 +118,7 @@ def fillings_around(longest: int, counts: dict[int, int], capacity: int, most: i
     return [filling for _, filling in sorted(found)[:most]]
 
 
-def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 2000, ways: int = 6) -> list[tuple[Filling, int]]:
+def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 60, ways: int = 4) -> list[tuple[Filling, int]]:
     """Fewest sequences found by bin completion, with best-fit packings as incumbents.
 
     Sequences are completed around the longest piece left, as many alike as the
@@ -134,7 +134,7 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 2000, ways
     while stack and nodes and fewest > bound:
         nodes -= 1
         left, done, used = stack.pop()
-        if not left or used + fewest_possible(left, capacity) >= fewest:
+        if not left or used - (-sum(length * n for length, n in left.items()) // capacity) >= fewest:
             continue
         children = []
         for filling in fillings_around(max(left), left, capacity, ways):
