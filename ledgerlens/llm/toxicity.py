@@ -95,16 +95,18 @@ def fit_words(sets: list[set[str]], toxic: np.ndarray, vocabulary: Sequence[str]
     return ToxicityModel({w: float(weights[i]) for w, i in index.items()}, float(intercept))
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = 20_000, words: int = 2_000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, words: int = 2_000,
                  kinds: Sequence[Sequence[str]] = IDENTITY_TERMS) -> ToxicityModel:
-    """Learn from rows of text and ``toxic`` (1 or 0; rows with a NULL label are left out).
+    """Learn from the texts of ``docs`` and the ``toxic`` labels (1 or 0; NULL says nothing) of their doc_id.
 
-    ``sample_rows`` bounds the labelled rows that the fit uses (picked by a hash
-    of doc_id) and ``words`` the vocabulary: the words whose frequencies in toxic
+    ``sample_rows`` bounds the labels that the fit uses (picked by a hash of
+    doc_id) and ``words`` the vocabulary: the words whose frequencies in toxic
     and other rows differ most, and all identity terms.  These two parameters
-    bound what reaches the driver.
+    bound what reaches the driver, and let the labels travel to the texts.
     """
-    picked = labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    sample = materialise(labels.where("toxic is not null").select("doc_id", "toxic")
+                         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows), "toxicity-labels")
+    picked = docs.join(F.broadcast(sample), "doc_id")
 
     def distinct_words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -142,7 +144,7 @@ def fit_corpus(spark: SparkSession, folder: str, docs: DataFrame | None = None)
     """Fit on the labelled documents of a folder that aren't held out."""
     docs = ids_and_text(read(spark, folder, "documents") if docs is None else docs)
     labels = read(spark, folder, "labels").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
-    return fit_toxicity(docs.join(labels.where(learnable()), "doc_id"))
+    return fit_toxicity(docs, labels.where(learnable()))
 
 
 def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
