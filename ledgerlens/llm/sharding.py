@@ -44,7 +44,7 @@ def shard_documents(docs: DataFrame, weights: Sequence[float], added_weight: flo
     0 bytes.  Repeated keys share a shard and get slots of their own.
     """
     weights = [float(w) for w in weights]
-    added = sum(weights) / len(weights) if added_weight is None else added_weight
+    added = sum(weights) / max(1, len(weights)) if added_weight is None else added_weight
     text = F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8")
     rows = docs.select(F.col("doc_id"), (F.length(text) + ROW_OVERHEAD).cast("long").alias("size"),
                        F.crc32(text).alias("text_crc32"),

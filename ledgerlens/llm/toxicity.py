@@ -74,7 +74,7 @@ def fit_words(sets: list[set[str]], toxic: np.ndarray, vocabulary: Sequence[str]
     index = {w: i for i, w in enumerate(vocabulary)}
     n, size = len(sets), len(index)
     base = float(np.log((toxic.sum() + 1) / (n - toxic.sum() + 1)))
-    if not size or toxic.min(initial=1) == toxic.max(initial=0):
+    if not size or toxic.sum() in (0, n):
         return ToxicityModel({}, base)
     rows, cols = _entries(sets, index)
     pairs = [(s, t) for s in sets for t in _swaps(s, kinds)]
