@@ -31,6 +31,12 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _character_start(data: bytes, at: int) -> int:
+    while at < len(data) and data[at] & 0xC0 == 0x80:
+        at += 1
+    return at
+
+
 def chunk_ends(data: bytes) -> list[int]:
     """Where the chunks of a UTF-8 text end; never within a character."""
     if not data:
@@ -47,11 +53,7 @@ def chunk_ends(data: bytes) -> list[int]:
             start = cut
     if start < len(data):
         ends.append(len(data))
-    inside = [i for i, end in enumerate(ends[:-1]) if data[end] & 0xC0 == 0x80]
-    for i in inside:
-        while data[ends[i]] & 0xC0 == 0x80:
-            ends[i] += 1
-    return ends
+    return sorted({_character_start(data, end) for end in ends})
 
 
 def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,6 +83,8 @@ def test_chunks_cover_the_text_and_survive_insertions():
     assert chunks.chunk_ends(b"") == []
     for end in chunks.chunk_ends("日本語".encode() * 400)[:-1]:
         assert end % 3 == 0
+    for n in range(1, 700):
+        assert chunks.chunk_ends(b"x" * n + "語".encode())[-1] == n + 3
 
 
 def test_later_runs_of_lines_go(spark):
