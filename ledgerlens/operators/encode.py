@@ -1,27 +1,17 @@
 """Categorical encodings and column typing.
 
-Category levels are fitted from the distinct values (a list as long as the
-number of levels, not the number of rows) and turned into column expressions.
+Category levels are given, so that the output columns never depend on the rows.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 
-def fit_levels(df: DataFrame, col: str) -> list[str]:
-    """The distinct non-NULL values of ``col`` in alphabetical order."""
-    model = StringIndexer(inputCol=col, outputCol=f"_{col}_idx",
-                          stringOrderType="alphabetAsc", handleInvalid="keep").fit(
-        df.select(col).filter(F.col(col).isNotNull()))
-    return list(model.labels)
-
-
 def _slug(level: str) -> str:
     return re.sub(r"\W+", "_", level.strip()).strip("_")
 

@@ -155,9 +155,10 @@ def fit_gaussian_nb(train: DataFrame, cols: Sequence[str], label: str = "status"
                     sample_variance: bool = False, smoothing: float = 1e-9) -> Scorer:
     """Gaussian naive Bayes: per class a prior and, per feature, a mean and a variance.
 
-    Variances are population ones (or sample ones with ``sample_variance``),
-    each plus ``smoothing`` times the largest feature variance of the training
-    rows; that also keeps a class with a constant feature finite.
+    Variances are population ones, each plus ``smoothing`` times the largest
+    feature variance of the training rows.  With ``sample_variance`` they are
+    sample ones as they stand; only a variance of 0 is replaced by that amount,
+    which keeps a class with a constant feature finite.
     """
     var = F.var_samp if sample_variance else F.var_pop
     rows = train.na.drop(subset=[*cols, label])
@@ -168,10 +169,14 @@ def fit_gaussian_nb(train: DataFrame, cols: Sequence[str], label: str = "status"
     eps = smoothing * max([overall[c] or 0.0 for c in cols] + [0.0])
     eps = eps if eps > 0 else smoothing
     total = sum(r["_n"] for r in per_class)
+
+    def variance(v: float) -> float:
+        return v if sample_variance and v > 0 else v + eps
+
     params = {}
     for r in per_class:
         params[int(r[label])] = (math.log(r["_n"] / total),
-                                 [(r[f"m_{c}"], (r[f"v_{c}"] or 0.0) + eps) for c in cols])
+                                 [(r[f"m_{c}"], variance(r[f"v_{c}"] or 0.0)) for c in cols])
 
     def loglik(cls: int):
         if cls not in params:

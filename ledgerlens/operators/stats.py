@@ -7,8 +7,10 @@ plain division by a zero spread raises under ANSI mode).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -146,6 +148,18 @@ def chi_square_test(df: DataFrame, row_col: str, col_col: str, row_levels: Seque
         F.when(valid, chi2_upper_udf(F.col("statistic"), F.lit(float(dof)))).alias("p_value"))
 
 
+def _independent(rows: DataFrame, cols: Sequence[str]) -> bool:
+    """Whether no column is constant or a linear combination of the others."""
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[:i + 1]]
+    shared = rows.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")) for a, b in pairs]).first()
+    if any(r is None or math.isnan(r) for r in shared):
+        return False
+    matrix = np.eye(len(cols))
+    for (a, b), r in zip(pairs, shared):
+        matrix[cols.index(a), cols.index(b)] = matrix[cols.index(b), cols.index(a)] = r
+    return bool(np.linalg.eigvalsh(matrix)[0] > 1e-10)
+
+
 def ols_significance(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
     """Least squares of ``target`` on ``cols`` plus intercept: estimate, std error, t and p per term.
 
@@ -158,23 +172,20 @@ def ols_significance(df: DataFrame, cols: Sequence[str], target: str) -> DataFra
     schema = "term string, estimate double, std_error double, t_value double, p_value double"
     n = rows.count()
     empty = [(t, None, None, None, None) for t in terms]
-    if n <= len(terms):
+    if n <= len(terms) or not _independent(rows, cols):
         return spark.createDataFrame(empty, schema)
     data = VectorAssembler(inputCols=list(cols), outputCol="_x").transform(
         rows.select(*[F.col(c).cast("double") for c in cols], F.col(target).cast("double")))
-    try:
-        model = LinearRegression(featuresCol="_x", labelCol=target, solver="normal",
-                                 regParam=0.0, fitIntercept=True, standardization=False).fit(data)
-        summary = model.summary
-        est = [model.intercept, *model.coefficients.toArray().tolist()]
-        se, tv, pv = (list(summary.coefficientStandardErrors), list(summary.tValues),
-                      list(summary.pValues))
-        # MLlib lists the intercept last.
-        se, tv, pv = se[-1:] + se[:-1], tv[-1:] + tv[:-1], pv[-1:] + pv[:-1]
-        out = [(t, float(e), float(s), float(tt), float(p))
-               for t, e, s, tt, p in zip(terms, est, se, tv, pv)]
-    except Exception:
-        out = empty
+    model = LinearRegression(featuresCol="_x", labelCol=target, solver="normal",
+                             regParam=0.0, fitIntercept=True, standardization=False).fit(data)
+    summary = model.summary
+    est = [model.intercept, *model.coefficients.toArray().tolist()]
+    se, tv, pv = (list(summary.coefficientStandardErrors), list(summary.tValues),
+                  list(summary.pValues))
+    # MLlib lists the intercept last.
+    se, tv, pv = se[-1:] + se[:-1], tv[-1:] + tv[:-1], pv[-1:] + pv[:-1]
+    out = [(t, float(e), float(s), float(tt), float(p))
+           for t, e, s, tt, p in zip(terms, est, se, tv, pv)]
     return spark.createDataFrame(out, schema)
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ledger import signed_amount
 from ledgerlens.operators import accounts, features, ledger
 from ledgerlens.operators.ranks import average_rank as rank_values
-from ledgerlens.plans.io import write_parquet, write_single_csv
+from ledgerlens.plans.io import write_parquet
 from ledgerlens.plans.sql_fragments import (
     ACCOUNT_FEATURES, DISPONENTS, LOANS, MODEL_TABLE, POSTINGS, SIGNED, day_sql,
 )
 from ledgerlens.session import run_dir
+from ledgerlens.sources.delimited import read_delimited, write_delimited
 from ledgerlens.sources.tables import BankTables
 
 
@@ -34,8 +35,10 @@ def _loans(spark: SparkSession, folder: str) -> DataFrame:
 def model_table(spark: SparkSession, folder: str) -> DataFrame:
     """The model table, computed lazily (not written)."""
     t = BankTables(spark, folder)
-    return features.model_table(ledger.postings(t.trans, FEATURE_INPUT),
-                                ledger.distinct_loans(t.loan), t.disp)
+    loans = ledger.distinct_loans(t.loan)
+    labelled = loans.filter("status IS NOT NULL").select("account_id").distinct()
+    trans = t.trans.join(labelled, "account_id", "left_semi")  # before copies are removed, which shuffles
+    return features.model_table(ledger.postings(trans, FEATURE_INPUT), loans, t.disp)
 
 
 TRAINING_TABLE_SQL = f"WITH {MODEL_TABLE} SELECT * FROM model_table"
@@ -136,9 +139,8 @@ def loan_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan beside every posting of its account, written as one CSV file."""
     rows = ledger.loan_ledger(_postings(spark, folder, ("account_id", "type", "amount", "balance")),
                              _loans(spark, folder))
-    path = write_single_csv(rows, run_dir(spark, "loan_ledger"))
-    from ledgerlens.plans.io import read_csv
-    return read_csv(spark, path, rows.schema)
+    path = write_delimited(rows, run_dir(spark, "loan_ledger"), single_file=True)
+    return read_delimited(spark, path, rows.schema)
 
 
 EXPORT_LOAN_FEATURES_SQL = f"""WITH {POSTINGS}, {LOANS}, {ACCOUNT_FEATURES}
@@ -157,9 +159,8 @@ def loan_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
 def export_loan_features(spark: SparkSession, folder: str) -> DataFrame:
     """Write every loan's feature row as one CSV file with header; return the file read back."""
     rows = loan_feature_rows(spark, folder)
-    path = write_single_csv(rows, run_dir(spark, "export_loan_features"))
-    from ledgerlens.plans.io import read_csv
-    return read_csv(spark, path, rows.schema)
+    path = write_delimited(rows, run_dir(spark, "export_loan_features"), single_file=True)
+    return read_delimited(spark, path, rows.schema)
 
 
 OFFER_CANDIDATES_SQL = f"""WITH {POSTINGS}, {ACCOUNT_FEATURES}, {DISPONENTS},
@@ -342,10 +343,10 @@ FROM postings"""
 def one_hot_type(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot columns of the normalised posting type."""
     from ledgerlens.functions.ledger import normalized_type
-    from ledgerlens.operators.encode import fit_levels, one_hot
+    from ledgerlens.operators.encode import one_hot
     rows = _postings(spark, folder, ("type",)).select(
         "trans_id", normalized_type("type").alias("type"))
-    return one_hot(rows, "type", fit_levels(rows, "type"))
+    return one_hot(rows, "type", ["credit", "withdrawal"])
 
 
 BINARY_ENCODE_TYPE_SQL = f"""WITH {POSTINGS}, levels AS (
@@ -355,6 +356,6 @@ SELECT trans_id, (n >> 1) % 2 AS type_0, n % 2 AS type_1 FROM postings JOIN leve
 
 def binary_encode_type(spark: SparkSession, folder: str) -> DataFrame:
     """The raw posting type as the bits of its alphabetical level number."""
-    from ledgerlens.operators.encode import binary_encode, fit_levels
+    from ledgerlens.operators.encode import binary_encode
     rows = _postings(spark, folder, ("type",))
-    return binary_encode(rows, "type", fit_levels(rows, "type"))
+    return binary_encode(rows, "type", ["credit", "withdrawal", "withdrawal in cash"])

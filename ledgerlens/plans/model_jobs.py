@@ -60,7 +60,7 @@ def _finish(spark: SparkSession, job: str, predictions: DataFrame,
     written = write_parquet(predictions, f"{base}/predictions")
     report = evaluation_report(written)
     for name in reports:
-        report[name].coalesce(1).write.mode("overwrite").parquet(f"{base}/report/{name}")
+        report[name].repartition(1).write.mode("overwrite").parquet(f"{base}/report/{name}")
     return written
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.offers import threshold_label
 from ledgerlens.operators import features, ledger, metrics, models, neighbours, segments
 from ledgerlens.operators.features import MODEL_FEATURES
-from ledgerlens.plans.io import write_parquet, write_single_csv
+from ledgerlens.plans.io import write_parquet
 from ledgerlens.plans.ledger_jobs import loan_feature_rows, offer_candidate_rows
 from ledgerlens.plans.model_jobs import fit_pruned_tree, materialize, split_model_table
 from ledgerlens.session import run_dir
+from ledgerlens.sources.delimited import read_delimited, write_delimited
 from ledgerlens.sources.tables import BankTables
 
 FEATURES = list(MODEL_FEATURES)
@@ -62,9 +63,8 @@ def score_applications(spark: SparkSession, folder: str) -> DataFrame:
     rows = features.scoring_table(ledger.postings(t.trans, ledger.FEATURE_INPUT), ledger.distinct_loans(t.loan))
     out = score(rows).select(F.col("loan_id").alias("Id"),
                              (1 - F.col("p_paid")).cast("double").alias("Predicted"))
-    path = write_single_csv(out, run_dir(spark, "score_applications"))
-    from ledgerlens.plans.io import read_csv
-    return read_csv(spark, path, out.schema)
+    path = write_delimited(out, run_dir(spark, "score_applications"), single_file=True)
+    return read_delimited(spark, path, out.schema)
 
 
 # Features of the two-model scoring job.

@@ -18,8 +18,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerlens.sources.delimited import read_delimited
 from ledgerlens.sources.schemas import BANK_TABLES, SCHEMAS
 
-# Extracts that mark a missing number with '?' rather than an empty field.
-QUESTION_MARK_NULLS = ("district",)
 _CORRUPT = "_corrupt_record"
 
 
@@ -32,8 +30,10 @@ def read_bank_file(spark: SparkSession, path: str, table: str) -> DataFrame:
     # many tasks.  A quoted field with a line break would split its row, and
     # both halves then fail to parse and go to quarantine.
     raw = read_delimited(spark, path, text, sep=";",
-                         null_value="?" if table in QUESTION_MARK_NULLS else None,
                          corrupt_column=_CORRUPT, multiline=False)
+    # A '?' stands for a missing number or date; in a text column it is text.
+    raw = raw.select(*[F.col(f.name) if isinstance(f.dataType, StringType) else
+                       F.nullif(F.col(f.name), F.lit("?")).alias(f.name) for f in schema.fields], _CORRUPT)
     typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
     failed = F.col(_CORRUPT).isNotNull()
     for f in schema.fields:

@@ -18,8 +18,12 @@ _READ_NULL_SENTINEL = "\u0000"
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str = "",
                     single_file: bool = False) -> str:
-    """Write ``df`` as UTF-8 delimited text with a header (no index column)."""
-    out = df.coalesce(1) if single_file else df
+    """Write ``df`` as UTF-8 delimited text with a header (no index column).
+
+    With ``single_file`` only the writing is one task; what makes the rows still
+    runs in parallel.
+    """
+    out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("sep", sep)
      .option("encoding", "UTF-8").option("escape", '"').option("nullValue", null_value)
      .option("emptyValue", '""')

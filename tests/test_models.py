@@ -63,6 +63,19 @@ def test_tuned_logistic_picks_a_grid_value_and_scores(spark):
     assert acc > 0.85 and all(0 <= r["p_paid"] <= 1 for r in pred)
 
 
+def test_gaussian_nb_keeps_small_sample_variances(spark):
+    rng = np.random.default_rng(4)
+    large, flag = rng.normal(0, 1e5, 200), rng.integers(0, 2, 200)
+    y = (rng.random(200) < 0.3 + 0.4 * flag).astype(int)
+    df = spark.createDataFrame([(i, float(a), float(b), int(c)) for i, (a, b, c) in enumerate(zip(large, flag, y))],
+                               "loan_id long, x1 double, x2 double, status int")
+    p = {r["loan_id"]: r["p_paid"] for r in models.fit_gaussian_nb(df, ["x1", "x2"], sample_variance=True)(df).collect()}
+    x = np.stack([large, flag], axis=1)
+    loglik = [np.log((y == c).mean()) - 0.5 * (np.log(2 * np.pi * x[y == c].var(axis=0, ddof=1))
+              + (x - x[y == c].mean(axis=0)) ** 2 / x[y == c].var(axis=0, ddof=1)).sum(axis=1) for c in (0, 1)]
+    assert np.allclose([p[i] for i in range(200)], 1 / (1 + np.exp(loglik[0] - loglik[1])), atol=1e-9)
+
+
 def test_gaussian_nb_closed_form(spark):
     df, x, y = _data(spark)
     p = {r["loan_id"]: r["p_paid"] for r in models.fit_gaussian_nb(df, ["x1", "x2"])(df).collect()}
