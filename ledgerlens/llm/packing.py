@@ -9,10 +9,13 @@ piece then finds its place from its length and its number among equal lengths.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from types import ModuleType
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -24,7 +27,8 @@ from ledgerlens.llm.numbering import number_within
 from ledgerlens.llm.tables import ids_and_text, materialise, read
 from ledgerlens.session import ship_by_value
 
-CACHED_WORDS = 1_000_000  # words whose ids a task remembers before it starts afresh
+CACHED_WORDS = 800_000  # words whose ids a worker process remembers before it starts afresh
+UNUSUAL_CASE = frozenset("İΣ")  # letters whose lower case depends on who asks
 
 Filling = tuple[tuple[int, int], ...]  # (length, pieces of that length), longest first
 
@@ -166,11 +170,48 @@ def _places(packing: list[tuple[Filling, int]]) -> dict[int, np.ndarray]:
     return {length: np.array(rows, np.int64) for length, rows in places.items()}
 
 
+def _remembered(rules: str) -> tuple[Callable[[str], bytes], dict[str, bytes]]:
+    """A function from a word to its token ids, and those it has answered.
+
+    Both stay with the worker process, so that its next task needn't encode the
+    same words again.
+    """
+    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    kept = vars(sys.modules.setdefault("_word_ids_of_this_worker", ModuleType("_word_ids_of_this_worker")))
+    if kept.get("rules") != rules:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        kept.update(rules=rules, known={}, encoder=Tokenizer.from_str(rules))
+    known, encoder = kept["known"], kept["encoder"]
+
+    model, as_bytes = encoder.model, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def ids(word: str) -> bytes:
+        if word in known:
+            return known[word]
+        letters = word.rstrip(".,")
+        if letters.isalpha() and is_normalized("NFC", letters) and not UNUSUAL_CASE & set(letters):
+            # The rules would take such a word to the model as it is: skip them.
+            plain = letters.lower()
+            tokens = model.tokenize(plain if plain.isascii() else as_bytes.pre_tokenize_str(plain)[0][0])
+            found = np.array([t.id for t in tokens], "<u4").tobytes()
+            if len(letters) < len(word):
+                found += ids(word[len(letters):])
+        else:
+            found = np.array(encoder.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        known[word] = found
+        return found
+
+    return ids, known
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Token ids of each text with ``end_id`` behind them, cut into pieces of at most ``capacity``.
 
-    ``tokenizer`` is a file of the ``tokenizers`` library whose rules never join
-    text across white space, so words are encoded one by one and remembered.
+    ``tokenizer`` is a byte-level file of the ``tokenizers`` library whose rules
+    ignore case and never join letters with white space or punctuation, so words
+    are encoded one by one and remembered.
     Returns doc_id, piece, start, length and ids_crc32 (of the ids as unsigned
     little-endian 32-bit numbers).  NULL and empty texts are the end id alone.
     """
@@ -178,11 +219,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
         rules = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_str(rules)
-        known: dict[str, bytes] = {}
+        ids_of, known = _remembered(rules)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             out: list[tuple] = []
@@ -190,10 +227,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
                 words = text.as_py().split()
                 if len(known) > CACHED_WORDS:
                     known.clear()
-                new = list({w for w in words if w not in known})
-                for w, encoded in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False)):
-                    known[w] = np.array(encoded.ids, "<u4").tobytes()
-                ids = b"".join([*map(known.__getitem__, words), end])
+                ids = b"".join([*map(ids_of, words), end])
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
