@@ -11,9 +11,10 @@ from __future__ import annotations
 import os
 import sys
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from types import ModuleType
 from unicodedata import is_normalized
 
@@ -29,6 +30,9 @@ from ledgerlens.session import ship_by_value
 
 CACHED_WORDS = 800_000  # words whose ids a worker process remembers before it starts afresh
 UNUSUAL_CASE = frozenset("İΣ")  # letters whose lower case depends on who asks
+# Byte-level vocabularies write bytes without a visible Latin-1 character as the letters from 256 on.
+_HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 Filling = tuple[tuple[int, int], ...]  # (length, pieces of that length), longest first
 
@@ -170,40 +174,39 @@ def _places(packing: list[tuple[Filling, int]]) -> dict[int, np.ndarray]:
     return {length: np.array(rows, np.int64) for length, rows in places.items()}
 
 
-def _remembered(rules: str) -> tuple[Callable[[str], bytes], dict[str, bytes]]:
-    """A function from a word to its token ids, and those it has answered.
+class WordIds(dict):
+    """Token ids of words, as little-endian unsigned 32-bit numbers, worked out when first asked for."""
 
-    Both stay with the worker process, so that its next task needn't encode the
-    same words again.
-    """
-    from tokenizers import Tokenizer
-    from tokenizers.pre_tokenizers import ByteLevel
+    def __init__(self, rules: str):
+        super().__init__()
+        from tokenizers import Tokenizer
 
-    kept = vars(sys.modules.setdefault("_word_ids_of_this_worker", ModuleType("_word_ids_of_this_worker")))
-    if kept.get("rules") != rules:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        kept.update(rules=rules, known={}, encoder=Tokenizer.from_str(rules))
-    known, encoder = kept["known"], kept["encoder"]
-
-    model, as_bytes = encoder.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        self.rules, self.encoder = rules, Tokenizer.from_str(rules)
+        self.model = self.encoder.model
 
-    def ids(word: str) -> bytes:
-        if word in known:
-            return known[word]
+    def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(".,")
-        if letters.isalpha() and is_normalized("NFC", letters) and not UNUSUAL_CASE & set(letters):
+        if letters.isalpha() and is_normalized("NFC", letters) and UNUSUAL_CASE.isdisjoint(letters):
             # The rules would take such a word to the model as it is: skip them.
             plain = letters.lower()
-            tokens = model.tokenize(plain if plain.isascii() else as_bytes.pre_tokenize_str(plain)[0][0])
-            found = np.array([t.id for t in tokens], "<u4").tobytes()
+            if not plain.isascii():
+                plain = plain.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = array("I", [t.id for t in self.model.tokenize(plain)]).tobytes()
             if len(letters) < len(word):
-                found += ids(word[len(letters):])
+                found += self[word[len(letters):]]
         else:
-            found = np.array(encoder.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        known[word] = found
+            found = array("I", self.encoder.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = found
         return found
 
-    return ids, known
+
+def _remembered(rules: str) -> WordIds:
+    """The worker process's word ids, so that its next task needn't encode the same words again."""
+    kept = vars(sys.modules.setdefault("_word_ids_of_this_worker", ModuleType("_word_ids_of_this_worker")))
+    if "ids" not in kept or kept["ids"].rules != rules:
+        kept["ids"] = WordIds(rules)
+    return kept["ids"]
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -219,7 +222,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
         rules = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, known = _remembered(rules)
+        known = _remembered(rules)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             out: list[tuple] = []
@@ -227,7 +230,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
                 words = text.as_py().split()
                 if len(known) > CACHED_WORDS:
                     known.clear()
-                ids = b"".join([*map(ids_of, words), end])
+                ids = b"".join([*map(known.__getitem__, words), end])
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
