@@ -1,11 +1,15 @@
-"""Exact k nearest neighbours by Euclidean distance, ties broken by the smaller key.
-
-Query points are collected in blocks of at most ``QUERY_BLOCK`` rows and
-broadcast; each reference partition is scanned once per block and keeps, in
-NumPy, a running top-k per query point.  Only k candidates per query point
-and partition leave a task, and the final merge per query point is bounded by
-k times the number of partitions.  No pair of rows is ever materialised as a
-row.
+"""k nearest neighbours by Euclidean distance, ties broken by the smaller key.
+
+Some reference rows, about as many as the square root of all, serve as centres,
+and each reference row belongs to the cell of its nearest centre.  A query row
+first searches the cells nearest to it.  The approximate search ends there.  The
+exact search goes on to every cell that could still hold a row as near as the k-th
+best so far: by the triangle inequality, those whose centre is no farther than
+that distance plus the cell's radius.
+
+Cells with many rows are cut into tiles by a hash, so every group that is compared
+has a bounded size.  No pair of rows is materialised as a row, and only the centres
+and one line per cell reach the driver.
 """
 
 from __future__ import annotations
@@ -14,20 +18,21 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.prep import uniform_hash
-from ledgerlens.operators.ranks import global_row_number
-
-from ledgerlens.session import ship_by_value
+from ledgerlens.session import checkpoint_dir, ship_by_value
 
 ship_by_value(__name__)
 
-# Largest number of query points broadcast at once (rows x features doubles).
-QUERY_BLOCK = 4096
-# Reference rows compared at once: memory is QUERY_BLOCK x REF_CHUNK doubles.
-REF_CHUNK = 2048
+# Rows of a tile, on average; a group compares two tiles.
+TILE_ROWS = 4096
+# Rows compared with another tile, or with all centres, at once.
+CHUNK_ROWS = 512
+# Cells that each query row searches first.
+PROBES = 8
+
+_FOUND = "_q long, _ref long, _d2 double, _label long"
 
 
 def squared_distances(q_mat: np.ndarray, r_mat: np.ndarray) -> np.ndarray:
@@ -39,11 +44,15 @@ def squared_distances(q_mat: np.ndarray, r_mat: np.ndarray) -> np.ndarray:
     return d2
 
 
-def reference_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Arrow batches cut into pieces of at most REF_CHUNK rows."""
-    for batch in batches:
-        for start in range(0, len(batch), REF_CHUNK):
-            yield batch.iloc[start:start + REF_CHUNK]
+def chunks(rows: pd.DataFrame, size: int = CHUNK_ROWS) -> Iterator[pd.DataFrame]:
+    """``rows`` in pieces of at most ``size``."""
+    for start in range(0, len(rows), size):
+        yield rows.iloc[start:start + size]
+
+
+def tile(tiles: int | Column, seed: int = 3, key: str = "_key") -> Column:
+    """The tile (0 .. tiles - 1) of a row, by a hash of its key."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), tiles).cast("int")
 
 
 def _top_k(q: np.ndarray, keys: np.ndarray, dist: np.ndarray, labels: np.ndarray, k: int):
@@ -57,63 +66,96 @@ def _top_k(q: np.ndarray, keys: np.ndarray, dist: np.ndarray, labels: np.ndarray
     return q[keep], keys[keep], dist[keep], labels[keep]
 
 
-def _scanner(block_ref, cols: Sequence[str], key: str, label: str, k: int):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        q_keys, q_mat = block_ref.value
-        nq = len(q_keys)
-        best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))
-        for batch in reference_chunks(batches):
-            if batch.empty or nq == 0:
-                continue
-            r_mat = batch[list(cols)].to_numpy(dtype=np.float64)
-            r_keys = batch[key].to_numpy(dtype=np.int64)
-            r_lab = batch[label].to_numpy(dtype=np.int64)
-            d2 = squared_distances(q_mat, r_mat)
-            kk = min(k, d2.shape[1])
+def _in_cells(centres: np.ndarray, cols: Sequence[str], probes: int):
+    """Repeat each row for its ``probes`` nearest cells; ``_off`` is the distance to the centre."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in (part for batch in batches for part in chunks(batch)):
+            d2 = squared_distances(part[list(cols)].to_numpy(np.float64), centres)
+            near = np.argsort(d2, axis=1, kind="stable")[:, :probes]
+            rows = part.loc[part.index.repeat(probes)].copy()
+            rows["_cell"] = near.ravel().astype(np.int32)
+            rows["_off"] = np.sqrt(np.take_along_axis(d2, near, 1)).ravel()
+            yield rows
+    return run
+
+
+def _in_other_cells(centres: np.ndarray, radius: np.ndarray, cols: Sequence[str], probes: int):
+    """Repeat each row for the cells beyond its nearest that reach within its distance ``_bound``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in (part for batch in batches for part in chunks(batch)):
+            d2 = squared_distances(part[list(cols)].to_numpy(np.float64), centres)
+            # The margin covers rounding, so that ties at the bound are searched too.
+            reach = (part["_bound"].to_numpy()[:, None] + radius) * (1 + 1e-9)
+            wanted = np.sqrt(d2) <= reach
+            np.put_along_axis(wanted, np.argsort(d2, axis=1, kind="stable")[:, :probes], False, 1)
+            row, cell = np.nonzero(wanted)
+            rows = part.iloc[row].copy()
+            rows["_cell"] = cell.astype(np.int32)
+            yield rows.drop(columns="_bound")
+    return run
+
+
+def _tile_top_k(k: int, cols: Sequence[str]):
+    def run(ref: pd.DataFrame, qry: pd.DataFrame) -> pd.DataFrame:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
+        r_mat, r_keys = ref[list(cols)].to_numpy(np.float64), ref["_key"].to_numpy(np.int64)
+        labels, kk = ref["_label"].to_numpy(np.int64), min(k, len(ref))
+        for part in chunks(qry) if kk else ():
+            d2 = squared_distances(part[list(cols)].to_numpy(np.float64), r_mat)
             kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
             qi, ri = np.nonzero(d2 <= kth[:, None])
-            cand = (qi.astype(np.int64), r_keys[ri], d2[qi, ri], r_lab[ri])
-            merged = tuple(np.concatenate([b, c]) for b, c in zip(best, cand))
-            best = _top_k(*merged, k)
-        if len(best[0]):
-            yield pd.DataFrame({"_q": np.asarray(q_keys, dtype=np.int64)[best[0]],
-                                "_ref": best[1], "_d2": best[2], "_label": best[3]})
-    return scan
+            q, r, d, lab = _top_k(qi, r_keys[ri], d2[qi, ri], labels[ri], kk)
+            found.append((part["_key"].to_numpy(np.int64)[q], r, d, lab))
+        return pd.DataFrame(dict(zip(("_q", "_ref", "_d2", "_label"), map(np.concatenate, zip(*found)))))
+    return run
 
 
-def nearest_neighbours(queries: DataFrame, reference: DataFrame, cols: Sequence[str], k: int,
-                       key: str = "loan_id", label: str = "status") -> DataFrame:
-    """``(key, neighbours, distances, labels)``: each query row's k nearest reference rows.
+def _searched(probed: DataFrame, ref_cells: DataFrame, cols: Sequence[str], k: int) -> DataFrame:
+    """The k best rows of each (query row, tile) that meet in a cell."""
+    sizes = ref_cells.groupBy("_cell").agg(F.count(F.lit(1)).alias("_nr")).join(
+        probed.groupBy("_cell").agg(F.count(F.lit(1)).alias("_nq")), "_cell")
+    tiles = sizes.select("_cell", F.ceil(F.col("_nr") / TILE_ROWS).cast("int").alias("_tr"),
+                         F.ceil(F.col("_nq") / TILE_ROWS).cast("int").alias("_tq"))
+    ref_side = ref_cells.join(tiles, "_cell").withColumn("_rt", tile(F.col("_tr"))) \
+        .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.col("_tq") - 1)))
+    qry_side = probed.join(tiles, "_cell").withColumn("_qt", tile(F.col("_tq"))) \
+        .withColumn("_rt", F.explode(F.sequence(F.lit(0), F.col("_tr") - 1)))
+    group = ["_cell", "_rt", "_qt"]
+    return ref_side.select(*group, "_key", "_label", *cols).groupBy(*group).cogroup(
+        qry_side.select(*group, "_key", *cols).groupBy(*group)).applyInPandas(_tile_top_k(k, cols), _FOUND)
 
-    Arrays are nearest first.  Rows with a NULL feature take no part.
-    """
-    spark = queries.sparkSession
-    cols = list(cols)
-    complete_q = queries.na.drop(subset=cols).select(key, *[F.col(c).cast("double") for c in cols])
+
+def _search(queries: DataFrame, reference: DataFrame, cols: Sequence[str], k: int, key: str, label: Column,
+            cells: int | None, probes: int, exact: bool) -> DataFrame:
+    checkpoint_dir(queries.sparkSession)
+    features = [F.col(c).cast("double").alias(c) for c in cols]
+    names = ", ".join(f"{c} double" for c in cols)
+    # Both sides are read several times, and recomputed aggregates could differ in the last bit.
     ref = reference.na.drop(subset=cols).select(
-        F.col(key).cast("long"), F.col(label).cast("long"), *[F.col(c).cast("double") for c in cols])
-    n_q = complete_q.count()
-    if n_q == 0:
-        return spark.createDataFrame(
-            [], f"{key} long, neighbours array<long>, distances array<double>, labels array<long>")
-    numbered = global_row_number(complete_q, [key], "_pos")
-    blocks = (n_q + QUERY_BLOCK - 1) // QUERY_BLOCK
-    parts = []
-    out_schema = "_q long, _ref long, _d2 double, _label long"
-    for b in range(blocks):
-        lo, hi = b * QUERY_BLOCK, (b + 1) * QUERY_BLOCK
-        rows = numbered.filter((F.col("_pos") > lo) & (F.col("_pos") <= hi)).select(key, *cols).collect()
-        q_keys = np.array([r[0] for r in rows], dtype=np.int64)
-        q_mat = np.array([[r[i + 1] for i in range(len(cols))] for r in rows], dtype=np.float64)
-        block_ref = spark.sparkContext.broadcast((q_keys, q_mat))
-        parts.append(ref.mapInPandas(_scanner(block_ref, cols, key, label, k), out_schema))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    w = Window.partitionBy("_q").orderBy("_d2", "_ref")
-    top = candidates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-    merged = top.groupBy("_q").agg(F.sort_array(F.collect_list(
-        F.struct("_r", "_ref", "_d2", "_label"))).alias("_nn"))
+        F.col(key).cast("long").alias("_key"), label.cast("long").alias("_label"), *features).checkpoint()
+    qry = queries.na.drop(subset=cols).select(F.col(key).cast("long").alias("_key"), *features).checkpoint()
+    cells = cells or max(1, round(ref.count() ** 0.5))
+    rows = ref.orderBy(F.xxhash64(F.lit(7), "_key"), "_key").limit(cells).select(*cols).collect()
+    centres = np.array(rows, np.float64).reshape(len(rows), len(cols))
+    probes = min(probes, len(centres))
+    ref_cells = ref.mapInPandas(_in_cells(centres, cols, 1),
+                                f"_key long, _label long, {names}, _cell int, _off double").checkpoint()
+    probed = qry.mapInPandas(_in_cells(centres, cols, probes), f"_key long, {names}, _cell int, _off double")
+    best = Window.partitionBy("_q").orderBy("_d2", "_ref")
+    found = _searched(probed, ref_cells, cols, k).withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
+    if probes < len(centres):
+        found = found.checkpoint()
+        radius = np.full(len(centres), -np.inf)  # cells without a row reach nowhere
+        for cell, off in ref_cells.groupBy("_cell").agg(F.max("_off")).collect():
+            radius[cell] = off
+        kth = found.where(F.col("_r") == k).select(F.col("_q").alias("_key"), F.sqrt("_d2").alias("_bound"))
+        open_ = qry.join(kth, "_key", "left").withColumn("_bound", F.coalesce("_bound", F.lit(float("inf"))))
+        if not exact:  # only rows that found fewer than k neighbours go on
+            open_ = open_.where(F.col("_bound") == float("inf"))
+        further = open_.mapInPandas(_in_other_cells(centres, radius, cols, probes), f"_key long, {names}, _cell int")
+        found = (found.drop("_r").unionByName(_searched(further, ref_cells, cols, k))
+                 .withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k))
+    merged = found.groupBy("_q").agg(F.sort_array(F.collect_list(F.struct("_r", "_ref", "_d2", "_label"))).alias("_nn"))
     return merged.select(
         F.col("_q").alias(key),
         F.transform("_nn", lambda s: s["_ref"]).alias("neighbours"),
@@ -121,6 +163,27 @@ def nearest_neighbours(queries: DataFrame, reference: DataFrame, cols: Sequence[
         F.transform("_nn", lambda s: s["_label"]).alias("labels"))
 
 
+def nearest_neighbours(queries: DataFrame, reference: DataFrame, cols: Sequence[str], k: int,
+                       key: str = "loan_id", label: str = "status") -> DataFrame:
+    """``(key, neighbours, distances, labels)``: each query row's k nearest reference rows, exactly.
+
+    Arrays are nearest first.  Rows with a NULL feature take no part.
+    """
+    return _search(queries, reference, list(cols), k, key, F.col(label), None, PROBES, exact=True)
+
+
+def approx_nearest_neighbours(queries: DataFrame, reference: DataFrame, cols: Sequence[str], k: int,
+                              key: str = "loan_id", cells: int | None = None,
+                              probes: int = PROBES) -> DataFrame:
+    """``(key, neighbours, distances)``: approximate k nearest reference rows per query row.
+
+    Each query row is compared with the rows of its ``probes`` nearest cells only.
+    Distances returned are exact for the ids returned; query rows that find fewer
+    than k candidates there are answered exactly.
+    """
+    return _search(queries, reference, list(cols), k, key, F.lit(0), cells, probes, exact=False).drop("labels")
+
+
 def vote_share(labels_col: str = "labels", k: int | None = None):
     """Share of label 1 among the first ``k`` neighbours (all when ``k`` is None)."""
     arr = F.col(labels_col) if k is None else F.slice(F.col(labels_col), 1, k)
@@ -133,113 +196,3 @@ def knn_scores(queries: DataFrame, reference: DataFrame, cols: Sequence[str], k:
     """Each query row with ``p_paid`` = share of status 1 among its k nearest reference rows."""
     nn = nearest_neighbours(queries, reference, cols, k, key, label)
     return queries.join(nn.select(key, vote_share().alias("p_paid")), key, "left")
-
-
-# Approximate search: rows per tile side inside a probed cell.
-TILE_ROWS = 4096
-# Cells probed per query row.
-PROBES = 8
-# Sample rows per cell used to place the cells.
-FIT_ROWS_PER_CELL = 256
-# Query rows compared with all cell centres at once.
-PROBE_CHUNK = 256
-
-
-def _nearest_cells(centre_ref, cols: Sequence[str], probes: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        centres = centre_ref.value
-        for batch in batches:
-            for start in range(0, len(batch), PROBE_CHUNK):
-                part = batch.iloc[start:start + PROBE_CHUNK]
-                d2 = squared_distances(part[list(cols)].to_numpy(np.float64), centres)
-                near = np.argsort(d2, axis=1, kind="stable")[:, :probes]
-                rows = part.loc[part.index.repeat(probes)].copy()
-                rows["_cell"] = near.ravel().astype(np.int32)
-                yield rows
-    return run
-
-
-def _tile_top_k(k: int, cols: Sequence[str]):
-    def run(key, ref: pd.DataFrame, qry: pd.DataFrame) -> pd.DataFrame:
-        if ref.empty or qry.empty:
-            return pd.DataFrame({"_q": [], "_ref": [], "_d2": []}).astype(
-                {"_q": "int64", "_ref": "int64", "_d2": "float64"})
-        d2 = squared_distances(qry[list(cols)].to_numpy(np.float64), ref[list(cols)].to_numpy(np.float64))
-        kk = min(k, d2.shape[1])
-        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
-        qi, ri = np.nonzero(d2 <= kth[:, None])
-        q_keys = qry["_key"].to_numpy(np.int64)
-        r_keys = ref["_key"].to_numpy(np.int64)
-        q, r, d, _ = _top_k(qi.astype(np.int64), r_keys[ri], d2[qi, ri], np.zeros(len(qi), np.int64), kk)
-        return pd.DataFrame({"_q": q_keys[q], "_ref": r, "_d2": d})
-    return run
-
-
-def approx_nearest_neighbours(queries: DataFrame, reference: DataFrame, cols: Sequence[str], k: int,
-                              key: str = "loan_id", cells: int | None = None,
-                              probes: int = PROBES, seed: int = 3) -> DataFrame:
-    """``(key, neighbours, distances)``: approximate k nearest reference rows per query row.
-
-    The reference rows are clustered into cells by k-means; each query row is
-    compared with the rows of its ``probes`` nearest cells only.  A cell with
-    many rows is cut into hash tiles of at most ``TILE_ROWS`` rows (and so are
-    the query rows probing it), and each (cell, tile) pair is one bounded
-    group.  Distances returned are exact for the ids returned; query rows that
-    find fewer than k candidates are answered by the exact search.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    cols = list(cols)
-    ref = reference.na.drop(subset=cols).select(F.col(key).cast("long").alias("_key"),
-                                                *[F.col(c).cast("double") for c in cols])
-    qry = queries.na.drop(subset=cols).select(F.col(key).cast("long").alias("_key"),
-                                              *[F.col(c).cast("double") for c in cols])
-    n_ref = ref.count()
-    n_cells = cells or max(1, int(round(n_ref ** 0.5)))
-    n_cells = min(n_cells, max(1, n_ref))
-    vec = VectorAssembler(inputCols=cols, outputCol="_v")
-    # The cells are fitted on a bounded seeded sample (about FIT_ROWS_PER_CELL
-    # rows per cell), then every reference row is assigned to its nearest cell.
-    fraction = min(1.0, FIT_ROWS_PER_CELL * n_cells / max(n_ref, 1))
-    fit_rows = ref.filter(uniform_hash(seed, "_key") < fraction) if fraction < 1.0 else ref
-    model = KMeans(k=n_cells, seed=seed, featuresCol="_v", predictionCol="_cell",
-                   maxIter=20).fit(vec.transform(fit_rows))
-    centres = np.array(model.clusterCenters(), dtype=np.float64)
-    ref_cells = model.transform(vec.transform(ref)).drop("_v")
-    centre_ref = queries.sparkSession.sparkContext.broadcast(centres)
-    probed = qry.mapInPandas(_nearest_cells(centre_ref, cols, min(probes, len(centres))),
-                             f"_key long, {', '.join(f'{c} double' for c in cols)}, _cell int")
-    # Tiles: a cell's rows (and its probing query rows) are cut by hash so no group is unbounded.
-    ref_tiles = ref_cells.groupBy("_cell").agg(F.count(F.lit(1)).alias("_nr"))
-    qry_tiles = probed.groupBy("_cell").agg(F.count(F.lit(1)).alias("_nq"))
-    tiles = ref_tiles.join(qry_tiles, "_cell").select(
-        "_cell", F.ceil(F.col("_nr") / TILE_ROWS).cast("int").alias("_tr"),
-        F.ceil(F.col("_nq") / TILE_ROWS).cast("int").alias("_tq"))
-    h = F.xxhash64(F.lit(seed), F.col("_key"))
-    ref_side = ref_cells.join(F.broadcast(tiles) if n_cells <= 100000 else tiles, "_cell") \
-        .withColumn("_rt", F.pmod(h, F.col("_tr")).cast("int")) \
-        .withColumn("_qt", F.explode(F.sequence(F.lit(0), F.col("_tq") - 1)))
-    qry_side = probed.join(F.broadcast(tiles) if n_cells <= 100000 else tiles, "_cell") \
-        .withColumn("_qt", F.pmod(h, F.col("_tq")).cast("int")) \
-        .withColumn("_rt", F.explode(F.sequence(F.lit(0), F.col("_tr") - 1)))
-    group = ["_cell", "_rt", "_qt"]
-    cand = ref_side.select(*group, "_key", *cols).groupBy(*group).cogroup(
-        qry_side.select(*group, "_key", *cols).groupBy(*group)).applyInPandas(
-        _tile_top_k(k, cols), "_q long, _ref long, _d2 double")
-    w = Window.partitionBy("_q").orderBy("_d2", "_ref")
-    top = cand.dropDuplicates(["_q", "_ref"]).withColumn("_r", F.row_number().over(w)) \
-        .filter(F.col("_r") <= k)
-    merged = top.groupBy("_q").agg(F.sort_array(F.collect_list(F.struct("_r", "_ref", "_d2"))).alias("_nn"))
-    approx = merged.select(
-        F.col("_q").alias(key), F.transform("_nn", lambda s: s["_ref"]).alias("neighbours"),
-        F.transform("_nn", lambda s: F.sqrt(s["_d2"])).alias("distances"))
-    want = min(k, n_ref)
-    short = queries.na.drop(subset=cols).join(
-        approx.filter(F.size("neighbours") >= want).select(key), key, "left_anti")
-    if short.limit(1).count() == 0:
-        return approx.filter(F.size("neighbours") >= want)
-    ref_labelled = reference.withColumn("_lab", F.lit(0))
-    exact = nearest_neighbours(short, ref_labelled, cols, k, key, "_lab").select(
-        key, "neighbours", "distances")
-    return approx.filter(F.size("neighbours") >= want).unionByName(exact)

@@ -9,16 +9,16 @@ reduced to at most ``WARD_POINTS`` weighted k-means centroids (exact, one
 centroid per distinct point, whenever the rows fit that bound), Ward merges
 the centroids, and the cut is joined back to the rows.
 
-Silhouette: the exact value needs every pairwise distance.  It is computed as
-blocked scans: a block of points is broadcast, every partition sums, in
-NumPy, the distances from the block to its own points per cluster, and only
-(point, cluster) sums leave the task.  ``silhouette_sampled`` does the same
-for a bounded seeded sample of points, against all points.
+Silhouette: the exact value needs every pairwise distance.  Points are dealt into
+tiles of bounded size, every pair of tiles is compared in a group of its own, and
+only (point, cluster) sums leave the group.  The work grows with the square of the
+number of points; ``silhouette_sampled`` measures a bounded seeded sample against
+all points instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,9 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.kmeans_batch import assign, lloyd_runs
-from ledgerlens.operators.neighbours import QUERY_BLOCK, reference_chunks, squared_distances
+from ledgerlens.operators.neighbours import chunks, squared_distances, tile
 from ledgerlens.operators.prep import uniform_hash
-from ledgerlens.operators.ranks import global_row_number
 from ledgerlens.session import checkpoint_dir
 
 from ledgerlens.session import ship_by_value
@@ -39,6 +38,8 @@ ship_by_value(__name__)
 
 # Largest number of points Ward merges directly.
 WARD_POINTS = 2048
+# Points of a tile whose distances to another tile are summed in one group, on average.
+SILHOUETTE_TILE = 16384
 
 
 def standardize_sample(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict]:
@@ -255,47 +256,35 @@ def ward_clusters(points: DataFrame, cols: Sequence[str], k: int = 4, key: str =
     return assigned.join(F.broadcast(table), "prediction").select(key, "cluster")
 
 
-def _distance_sums(block_ref, cols: Sequence[str], cluster: str):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        q_keys, q_mat = block_ref.value
-        sums, counts = {}, {}
-        for batch in reference_chunks(batches):
-            if batch.empty:
-                continue
-            r_mat = batch[list(cols)].to_numpy(dtype=np.float64)
-            labels = batch[cluster].to_numpy()
-            dist = np.sqrt(squared_distances(q_mat, r_mat))
-            for lab in np.unique(labels):
-                mask = labels == lab
-                sums[lab] = sums.get(lab, 0.0) + dist[:, mask].sum(axis=1)
-                counts[lab] = counts.get(lab, 0) + int(mask.sum())
-        for lab, total in sums.items():
-            yield pd.DataFrame({"_q": q_keys, "_c": np.full(len(q_keys), lab, dtype=np.int64),
-                                "_sum": total, "_n": np.full(len(q_keys), counts[lab], dtype=np.int64)})
-    return scan
+def _distance_sums(cols: Sequence[str]):
+    """Distances from each query row of a tile to the points of another, summed by cluster."""
+    def run(ref: pd.DataFrame, qry: pd.DataFrame) -> pd.DataFrame:
+        names, place = np.unique(ref["_c"].to_numpy(np.int64), return_inverse=True)
+        member = np.eye(len(names))[place]
+        r_mat = ref[list(cols)].to_numpy(np.float64)
+        sums = [np.sqrt(squared_distances(part[list(cols)].to_numpy(np.float64), r_mat)) @ member
+                for part in chunks(qry)] if len(ref) else []
+        total = np.concatenate(sums).ravel() if sums else np.empty(0)
+        times = len(total) // max(1, len(names))
+        return pd.DataFrame({"_q": np.repeat(qry["_key"].to_numpy(np.int64)[:times], len(names)),
+                             "_c": np.tile(names, times), "_sum": total,
+                             "_n": np.tile(member.sum(axis=0).astype(np.int64), times)})
+    return run
 
 
 def _silhouette_of(points: DataFrame, queries: DataFrame, cols: Sequence[str], cluster: str,
                    key: str) -> DataFrame:
-    """Per query point: its cluster and s = (b - a) / max(a, b), scanned against all points."""
-    spark = points.sparkSession
+    """Per query point: its cluster and s = (b - a) / max(a, b), measured against all points."""
     cols = list(cols)
-    ref = points.select(F.col(cluster).cast("long").alias(cluster),
-                        *[F.col(c).cast("double") for c in cols])
-    numbered = global_row_number(queries.select(key, cluster, *cols), [key], "_pos")
-    n_q = queries.count()
-    parts = []
-    for b in range((n_q + QUERY_BLOCK - 1) // QUERY_BLOCK):
-        lo, hi = b * QUERY_BLOCK, (b + 1) * QUERY_BLOCK
-        rows = numbered.filter((F.col("_pos") > lo) & (F.col("_pos") <= hi)).select(key, *cols).collect()
-        q_keys = np.array([r[0] for r in rows], dtype=np.int64)
-        q_mat = np.array([[r[i + 1] for i in range(len(cols))] for r in rows], dtype=np.float64)
-        block_ref = spark.sparkContext.broadcast((q_keys, q_mat))
-        parts.append(ref.mapInPandas(_distance_sums(block_ref, cols, cluster),
-                                     "_q long, _c long, _sum double, _n long"))
-    sums = parts[0]
-    for p in parts[1:]:
-        sums = sums.unionByName(p)
+    features = [F.col(c).cast("double").alias(c) for c in cols]
+    checkpoint_dir(points.sparkSession)
+    ref = points.select(F.col(key).alias("_key"), F.col(cluster).cast("long").alias("_c"), *features).checkpoint()
+    qry = queries.select(F.col(key).alias("_key"), *features).checkpoint()
+    ref_tiles, qry_tiles = (max(1, -(-side.count() // SILHOUETTE_TILE)) for side in (ref, qry))
+    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (ref_tiles, qry_tiles)]
+    sums = (ref.withColumn("_rt", tile(F.lit(ref_tiles))).withColumn("_qt", every[1]).groupBy("_rt", "_qt")
+            .cogroup(qry.withColumn("_qt", tile(F.lit(qry_tiles))).withColumn("_rt", every[0]).groupBy("_rt", "_qt"))
+            .applyInPandas(_distance_sums(cols), "_q long, _c long, _sum double, _n long"))
     per = sums.groupBy("_q", "_c").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
     own = queries.select(F.col(key).alias("_q"), F.col(cluster).cast("long").alias("_own"))
     joined = per.join(own, "_q")
@@ -316,7 +305,7 @@ def silhouette(points: DataFrame, cols: Sequence[str], cluster: str, key: str =
 
 
 def silhouette_sampled(points: DataFrame, cols: Sequence[str], cluster: str, key: str = "loan_id",
-                       sample: int = QUERY_BLOCK, seed: int = 11) -> DataFrame:
+                       sample: int = 4096, seed: int = 11) -> DataFrame:
     """Mean silhouette estimated from at most ``sample`` seeded points, each measured against all points.
 
     With no more than ``sample`` points every point is used and the value is exact.

@@ -103,6 +103,26 @@ def test_knn_matches_brute_force_with_ties(spark):
         assert list(got[key]["neighbours"]) == [r[0] for r in order]
 
 
+def test_exact_knn_searches_every_cell_that_may_hold_a_nearer_row(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 16)
+    rng = np.random.default_rng(5)
+    # Made-up points on a coarse grid, so that many distances tie across cells; one query lies far away.
+    ref_pts = np.round(rng.random((600, 3)) * 8)
+    q_pts = np.vstack([np.round(rng.random((60, 3)) * 8) + 0.5, [[90.0, -40.0, 3.0]]])
+    schema = "loan_id long, a double, b double, c double, status int"
+    ref = spark.createDataFrame([(i, *map(float, p), i % 2) for i, p in enumerate(ref_pts)], schema)
+    q = spark.createDataFrame([(i, *map(float, p), None) for i, p in enumerate(q_pts)] + [(99, None, 1.0, 1.0, 1)], schema)
+    got = {r["loan_id"]: r for r in neighbours.nearest_neighbours(q, ref, ["a", "b", "c"], 7).collect()}
+    assert sorted(got) == list(range(61))
+    for i, p in enumerate(q_pts):
+        d = np.sqrt(((ref_pts - p) ** 2).sum(1))
+        order = np.lexsort((np.arange(600), d))[:7]
+        assert list(got[i]["neighbours"]) == order.tolist()
+        assert list(got[i]["labels"]) == (order % 2).tolist() and np.allclose(got[i]["distances"], d[order])
+    assert neighbours.nearest_neighbours(q, ref.limit(0), ["a", "b", "c"], 7).count() == 0
+    assert neighbours.nearest_neighbours(q.limit(0), ref, ["a", "b", "c"], 7).count() == 0
+
+
 @pytest.mark.parametrize("fit", ["tree", "forest", "pruned"])
 def test_trees_learn_a_separable_label(spark, fit):
     df, _, _ = _data(spark, n=200, seed=2)

@@ -99,7 +99,9 @@ def _silhouette(pts, labels):
     return np.array(s)
 
 
-def test_silhouette_exact_and_sampled(blobs):
+@pytest.mark.parametrize("tile_rows", [16384, 9])
+def test_silhouette_exact_and_sampled(blobs, monkeypatch, tile_rows):
+    monkeypatch.setattr(segments, "SILHOUETTE_TILE", tile_rows)
     df, pts, truth = blobs
     # One point moved into its own cluster: a singleton scores 0.
     truth = truth.copy()
