@@ -46,9 +46,9 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def global_row_number(df: DataFrame, order_cols: Sequence[str | Column], out: str,
-                      num_partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1, 2, ... in the order of ``order_cols``, which must be unique."""
+def _numbered(df: DataFrame, order_cols: Sequence[str | Column], out: str,
+              num_partitions: int | None) -> DataFrame:
+    """Add ``out`` = 1, 2, ... in order, and the range partition of each row."""
     order = _cols(order_cols)
     ranged = (_range_partitioned(df, order, num_partitions, sort=True)
               .withColumn(_PART, F.spark_partition_id())
@@ -62,7 +62,28 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str | Column], out: st
         _PART, F.coalesce(F.sum("_ll_size").over(before), F.lit(0)).alias("_ll_offset"))
     return (ranged.join(F.broadcast(offsets), _PART)
             .withColumn(out, F.col("_ll_offset") + local + 1)
-            .drop(_PART, _MONO, "_ll_offset"))
+            .drop(_MONO, "_ll_offset"))
+
+
+def _with_bounds(numbered: DataFrame, group_cols: Sequence[str], pos: str) -> DataFrame:
+    """Add the first and last ``pos`` of each group as ``_ll_first`` and ``_ll_last``.
+
+    A group with very many rows spans many range partitions.  Rows are joined by
+    partition as well as group, so such a group is never a single key of a
+    shuffle; the window sees at most one row per partition and group.
+    """
+    keys = [_PART, *group_cols]
+    parts = numbered.groupBy(*keys).agg(F.min(pos).alias("_ll_lo"), F.max(pos).alias("_ll_hi"))
+    whole = Window.partitionBy(*group_cols)
+    bounds = parts.select(*keys, F.min("_ll_lo").over(whole).alias("_ll_first"),
+                          F.max("_ll_hi").over(whole).alias("_ll_last"))
+    return numbered.join(bounds, keys)
+
+
+def global_row_number(df: DataFrame, order_cols: Sequence[str | Column], out: str,
+                      num_partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1, 2, ... in the order of ``order_cols``, which must be unique."""
+    return _numbered(df, order_cols, out, num_partitions).drop(_PART)
 
 
 def group_row_number(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
@@ -70,11 +91,10 @@ def group_row_number(df: DataFrame, group_cols: Sequence[str], order_cols: Seque
     """Row number inside each group, without moving a whole group into one task."""
     if not group_cols:
         return global_row_number(df, order_cols, out, num_partitions)
-    numbered = global_row_number(df, [*group_cols, *order_cols], "_ll_seq", num_partitions)
-    starts = numbered.groupBy(*group_cols).agg(F.min("_ll_seq").alias("_ll_start"))
-    return (numbered.join(starts, list(group_cols))
-            .withColumn(out, F.col("_ll_seq") - F.col("_ll_start") + 1)
-            .drop("_ll_seq", "_ll_start"))
+    numbered = _numbered(df, [*group_cols, *order_cols], "_ll_seq", num_partitions)
+    return (_with_bounds(numbered, group_cols, "_ll_seq")
+            .withColumn(out, F.col("_ll_seq") - F.col("_ll_first") + 1)
+            .drop("_ll_seq", "_ll_first", "_ll_last", _PART))
 
 
 def global_running_sum(df: DataFrame, order_cols: Sequence[str | Column], value_cols: Sequence[str],
@@ -108,10 +128,9 @@ def average_rank(df: DataFrame, value_col: str, key_cols: Sequence[str], out: st
     """
     keys = list(key_cols)
     present = df.filter(F.col(value_col).isNotNull()).select(value_col, *keys)
-    numbered = global_row_number(present, [value_col, *keys], "_ll_pos", num_partitions)
-    ties = numbered.groupBy(value_col).agg(
-        ((F.min("_ll_pos") + F.max("_ll_pos")) / 2.0).alias(out))
-    ranked = numbered.join(ties, value_col).select(*keys, out)
+    numbered = _numbered(present, [value_col, *keys], "_ll_pos", num_partitions)
+    ranked = _with_bounds(numbered, [value_col], "_ll_pos").select(
+        *keys, ((F.col("_ll_first") + F.col("_ll_last")) / 2.0).alias(out))
     return df.join(ranked, keys, "left")
 
 
@@ -123,11 +142,12 @@ def grouped_average_rank(df: DataFrame, group_cols: Sequence[str], value_col: st
     Returns the numbered rows (all columns of ``df``) with ``out``.
     """
     present = df.filter(F.col(value_col).isNotNull())
-    numbered = group_row_number(present, group_cols, [value_col, *key_cols], "_ll_pos",
-                                num_partitions)
-    ties = numbered.groupBy(*group_cols, value_col).agg(
-        ((F.min("_ll_pos") + F.max("_ll_pos")) / 2.0).alias(out))
-    return numbered.join(ties, [*group_cols, value_col]).drop("_ll_pos")
+    numbered = _numbered(present, [*group_cols, value_col, *key_cols], "_ll_seq", num_partitions)
+    starts = _with_bounds(numbered, group_cols, "_ll_seq").withColumn(
+        "_ll_pos", F.col("_ll_seq") - F.col("_ll_first") + 1).drop("_ll_seq", "_ll_first", "_ll_last")
+    return (_with_bounds(starts, [*group_cols, value_col], "_ll_pos")
+            .withColumn(out, (F.col("_ll_first") + F.col("_ll_last")) / 2.0)
+            .drop("_ll_pos", "_ll_first", "_ll_last", _PART))
 
 
 def exact_quantiles(df: DataFrame, value_col: str, qs: Sequence[float],

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from ledgerlens.operators import ranks
 from ledgerlens.plans import ledger_jobs
 
 
@@ -46,3 +49,21 @@ def test_row_level_loan_joins_stay_hash_aggregated(spark, data_root):
         plan = _plan(df)
         assert "SortAggregate" not in plan and "PythonUDF" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_hot_groups_are_spread_over_the_joins_of_ranks(spark):
+    # Made-up rows: one group and one value hold nearly all of them.
+    rows = spark.range(400).select(F.col("id"), F.when(F.col("id") < 390, "a").otherwise("b").alias("g"),
+                                   F.when(F.col("id") % 50 > 0, 1.0).otherwise(F.col("id") * 1.0).alias("x"))
+    ranked = ranks.grouped_average_rank(rows, ["g"], "x", ["id"], "r", num_partitions=8)
+    expected = rows.toPandas().set_index("id")
+    expected = expected.groupby("g")["x"].rank().to_dict()
+    assert {r["id"]: r["r"] for r in ranked.collect()} == expected
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(ranks.group_row_number(rows, ["g"], ["x", "id"], "n", 8))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and all("_ll_part" in line for line in joins)
