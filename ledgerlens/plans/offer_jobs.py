@@ -87,8 +87,8 @@ def score_two_models(spark: SparkSession, folder: str) -> DataFrame:
     for name, score in fitted.items():
         result = score(scoring).select(F.col("loan_id").alias("Id"),
                                        (1 - F.col("p_paid")).cast("double").alias("Predicted"))
-        write_single_csv(result, f"{base}/{name}")
-        outs.append(result.select(F.lit(name).alias("model"), "Id", "Predicted"))
+        path = write_delimited(result, f"{base}/{name}", single_file=True)
+        outs.append(read_delimited(spark, path, result.schema).select(F.lit(name).alias("model"), "Id", "Predicted"))
     return outs[0].unionByName(outs[1])
 
 
