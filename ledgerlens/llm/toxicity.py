@@ -1,6 +1,7 @@
 """Toxicity scores from a classifier that looks past mentions of groups.
 
-A logistic model over the words of a text is fitted to labelled documents.  For
+A logistic model over the words of a text, and over the word beginnings that are
+frequent in it (the stems of words with many endings), is fitted to labelled documents.  For
 every document that mentions a group, versions with the mention swapped for
 others of its kind (or for a neutral word) are scored too, and changes of the
 score are penalised.  Words that name a group therefore end up with nearly equal
@@ -10,6 +11,7 @@ weights, close to that of the neutral word, whatever the labels suggest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -33,16 +35,27 @@ IDENTITY_TERMS = (
     ("personas", "mujeres", "hombres", "musulmanes", "cristianos", "judíos", "inmigrantes"),
 )
 WORD = re.compile(r"[^\W\d_]+")
+BEGINNINGS, FREQUENT = (5, 7), 0.01  # letters of a word's beginning; share of a text's words that must have it
+
+
+def features(text: str | None) -> set[str]:
+    """The distinct words of a text and its frequent word beginnings, written as ``begin-``."""
+    words = WORD.findall((text or "").lower())
+    found = set(words)
+    for size in BEGINNINGS:
+        counts = Counter([w[:size] for w in words if len(w) > size])
+        found.update(start + "-" for start, n in counts.items() if n >= FREQUENT * len(words))
+    return found
 
 
 class ToxicityModel:
-    """Word weights and an intercept; a text's score depends on which words it has."""
+    """Weights of features and an intercept; a text's score depends on which features it has."""
 
     def __init__(self, weights: dict[str, float], intercept: float):
         self.weights, self.intercept = weights, intercept
 
     def score(self, text: str | None) -> float:
-        found = self.weights.keys() & set(WORD.findall((text or "").lower()))
+        found = self.weights.keys() & features(text)
         margin = self.intercept + sum(self.weights[w] for w in sorted(found))
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
@@ -63,7 +76,7 @@ def _entries(sets: list[set[str]], index: dict[str, int]) -> tuple[np.ndarray, n
 
 
 def fit_words(sets: list[set[str]], toxic: np.ndarray, vocabulary: Sequence[str],
-              kinds: Sequence[Sequence[str]] = IDENTITY_TERMS, fairness: float = 1.0, ridge: float = 2e-3,
+              kinds: Sequence[Sequence[str]] = IDENTITY_TERMS, fairness: float = 1.0, ridge: float = 1e-3,
               steps: int = 400) -> ToxicityModel:
     """Fit word weights to labelled word sets by accelerated gradient descent.
 
@@ -101,26 +114,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
 
     ``sample_rows`` bounds the labels that the fit uses (picked by a hash of
     doc_id) and ``words`` the vocabulary: the words whose frequencies in toxic
-    and other rows differ most, and all identity terms.  These two parameters
-    bound what reaches the driver, and let the labels travel to the texts.
+    and other rows differ most, and all identity terms.  Beginnings of identity terms
+    are left out, since they would keep a weight that swaps don't see.  These two
+    parameters bound what reaches the driver, and let the labels travel to the texts.
     """
     sample = materialise(labels.where("toxic is not null").select("doc_id", "toxic")
                          .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows), "toxicity-labels")
     picked = docs.join(F.broadcast(sample), "doc_id")
 
-    def distinct_words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def distinct_features(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield pd.DataFrame({"toxic": part["toxic"], "words": [sorted(set(WORD.findall((t or "").lower())))
-                                                                  for t in part["text"]]})
+            yield pd.DataFrame({"toxic": part["toxic"], "words": [sorted(features(t)) for t in part["text"]]})
 
-    rows = materialise(picked.select("toxic", "text").mapInPandas(distinct_words, "toxic int, words array<string>"),
+    rows = materialise(picked.select("toxic", "text").mapInPandas(distinct_features, "toxic int, words array<string>"),
                        "toxicity-sample")
     n, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = F.col("hits") / max(toxic, 1) - (F.col("n") - F.col("hits")) / max(n - toxic, 1)
+    named = [t for kind in kinds for t in kind]
+    hidden = sorted({t[:size] + "-" for t in named for size in BEGINNINGS if len(t) >= size})
     told = (rows.select("toxic", F.explode("words").alias("word")).groupBy("word")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("hits")).where("n >= 3")
+            .where(~F.col("word").isin(hidden))
             .orderBy(F.desc(F.abs(share) / F.sqrt("n")), "word").limit(words))
-    vocabulary = list(dict.fromkeys([r["word"] for r in told.collect()] + [t for kind in kinds for t in kind]))
+    vocabulary = list(dict.fromkeys([r["word"] for r in told.collect()] + named))
     known = F.array_intersect("words", F.array(*map(F.lit, vocabulary)))
     sample = rows.select("toxic", known.alias("words")).toPandas()
     return fit_words([set(w) for w in sample["words"]], sample["toxic"].to_numpy(float), vocabulary, kinds)

@@ -40,6 +40,20 @@ def test_toxicity_learns_from_what_is_there(spark):
     assert 0 < toxicity.fit_toxicity(frame, labels.limit(0)).score("any") < 1
 
 
+def test_toxicity_knows_stems_by_their_beginnings(spark):
+    # Made-up rows: an invented insult that hardly ever has the same ending twice.
+    rng = random.Random(3)
+    calm = ["river", "stone", "garden", "window", "letter", "market"]
+    texts = [" ".join(rng.choices(calm, k=30) + ["grobian" + "".join(rng.choices("aeioulnrst", k=5))] * (i % 4 == 0))
+             for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert all((model.score(texts[i]) >= 0.3) == (i % 4 == 0) for i in range(300, 400))
+    assert toxicity.features("Musicians, music") == {"musicians", "music", "music-", "musicia-"}
+    assert "commo-" not in toxicity.features("commoner " + "day " * 200)
+
+
 # Made-up personal data.
 PII = ["mail ann.lee@mail.example.org or ann.lee@host", "1.2.3.4 and 1.2.3.400 and 1.2.3.4.5.6.7.8", "card 4111 1111-1111 1111, 4111111111111112",
        "+1 (017) 555-7713 then 1.017.555.7713", None, "", "a@@b.c @x.y ü é@x.org", "1" * 5000 + " " + "a" * 5000 + "@"]
