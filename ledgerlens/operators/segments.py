@@ -4,10 +4,9 @@ PCA: the correlation matrix comes from one distributed pass of ``covar_samp``
 aggregates over standardised columns; only that (features x features) matrix
 is decomposed on the driver, as MLlib's own PCA does.
 
-Ward: Euclidean Ward is quadratic in the number of points, so rows are first
-reduced to at most ``WARD_POINTS`` weighted k-means centroids (exact, one
-centroid per distinct point, whenever the rows fit that bound), Ward merges
-the centroids, and the cut is joined back to the rows.
+Ward: clusters that are each other's cheapest partner merge together in rounds, found
+by comparing tiles of clusters in groups of their own.  The work grows with the square
+of the number of distinct points; no row but a bounded rest of clusters leaves Spark.
 
 Silhouette: the exact value needs every pairwise distance.  Points are dealt into
 tiles of bounded size, every pair of tiles is compared in a group of its own, and
@@ -22,22 +21,20 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.kmeans_batch import assign, lloyd_runs
 from ledgerlens.operators.neighbours import chunks, squared_distances, tile
 from ledgerlens.operators.prep import uniform_hash
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import checkpoint_dir, run_dir
 
 from ledgerlens.session import ship_by_value
 
 ship_by_value(__name__)
 
-# Largest number of points Ward merges directly.
-WARD_POINTS = 2048
+# Clusters that the driver merges once no more are left, and clusters of a tile before that.
+WARD_FEW, WARD_TILE = 1024, 8192
 # Points of a tile whose distances to another tile are summed in one group, on average.
 SILHOUETTE_TILE = 16384
 
@@ -136,11 +133,6 @@ def components_for(train: DataFrame, cols: Sequence[str], target: float = 0.8):
     return transform, [f"pc{j + 1}" for j in range(keep)]
 
 
-def _vectors(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(cols), outputCol="features").transform(
-        df.withColumns({c: F.col(c).cast("double") for c in cols}))
-
-
 def kmeans_best(points: DataFrame, cols: Sequence[str], k: int, starts: int = 25,
                 seed: int = 1, key: str = "loan_id"):
     """Lowest within-cluster sum of squares over ``starts`` seeded runs: ``(centres, wcss)``.
@@ -184,76 +176,127 @@ def elbow_curve(points: DataFrame, cols: Sequence[str], ks: Sequence[int] = rang
     return table.withColumn("delta", F.coalesce(F.col("wcss") - prev, F.lit(0.0)))
 
 
-def ward_merge(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Ward agglomeration of weighted centres down to k clusters; returns a label per centre.
+def _written(df: DataFrame) -> DataFrame:
+    """Write to the shared folder and read back, so that plans stay small over many rounds."""
+    path = run_dir(df.sparkSession, "ward")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _merge_costs(a: pd.DataFrame, b: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
+    """Increase of the within-cluster sum of squares if a cluster of ``a`` joined one of ``b``."""
+    a_size, b_size = a["_w"].to_numpy(np.float64)[:, None], b["_w"].to_numpy(np.float64)[None, :]
+    return a_size * b_size / (a_size + b_size) * squared_distances(
+        a[list(cols)].to_numpy(np.float64), b[list(cols)].to_numpy(np.float64))
+
+
+def _cheapest_partner(cols: Sequence[str]):
+    """For each cluster of a tile, the one of another tile that it joins at the least cost."""
+    def run(ref: pd.DataFrame, qry: pd.DataFrame) -> pd.DataFrame:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        ref = ref.sort_values("_key")  # of equal costs, the smallest key counts
+        keys = ref["_key"].to_numpy(np.int64)
+        for part in chunks(qry) if len(ref) else ():
+            own = part["_key"].to_numpy(np.int64)
+            cost = _merge_costs(part, ref, cols)
+            cost[own[:, None] == keys] = np.inf
+            best = cost.argmin(axis=1)
+            found.append((own, keys[best], cost[np.arange(len(own)), best]))
+        out = pd.DataFrame(dict(zip(("_key", "_other", "_cost"), map(np.concatenate, zip(*found)))))
+        return out[np.isfinite(out["_cost"])]
+    return run
+
 
-    Merge cost of clusters a, b is w_a w_b / (w_a + w_b) |c_a - c_b|^2, the
-    increase of the within-cluster sum of squares; costs are kept up to date
-    with the Lance-Williams recurrence.
+def _merge_partners(units: DataFrame, n: int, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Merge every two clusters that are each other's cheapest partner.
+
+    Returns the clusters after it, and the merges ``(_child, _key, _h)``: the
+    cluster ``_child`` went into ``_key`` at height ``_h``.
+    """
+    tiles = max(1, -(-n // WARD_TILE))
+    every = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    best = (units.withColumn("_rt", tile(F.lit(tiles))).withColumn("_qt", every).groupBy("_rt", "_qt")
+            .cogroup(units.withColumn("_qt", tile(F.lit(tiles))).withColumn("_rt", every).groupBy("_rt", "_qt"))
+            .applyInPandas(_cheapest_partner(cols), "_key long, _other long, _cost double")
+            .groupBy("_key").agg(F.min(F.struct("_cost", "_other")).alias("_b"))
+            .select("_key", "_b._other", "_b._cost"))
+    best = _written(best)
+    back = best.select(F.col("_other").alias("_key"), F.col("_key").alias("_other"))
+    pairs = _written(best.where("_key < _other").join(back, ["_key", "_other"]).select(
+        F.col("_other").alias("_key"), F.col("_key").alias("_into"), "_cost"))
+    merged = _written(units.join(pairs, "_key", "left")
+                      .groupBy(F.coalesce("_into", "_key").alias("_key"))
+                      .agg(*[(F.sum(F.col(c) * F.col("_w")) / F.sum("_w")).alias(c) for c in cols],
+                           F.sum("_w").alias("_w"), F.max(F.greatest("_h", "_cost")).alias("_h")))
+    merges = _written(pairs.select(F.col("_key").alias("_child"), F.col("_into").alias("_key"))
+                      .join(merged.select("_key", "_h"), "_key"))
+    return merged, merges
+
+
+def ward_merges(units: pd.DataFrame, cols: Sequence[str]) -> list[tuple[int, int, float]]:
+    """All merges ``(child, into, height)`` of a few weighted clusters, down to a single one.
+
+    Costs are kept up to date with the Lance-Williams recurrence.
     """
-    n = len(centres)
-    labels = np.arange(n)
-    if n <= k:
-        return labels
-    size = weights.astype(np.float64).copy()
-    d = squared_distances(centres, centres)
-    cost = (size[:, None] * size[None, :] / (size[:, None] + size[None, :])) * d
+    keys, size = units["_key"].tolist(), units["_w"].to_numpy(np.float64).copy()
+    height = units["_h"].to_numpy(np.float64).copy()
+    cost = _merge_costs(units, units, cols)
     np.fill_diagonal(cost, np.inf)
-    active = np.ones(n, dtype=bool)
-    for _ in range(n - k):
-        flat = int(np.argmin(cost))
-        a, b = divmod(flat, n)
-        if a > b:
-            a, b = b, a
-        na, nb, nk = size[a], size[b], size
-        merged = ((na + nk) * cost[a] + (nb + nk) * cost[b] - nk * cost[a, b]) / (na + nb + nk)
-        merged[~active] = np.inf
-        cost[a, :] = merged
-        cost[:, a] = merged
-        cost[a, a] = np.inf
-        cost[b, :] = np.inf
-        cost[:, b] = np.inf
-        active[b] = False
-        size[a] = na + nb
-        labels[labels == b] = a
-    _, dense = np.unique(labels, return_inverse=True)
-    return dense
+    merges = []
+    for _ in range(len(keys) - 1):
+        a, b = sorted(divmod(int(np.argmin(cost)), len(keys)))
+        lowest = cost[a, b]
+        merged = ((size[a] + size) * cost[a] + (size[b] + size) * cost[b] - size * lowest) / (size[a] + size[b] + size)
+        merged[~np.isfinite(cost[a]) | ~np.isfinite(cost[b])] = np.inf
+        cost[a, :] = cost[:, a] = merged
+        cost[b, :] = cost[:, b] = np.inf
+        size[a] += size[b]
+        height[a] = max(lowest, height[a], height[b])
+        merges.append((keys[b], keys[a], float(height[a])))
+    return merges
 
 
 def ward_clusters(points: DataFrame, cols: Sequence[str], k: int = 4, key: str = "loan_id",
-                  max_points: int = WARD_POINTS, seed: int = 1) -> DataFrame:
-    """``(key, cluster 1..k)`` by Euclidean Ward.
-
-    Distinct points (or, beyond ``max_points`` of them, k-means centroids)
-    are the units Ward merges, weighted by how many rows they hold.
+                  few: int = WARD_FEW) -> DataFrame:
+    """``(key, cluster 1..k)`` by Euclidean Ward, the same hierarchy at every size.
+
+    Equal points start as one cluster.  Each round merges all pairs of clusters that
+    are each other's cheapest partner, which Ward's criterion allows in any order;
+    once at most ``few`` clusters are left, the driver merges those.  The k - 1
+    highest merges are then undone.  With fewer than k distinct points each is a
+    cluster; rows with a NULL coordinate are left out.
     """
     spark = points.sparkSession
     cols = list(cols)
-    # Rows are matched to their unit by coordinates, so both must come from one
-    # materialised copy (recomputed floating-point values could differ in the last bit).
-    checkpoint_dir(spark)
-    points = points.select(key, *[F.col(c).cast("double") for c in cols]).checkpoint(eager=True)
-    units = points.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
-    n_units = units.count()
-    if n_units <= max_points:
-        rows = units.collect()
-        centres = np.array([[r[c] for c in cols] for r in rows], dtype=np.float64)
-        weights = np.array([r["_w"] for r in rows], dtype=np.float64)
-        labels = ward_merge(centres, weights, k)
-        table = spark.createDataFrame(
-            [(*[float(x) for x in centres[i]], int(labels[i]) + 1) for i in range(len(rows))],
-            ", ".join(f"{c} double" for c in cols) + ", cluster int")
-        return points.join(F.broadcast(table), cols).select(key, "cluster")
-    model = KMeans(k=max_points, seed=seed, maxIter=50, featuresCol="features").fit(
-        _vectors(points, cols))
-    assigned = model.transform(_vectors(points, cols))
-    weights_rows = assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("_w")).collect()
-    centres_all = np.array([c for c in model.clusterCenters()])
-    idx = np.array([r["prediction"] for r in weights_rows])
-    labels = ward_merge(centres_all[idx], np.array([r["_w"] for r in weights_rows]), k)
-    table = spark.createDataFrame([(int(i), int(l) + 1) for i, l in zip(idx, labels)],
-                                  "prediction int, cluster int")
-    return assigned.join(F.broadcast(table), "prediction").select(key, "cluster")
+    # Rows are matched to their first cluster by coordinates, so both must come from
+    # one written copy (recomputed floating-point values could differ in the last bit).
+    points = points.select(F.col(key), *[F.col(c).cast("double") for c in cols]).na.drop(subset=cols)
+    points = _written(points)
+    first = _written(points.groupBy(*cols).agg(
+        F.min(F.col(key).cast("long")).alias("_key"), F.count(F.lit(1)).alias("_w"), F.lit(0.0).alias("_h")))
+    units, rounds, highest = first, [], []
+    while (n := units.count()) > few:
+        units, merges = _merge_partners(units, n, cols)
+        rounds.append(merges)
+        highest += [(r["_h"], len(rounds), r["_child"])
+                    for r in merges.orderBy(F.desc("_h"), "_child").limit(k - 1).collect()]
+    left = units.toPandas()
+    last = ward_merges(left, cols)
+    highest += [(height, len(rounds) + 1 + i, child) for i, (child, _, height) in enumerate(last)]
+    undone = {child for _, _, child in sorted(highest, reverse=True)[:k - 1]}
+    root = set(left["_key"]) - {child for child, _, _ in last}
+    number = {unit: i + 1 for i, unit in enumerate(sorted(root | undone))}
+    label = {unit: number[unit] for unit in root}
+    for child, into, _ in reversed(last):
+        label[child] = number.get(child, label[into])
+    # Down the hierarchy: a merged cluster has the label of the one it went into.
+    labels = spark.createDataFrame([(int(u), c) for u, c in label.items()], "_key long, cluster int")
+    own = F.create_map(*[F.lit(int(x)) for pair in number.items() for x in pair]) if number else F.lit(None)
+    for merges in reversed(rounds):
+        labels = _written(labels.unionByName(merges.join(labels, "_key").select(
+            F.col("_child").alias("_key"),
+            F.coalesce(F.try_element_at(own, F.col("_child")), "cluster").cast("int").alias("cluster"))))
+    return points.join(first.select("_key", *cols).join(labels, "_key").drop("_key"), cols).select(key, "cluster")
 
 
 def _distance_sums(cols: Sequence[str]):

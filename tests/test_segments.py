@@ -76,13 +76,22 @@ def _naive_ward(pts, k):
     return labels
 
 
-def test_ward_matches_naive_agglomeration(spark):
+@pytest.mark.parametrize("few", [1024, 6])
+def test_ward_matches_naive_agglomeration(spark, monkeypatch, few):
+    monkeypatch.setattr(segments, "WARD_TILE", 10)
     rng = np.random.default_rng(7)
-    pts = rng.normal(size=(25, 2))
-    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)],
+    pts = rng.normal(size=(40, 2))
+    pts[3] = pts[8]
+    pts[9] = [30, 30]  # far off, and merged early by rounds of partners
+    pts[10] = [33, 30]
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)] + [(99, None, 1.0)],
                                "loan_id long, x double, y double")
-    out = dict(segments.ward_clusters(df, ["x", "y"], 4).collect())
-    assert _same_partition([out[i] for i in range(25)], _naive_ward(pts, 4))
+    out = dict(segments.ward_clusters(df, ["x", "y"], 4, few=few).collect())
+    assert set(out) == set(range(40)) and set(out.values()) == {1, 2, 3, 4}
+    assert _same_partition([out[i] for i in range(40)], _naive_ward(pts, 4))
+    two = df.where("loan_id in (3, 8, 9)")
+    assert len(set(dict(segments.ward_clusters(two, ["x", "y"], 4).collect()).values())) == 2
+    assert segments.ward_clusters(df.limit(0), ["x", "y"], 4).count() == 0
 
 
 def _silhouette(pts, labels):
