@@ -5,10 +5,11 @@ Every Lloyd step here is one distributed pass for all unfinished runs: each
 partition assigns its points to the nearest centre of every run (NumPy) and
 emits per-run, per-cluster counts, coordinate sums and squared distances;
 the driver receives (runs x k x dims) numbers and moves the centres.  A run
-stops when its centres no longer move, i.e. its assignment is stable: every
-point then sits in the cluster of its nearest centre and every centre is the
-mean of its points.  Starting centres are k distinct points chosen per seed
-by k-means++ seeding from a bounded seeded sample.
+stops when its centres no longer move (beyond rounding), i.e. its assignment is
+stable: every point then sits in the cluster of its nearest centre and every centre
+is the mean of its points.  That always happens, since each step lowers the cost and
+there are finitely many assignments.  Starting centres come from k-means++ seeding
+over all points, one pass per centre for all runs.
 """
 
 from __future__ import annotations
@@ -20,15 +21,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.prep import uniform_hash
 from ledgerlens.session import ship_by_value
 
 ship_by_value(__name__)
 
-# Largest number of points from which starting centres are drawn.
-START_SAMPLE = 10000
-
-
 def _step(state_ref, cols: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs = state_ref.value
@@ -64,44 +60,63 @@ def _step(state_ref, cols: Sequence[str]):
     return run
 
 
-def _starts(points: DataFrame, cols: Sequence[str], key: str, settings, seed: int):
-    sample = (points.withColumn("_u", uniform_hash(seed, key)).orderBy("_u", key)
-              .limit(START_SAMPLE).select(*cols).collect())
-    pool = np.array([[float(r[c]) for c in cols] for r in sample], dtype=np.float64)
-    distinct = np.unique(pool, axis=0)
-    out = []
-    for k, s in settings:
-        out.append(_plus_plus(distinct, min(k, len(distinct)), np.random.default_rng(s)))
-    return out
+def _waits(keys: np.ndarray, seed: int, draw: int) -> np.ndarray:
+    """Exponentially distributed numbers that depend on the key, the seed and the draw alone."""
+    x = keys.astype(np.uint64) + np.uint64((seed * 1_000_003 + draw + 1) * 0x9E3779B97F4A7C15 % 2 ** 64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return -np.log(((x >> np.uint64(11)).astype(np.float64) + 0.5) / 2 ** 53)
+
 
+def _draw(chosen_ref, cols: Sequence[str], draw: int):
+    """For each run, the point of a partition that wins the next draw.
 
-def _plus_plus(pool: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding: each next centre drawn with probability proportional to D^2."""
-    chosen = [int(rng.integers(len(pool)))]
-    d2 = ((pool - pool[chosen[0]]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        nxt = int(rng.choice(len(pool), p=d2 / total)) if total > 0 else int(rng.integers(len(pool)))
-        chosen.append(nxt)
-        d2 = np.minimum(d2, ((pool - pool[nxt]) ** 2).sum(axis=1))
-    return pool[chosen].copy()
+    The smallest wait divided by a weight belongs to each point with a probability
+    in proportion to its weight: the squared distance to the nearest centre so far.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, keys = batch[list(cols)].to_numpy(np.float64), batch["_key"].to_numpy(np.int64)
+            rows = []
+            for r, (seed, centres) in chosen_ref.value.items() if len(x) else ():
+                weight = np.min([((x - c) ** 2).sum(axis=1) for c in centres], axis=0) if centres else np.ones(len(x))
+                wait = np.full(len(x), np.inf)
+                np.divide(_waits(keys, seed, draw), weight, out=wait, where=weight > 0)
+                best = int(wait.argmin())
+                if np.isfinite(wait[best]):
+                    rows.append((r, wait[best], x[best].tolist()))
+            yield pd.DataFrame(rows, columns=["_run", "_wait", "_x"])
+    return run
+
+
+def _starts(rows: DataFrame, cols: Sequence[str], settings: Sequence[tuple[int, int]]) -> list[np.ndarray]:
+    """Up to k distinct points for each ``(k, seed)``, fewer if there are no more."""
+    chosen: list[list[np.ndarray]] = [[] for _ in settings]
+    for draw in range(max((k for k, _ in settings), default=0)):
+        ref = rows.sparkSession.sparkContext.broadcast(
+            {r: (seed, chosen[r]) for r, (k, seed) in enumerate(settings) if k > draw})
+        won = rows.mapInPandas(_draw(ref, cols, draw), "_run long, _wait double, _x array<double>").groupBy("_run").agg(
+            F.min(F.struct("_wait", "_x")).alias("_best")).collect()
+        ref.unpersist()
+        for r in won:
+            chosen[r["_run"]].append(np.array(r["_best"]["_x"]))
+    return [np.array(c).reshape(len(c), len(cols)) for c in chosen]
 
 
 def lloyd_runs(points: DataFrame, cols: Sequence[str], settings: Sequence[tuple[int, int]],
-               key: str = "loan_id", max_iter: int = 300, seed: int = 0) -> list[dict]:
+               key: str = "loan_id") -> list[dict]:
     """One result per ``(k, seed)``: ``centres``, ``sizes`` and ``cost`` (within-cluster SSE)."""
     spark = points.sparkSession
     cols = list(cols)
-    rows = points.na.drop(subset=cols).select(key, *[F.col(c).cast("double") for c in cols]).cache()
-    centres = _starts(rows, cols, key, settings, seed)
+    rows = points.na.drop(subset=cols).select(
+        F.col(key).cast("long").alias("_key"), *[F.col(c).cast("double") for c in cols]).cache()
+    centres = _starts(rows, cols, settings)
     sizes = [np.zeros(len(c)) for c in centres]
     costs = [np.inf] * len(centres)
-    active = set(range(len(centres)))
+    active = {run for run, found in enumerate(centres) if len(found)}
     schema = "_run long, _c long, _n double, _sse double, " + ", ".join(
         f"_s{f} double" for f in range(len(cols)))
-    for _ in range(max_iter):
-        if not active:
-            break
+    while active:
         ref = spark.sparkContext.broadcast({r: centres[r] for r in active})
         stats = rows.mapInPandas(_step(ref, cols), schema).groupBy("_run", "_c").agg(
             F.sum("_n").alias("n"), F.sum("_sse").alias("sse"),
@@ -123,7 +138,7 @@ def lloyd_runs(points: DataFrame, cols: Sequence[str], settings: Sequence[tuple[
             filled = n > 0
             moved[filled] = sums[filled] / n[filled, None]
             sizes[run], costs[run] = n, float(sse.sum())
-            if np.array_equal(moved, centres[run]):
+            if np.allclose(moved, centres[run], rtol=1e-12, atol=1e-12):
                 active.discard(run)
             centres[run] = moved
     rows.unpersist()

@@ -33,6 +33,8 @@ Scorer = Callable[[DataFrame], DataFrame]
 C_GRID = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 # Hidden widths tried by the neural network (second layer is half as wide).
 WIDTHS = tuple(range(100, 951, 50))
+# Candidate thresholds for each feature and node; a column with fewer distinct values has them all.
+TREE_BINS, FOREST_BINS = 1024, 256
 # Largest number of concurrent fits when a search tries several settings.
 FIT_THREADS = 8
 
@@ -213,18 +215,13 @@ def fit_standardized_nb(train: DataFrame, cols: Sequence[str], label: str = "sta
     return score
 
 
-def _bins(train: DataFrame) -> int:
-    n = train.count()
-    return int(min(1024, max(32, n)))
-
-
 def fit_decision_tree(train: DataFrame, cols: Sequence[str], label: str = "status",
                       min_leaf: int = 1, min_gain: float = 0.0, max_depth: int = 30,
                       seed: int = 42) -> Scorer:
     """Gini decision tree; p_paid = share of status 1 among the training rows of the leaf."""
     data = assemble(train, cols).filter(F.col("features").isNotNull())
     tree = DecisionTreeClassifier(featuresCol="features", labelCol=label, impurity="gini",
-                                  maxDepth=max_depth, maxBins=_bins(data),
+                                  maxDepth=max_depth, maxBins=TREE_BINS,
                                   minInstancesPerNode=min_leaf, minInfoGain=min_gain, seed=seed,
                                   checkpointInterval=10)
     return _mllib_scorer(tree.fit(data), cols)
@@ -237,7 +234,7 @@ def fit_random_forest(train: DataFrame, cols: Sequence[str], label: str = "statu
     subset = str(max(1, int(math.isqrt(len(cols)))))
     forest = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees,
                                     featureSubsetStrategy=subset, impurity="gini",
-                                    maxDepth=max_depth, maxBins=min(256, _bins(data)),
+                                    maxDepth=max_depth, maxBins=FOREST_BINS,
                                     bootstrap=True, subsamplingRate=1.0, seed=seed,
                                     maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
     return _mllib_scorer(forest.fit(data), cols)
@@ -367,7 +364,7 @@ def fit_pruned_decision_tree(train: DataFrame, cols: Sequence[str], label: str =
     """
     data = assemble(train, cols).filter(F.col("features").isNotNull())
     tree = DecisionTreeClassifier(featuresCol="features", labelCol=label, impurity="gini",
-                                  maxDepth=max_depth, maxBins=_bins(data),
+                                  maxDepth=max_depth, maxBins=TREE_BINS,
                                   minInstancesPerNode=min_leaf, minInfoGain=0.0, seed=seed)
     pruned = prune_tree(_tree_from_model(tree.fit(data)), min_split, cp)
     expr = tree_expression(pruned, list(cols))

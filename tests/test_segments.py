@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from ledgerlens.operators import segments
+from ledgerlens.operators import kmeans_batch, segments
 
 
 @pytest.fixture()
@@ -123,3 +123,11 @@ def test_silhouette_exact_and_sampled(blobs, monkeypatch, tile_rows):
     assert np.allclose([got[i] for i in range(len(pts))], expected, atol=1e-9)
     est = segments.silhouette_sampled(labelled, ["pc1", "pc2"], "truth", sample=60).first()
     assert est["sampled"] == 60 and abs(est["silhouette"] - expected.mean()) <= 0.05
+
+
+def test_kmeans_starts_are_distinct_points_whatever_the_partitions(blobs):
+    df, _, _ = blobs
+    rows = df.union(df.limit(5)).withColumnRenamed("loan_id", "_key")  # made-up copies of some points
+    found = [kmeans_batch._starts(rows.repartition(n), ["pc1", "pc2"], [(4, 1), (2, 9), (6, 3)]) for n in (1, 5)]
+    assert all(np.array_equal(a, b) for a, b in zip(*found))
+    assert [len(np.unique(c, axis=0)) for c in found[0]] == [4, 2, 6]
