@@ -18,6 +18,7 @@ from ledgerlens.llm.tables import materialise, read
 from ledgerlens.llm.toxicity import fit_corpus, toxicity_score
 
 TOXIC = 0.3  # documents with this score or more are rejected
+SIMILAR = 80  # documents that share this percentage of their shingles or more are near-duplicates
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate class."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = near_duplicates(docs, percent=SIMILAR).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

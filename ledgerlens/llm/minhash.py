@@ -26,7 +26,7 @@ from ledgerlens.llm.tables import ids_and_text, materialise, read, whole_groups
 from ledgerlens.llm.words import mixed, shingle_set
 from ledgerlens.session import ship_by_value
 
-BANDS, ROWS = 26, 5  # a pair with similarity 0.85 misses every band once in four million
+BANDS, ROWS = 26, 5  # a pair with similarity 0.85 misses every band once in four million, with 0.8 once in 30,000
 BLOCK = 512          # members of a bucket or group that are compared together
 DOUBT = 0.2          # how far a signature's estimate may lie below the true similarity
 

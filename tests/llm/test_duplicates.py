@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerlens.llm import chunks, leaks, lines, vectors
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.minhash import near_duplicates
@@ -60,6 +61,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_training_data_keeps_one_of_two_texts_with_similarity_082(spark):
+    words = prose(1, 105)
+    changed = ["changed" if i in (30, 70) else w for i, w in enumerate(words)]  # 91 of 111 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words), "en"), (2, " ".join(changed), "en"), (3, " ".join(prose(2, 90)), "en")], DOCS)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert {r["doc_id"] for r in left.collect()} == {1, 3} and left.columns == docs.columns
+
+
 def test_repeated_passages_go_wherever_they_stand(spark):
     passage = " ".join(prose(5, 70))
     texts = [" ".join(prose(i, 80)) for i in range(10, 14)]
