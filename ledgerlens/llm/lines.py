@@ -1,10 +1,9 @@
-"""Repeated runs of lines, found by winnowing and removed where they come later.
+"""Repeated runs of lines, found by their shortest stretches and removed where they come later.
 
-Every stretch of neighbouring lines with enough words gives the line with the
-smallest hash as a fingerprint, so two copies of a stretch share one.  Each
-fingerprint is matched with the first place in the corpus that has it (alone,
-after the same line, or before the same line), the match is extended line by line
-both ways, and the later copy of the run is deleted.
+For every line, the shortest stretch of neighbouring lines with enough words that
+starts there, and the one that ends there, get a key.  Any run of enough words is
+covered by such stretches, so a line belongs to a run that stands earlier exactly
+if one of its stretches does, and the first place of each key tells that.
 """
 
 from __future__ import annotations
@@ -21,6 +20,9 @@ from ledgerlens.llm.tables import materialise, read
 from ledgerlens.llm.words import mixed
 from ledgerlens.session import ship_by_value
 
+BASE = np.uint64(0x9E3779B97F4A7C17)  # weighs the lines of a stretch by their place
+INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
+
 
 def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A hash and a word count for each line; white space and the case of A-Z make no difference."""
@@ -29,90 +31,66 @@ def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
             np.array([len(w) for w in words], np.int32))
 
 
-def fingerprints(hashes: np.ndarray, words: np.ndarray, least_words: int) -> list[int]:
-    """The line of smallest hash in every shortest stretch of at least ``least_words`` words."""
+def stretches(hashes: np.ndarray, words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and key of the shortest stretches of at least ``least_words`` words from and up to each line.
+
+    Equal stretches have equal keys, wherever they stand; blank lines count.
+    """
+    n = len(hashes)
     total = np.append(0, np.cumsum(words))
+    lines = np.arange(n)
     ends = np.searchsorted(total, total[:-1] + least_words)
-    chosen = set()
-    for start in np.flatnonzero((ends < len(total)) & (words > 0)).tolist():
-        end = int(ends[start])
-        lines = [i for i in range(start, end) if words[i]]
-        chosen.add(min(lines, key=lambda i: (hashes[i], -i)))
-    return sorted(chosen)
+    starts = np.searchsorted(total, total[1:] - least_words, "right") - 1
+    pairs = np.concatenate([(lines * (n + 1) + ends)[ends <= n], (starts * (n + 1) + lines + 1)[starts >= 0]])
+    starts, ends = np.divmod(np.unique(pairs), n + 1)
+    weights = np.cumprod(np.full(n, BASE))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * weights))
+    moved = np.cumprod(np.full(n, INVERSE))[starts]  # takes the weight of a stretch's first line back out
+    return starts, ends, mixed((sums[ends] - sums[starts]) * moved + (ends - starts).astype(np.uint64))
 
 
-def _selected(least_words: int):
+def _keyed(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines, places, keys = [], [], []
-            for text in batch.column("text"):
-                hashes, words = line_hashes(text.as_py() or "")
-                chosen = np.array(fingerprints(hashes, words, least_words), np.int64)
-                before, after = np.append(np.uint64(1), hashes[:-1]), np.append(hashes[1:], np.uint64(2))
-                own = hashes[chosen]
-                keys.append(np.stack([own, mixed(own + mixed(before[chosen])), mixed(own ^ mixed(after[chosen]))], axis=1)
-                            .view(np.int64).ravel())
-                places.append(np.repeat(chosen, 3))
-                lines.append(np.concatenate([hashes, words.astype(np.uint64)]).tobytes())
+            found = [stretches(*line_hashes(text.as_py() or ""), least_words) for text in batch.column("text")]
+            starts, ends, keys = zip(*found) if found else ([], [], [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(lines, pa.binary()), pa.array(places, pa.list_(pa.int64())),
-                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "lines", "places", "keys"])
+                [batch.column("doc_id"), pa.array([x.astype(np.int32) for x in starts], pa.list_(pa.int32())),
+                 pa.array([x.astype(np.int32) for x in ends], pa.list_(pa.int32())),
+                 pa.array([x.view(np.int64) for x in keys], pa.list_(pa.int64()))], names=["doc_id", "start", "end", "key"])
     return run
 
 
-def common_run(own: np.ndarray, other: np.ndarray, at: int, shift: int) -> tuple[int, int]:
-    """The lines of ``own`` around line ``at`` that equal those of ``other`` ``shift`` lines before."""
-    low, high = max(0, shift), min(len(own), len(other) + shift)
-    differ = np.flatnonzero(own[low:high] != other[low - shift:high - shift]) + low
-    i = int(np.searchsorted(differ, at))
-    return (int(differ[i - 1]) + 1 if i else low), (int(differ[i]) if i < len(differ) else high)
-
-
-def _extended(least_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, starts, ends = [], [], []
-            columns = [batch.column(name).to_pylist() for name in ("doc_id", "shift", "places")]
-            for (doc_id, shift, places), a, b in zip(zip(*columns), batch.column("lines"), batch.column("first_lines")):
-                own, words = np.split(np.frombuffer(a.as_py(), np.uint64), 2)
-                other = np.split(np.frombuffer(b.as_py(), np.uint64), 2)[0]
-                end = 0
-                for at in sorted(places):
-                    if at < end:
-                        continue
-                    start, end = common_run(own, other, at, shift)
-                    if words[start:end].sum() >= least_words:
-                        ids.append(doc_id)
-                        starts.append(start)
-                        ends.append(end)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
-                                             names=["doc_id", "start", "end"])
-    return run
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the stretches of each document that overlap or touch."""
+    for batch in batches:
+        ids, starts, ends = [np.empty(0, np.int64)], [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+        for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), batch.column("starts"), batch.column("ends")):
+            start, end = np.sort(start.values.to_numpy()), np.sort(end.values.to_numpy())
+            apart = start[1:] > end[:-1]
+            starts.append(start[np.append(True, apart)])
+            ends.append(end[np.append(apart, True)])
+            ids.append(np.full(len(starts[-1]), doc_id, np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, starts, ends)], names=["doc_id", "start", "end"])
 
 
 def repeated_runs(docs: DataFrame, least_words: int = 8) -> DataFrame:
-    """Runs of lines with at least ``least_words`` words that stand earlier in the corpus.
+    """The lines that belong to a run of at least ``least_words`` words that stands earlier in the corpus.
 
     Earlier means in a document with a smaller doc_id, or further up in the same
-    one.  Returns doc_id and the run's lines, ``start`` (from 0) to ``end``
-    (exclusive); runs of a document may overlap.  Blank lines and NULL texts
-    have no fingerprints.
+    one.  Returns doc_id and stretches of such lines, ``start`` (from 0) to ``end``
+    (exclusive), which neither overlap nor touch.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    found = materialise(texts.mapInArrow(_selected(least_words),
-                                         "doc_id long, lines binary, places array<long>, keys array<long>"), "line-fingerprints")
-    marks = found.select("doc_id", F.explode(F.arrays_zip("places", "keys")).alias("mark")).select(
-        "doc_id", F.col("mark.places").alias("place"), F.col("mark.keys").alias("key"))
-    first = materialise(marks.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-                        .where("n > 1").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")),
+    found = materialise(texts.mapInArrow(_keyed(least_words), "doc_id long, start array<int>, end array<int>, key array<long>"),
+                        "line-stretches")
+    marks = found.select("doc_id", F.inline(F.arrays_zip("start", "end", "key")))
+    first = materialise(marks.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+                        .where("n > 1").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")),
                         "repeated-lines")
-    matches = materialise(marks.join(first, "key").where("doc_id <> first_id or place <> first_place")
-                          .groupBy("doc_id", "first_id", (F.col("place") - F.col("first_place")).alias("shift"))
-                          .agg(F.collect_set("place").alias("places")), "line-matches")
-    lines = found.select("doc_id", "lines")
-    return (matches.join(lines, "doc_id")
-            .join(lines.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("first_lines")), "first_id")
-            .mapInArrow(_extended(least_words), "doc_id long, start int, end int").distinct())
+    return (marks.join(first, "key").where("doc_id <> first_id or start <> first_start")
+            .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+            .mapInArrow(_joined, "doc_id long, start int, end int"))
 
 
 def drop_repeated_lines(docs: DataFrame, least_words: int = 8) -> DataFrame:

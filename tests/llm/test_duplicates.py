@@ -107,6 +107,21 @@ def test_later_runs_of_lines_go(spark):
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_runs_of_common_short_lines_equal_brute_force(spark):
+    rng, pool = random.Random(4), [" ".join(prose(i, 3)) for i in range(12)] + ["", " ".join(prose(50, 9))]
+    texts = [rng.choices(pool, [1 / (i + 1) for i in range(len(pool))], k=rng.randint(1, 25)) for _ in range(120)]
+    seen, expected = set(), set()
+    for doc_id, text in enumerate(texts):
+        for start in range(len(text)):
+            runs = [(end, tuple(text[start:end])) for end in range(start + 1, len(text) + 1)
+                    if sum(len(x.split()) for x in text[start:end]) >= 8]
+            expected.update((doc_id, i) for end, run in runs if run in seen for i in range(start, end))
+            seen.update(run for _, run in runs)
+    docs = spark.createDataFrame([(i, "\n".join(t), "en") for i, t in enumerate(texts)], DOCS)
+    found = [(r["doc_id"], i) for r in lines.repeated_runs(docs).collect() for i in range(r["start"], r["end"])]
+    assert set(found) == expected and len(found) == len(expected)
+
+
 def test_leaks_survive_substitutions(spark):
     item, short = prose(1, 40), prose(2, 6)
     changed = ["other" if i in (9, 22, 31) else w for i, w in enumerate(item)]
