@@ -22,7 +22,7 @@ from ledgerlens.session import ship_by_value
 
 SHARDS, SHARD_ROWS = 8, 250_000  # shards at least; vectors in a shard at most, on average
 QUERY_ROWS = 8192                # queries that search a shard in one task, on average
-AUDITED, RECALL = 128, 0.99      # queries of an audit, and the share of links that it must find
+AUDITED, RECALL = 512, 0.99      # queries of an audit, and the share of links that it must find
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -58,12 +58,28 @@ def linked(graph: SmallWorld, queries: np.ndarray, least: float, beam: int):
 
 
 def audited_beam(graph: SmallWorld, least: float) -> int:
-    """The narrowest beam of 32, 64, ... that finds enough of the links of some of the shard's own vectors."""
+    """The narrowest beam of 32, 64, ... that finds enough of the links of planted queries.
+
+    Each query is one of the shard's vectors, turned away until it barely links.
+    Queries count by the inverse of their links, so that a large group of near
+    copies, which is easily found, can't hide that small ones are missed.
+    """
     sample = graph.vectors[:: max(1, len(graph.vectors) // AUDITED)]
-    expected = ((sample @ graph.vectors.T) >= least).sum()
+    aside = np.random.default_rng(3).normal(size=sample.shape)
+    aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    cosine = min(1.0, least + 1e-4)
+    queries = (cosine * sample + np.sqrt(1 - cosine ** 2) * aside).astype(np.float32)
+    parts = [queries[at:at + 128] for at in range(0, len(queries), 128)]
+    expected = np.concatenate([(part @ graph.vectors.T >= least - 1e-5).sum(axis=1) for part in parts])
+    weights = 1 / np.maximum(expected, 1)
     beam = 32
     while beam * 8 <= len(graph.vectors):
-        if sum(len(found) for _, found in linked(graph, sample, least, beam)) >= RECALL * expected:
+        found = np.zeros(len(queries))
+        for n, part in enumerate(parts):
+            for i, near in linked(graph, part, least, beam):
+                found[128 * n + i] = len(near)
+        if np.average(np.minimum(found * weights, 1), weights=weights) >= RECALL:
             break
         beam *= 2
     return beam

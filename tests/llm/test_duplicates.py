@@ -11,6 +11,7 @@ import corpus_pipeline
 from ledgerlens.llm import chunks, leaks, lines, vectors
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.minhash import near_duplicates
+from ledgerlens.llm.small_world import SmallWorld
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -153,3 +154,21 @@ def test_vector_links_equal_brute_force(spark, size):
     low = components(range(size), np.argwhere(np.triu(close)).tolist())
     assert np.mean([got[i]["component_id"] == low[i] for i in range(size)]) > 0.95
     assert [got[size + i]["n_links"] for i in range(7)] == [0] * 5 + [1, 1]
+
+
+def test_a_large_group_does_not_hide_missed_links_of_small_ones():
+    rng = np.random.default_rng(0)
+    made = rng.normal(size=(4000, 16))
+    large = np.arange(4000) % 3 == 0
+    made[large] = made[0] + 0.01 * made[large]
+
+    class Narrow(SmallWorld):
+        def search(self, queries, beam):
+            near = queries @ self.vectors.T
+            if beam < 128:  # reaches the large group only
+                near[:, ~large] = -2
+            ids = np.argsort(-near, axis=1)[:, :beam]
+            return ids, np.take_along_axis(near, ids, 1)
+
+    graph = Narrow((made / np.linalg.norm(made, axis=1, keepdims=True)).astype(np.float32), [])
+    assert vectors.audited_beam(graph, 0.95) == 128
