@@ -19,7 +19,9 @@ from ledgerlens.llm.tables import ids_and_text, materialise, read
 from ledgerlens.llm.words import mixed, word_hashes
 from ledgerlens.session import ship_by_value
 
-MASKS = ("111010011011", "110111001011", "101100111101")  # 1: the word counts, 0: any word
+# 1: the word counts, 0: any word.  The first two find any ten equal words with one other word
+# among them, wherever it stands; the longer ones find most stretches with more.
+MASKS = ("1111111", "11110001111", "111010011011", "110111001011", "101100111101")
 TABLE_BITS = 24  # the bit table takes 2 MB, whatever the benchmark's size
 
 
@@ -35,38 +37,42 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mixed(total)
 
 
-def item_masks(length: int, least_words: int) -> list[str]:
-    """The masks for an item: the fixed ones, or all of its words if it is shorter than they are."""
-    return list(MASKS) if length >= len(MASKS[0]) else ["1" * length] if length >= least_words else []
+def item_masks(length: int, least_shared: int, least_words: int) -> list[str]:
+    """The masks for an item: those that fit, or all of its words if none of them may differ."""
+    if length < least_words:
+        return []
+    return [m for m in MASKS if len(m) <= length and length > least_shared] or ["1" * length]
 
 
-def _item_seeds(least_words: int):
+def _item_seeds(least_shared: int, least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(item_id, len(mask), place, int(seed))
+            rows = [(item_id, mask, place, int(seed))
                     for item_id, text in zip(batch.column("item_id").to_pylist(), batch.column("text"))
                     for words in [word_hashes(text.as_py())]
-                    for mask in item_masks(len(words), least_words)
+                    for mask in item_masks(len(words), least_shared, least_words)
                     for place, seed in enumerate(seeds(words, mask).view(np.int64))]
-            yield pa.RecordBatch.from_pylist([dict(zip(("item_id", "span", "item_place", "seed"), r)) for r in rows],
-                                             pa.schema([("item_id", pa.int64()), ("span", pa.int32()), ("item_place", pa.int32()),
+            yield pa.RecordBatch.from_pylist([dict(zip(("item_id", "mask", "item_place", "seed"), r)) for r in rows],
+                                             pa.schema([("item_id", pa.int64()), ("mask", pa.string()), ("item_place", pa.int32()),
                                                         ("seed", pa.int64())]))
     return run
 
 
-def shared_stretch(own: np.ndarray, item: np.ndarray, shift: int, mismatch: float = 3.0) -> tuple[int, int, int]:
-    """The stretch where ``item``, laid ``shift`` words into ``own``, agrees best.
+def shared_stretch(own: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
+    """The stretch with most equal words where ``item`` is laid ``shift`` words into ``own``.
 
-    An equal word counts 1, a different one -``mismatch``.  Returns start and end
-    in ``own`` and the number of equal words.
+    At most one word in four of it differs.  Returns start and end in ``own`` and
+    the number of equal words.
     """
     low, high = max(0, shift), min(len(own), len(item) + shift)
     equal = own[low:high] == item[low - shift:high - shift]
-    total = np.append(0, np.cumsum(np.where(equal, 1.0, -mismatch)))
-    gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
-    start = int(total[:end + 1].argmin())
-    return low + start, low + end, int(equal[start:end].sum())
+    total = np.append(0, np.cumsum(np.where(equal, 1, -3)))  # doesn't fall over a stretch that is equal enough
+    count = np.append(0, np.cumsum(equal))
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)
+    end = int((count - count[starts]).argmax())
+    start = int(starts[end])
+    start += int(equal[start:end].argmax()) if end > start else 0
+    return low + start, low + end, int(count[end] - count[start])
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_shared: int = 10, least_words: int = 5) -> DataFrame:
@@ -74,14 +80,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_shared: int = 1
 
     ``benchmark`` has item_id and text.  A stretch counts if it has at least
     ``least_shared`` equal words, or all words of a shorter item; at most one word
-    in four may differ.  Items of fewer than ``least_words`` words are too common
+    in four may differ.  Every stretch with one differing word is found, and most with
+    more.  Items of fewer than ``least_words`` words are too common
     to mean anything and match nothing, like NULL and empty texts.  Returns
     doc_id, item_id, start, end (words of the document) and equal_words.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    wanted = materialise(items.mapInArrow(_item_seeds(least_words), "item_id long, span int, item_place int, seed long"), "benchmark-seeds")
-    spans = [r["span"] for r in wanted.select("span").distinct().collect()]
-    masks = [m for m in MASKS if len(m) in spans] + ["1" * n for n in sorted(spans) if n < len(MASKS[0])]
+    wanted = materialise(items.mapInArrow(_item_seeds(least_shared, least_words), "item_id long, mask string, item_place int, seed long"), "benchmark-seeds")
+    masks = sorted(r["mask"] for r in wanted.select("mask").distinct().collect())
     bits = np.zeros(1 << TABLE_BITS, bool)
     slot = F.shiftrightunsigned("seed", 64 - TABLE_BITS).cast("int").alias("slot")
     bits[wanted.select(slot).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
@@ -110,7 +116,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_shared: int = 1
                 for item_id, item_text, shifts in ((x["item_id"], x["item"], x["shifts"]) for x in laid.as_py()):
                     item = word_hashes(item_text)
                     for start, end, equal in {shared_stretch(own, item, shift) for shift in shifts}:
-                        if equal >= min(least_shared, len(item)) and 4 * (end - start - equal) <= end - start:
+                        if equal >= min(least_shared, len(item)):
                             out.append({"doc_id": doc_id, "item_id": item_id, "start": start, "end": end, "equal_words": equal})
             yield pa.RecordBatch.from_pylist(out, pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("start", pa.int32()),
                                                              ("end", pa.int32()), ("equal_words", pa.int32())]))

@@ -137,6 +137,16 @@ def test_leaks_survive_substitutions(spark):
     assert leaks.drop_leaked(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_leaks_of_short_items_survive_a_substitution_anywhere(spark):
+    items = {11: prose(11, 11), 12: prose(12, 12), 40: prose(40, 40)}
+    texts = [(n, [*items[n][:i], "other", *items[n][i + 1:]]) for n in (11, 12) for i in range(n)]
+    texts += [(40, items[40][:10]), (40, items[40][17:27]), (40, items[40][29:])]
+    docs = spark.createDataFrame([(i, " ".join(prose(100 + i, 20) + t + prose(200 + i, 20)), "en") for i, (_, t) in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in leaks.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(i, n) for i, (n, _) in enumerate(texts)}
+
+
 @pytest.mark.parametrize("size", [3000])
 def test_vector_links_equal_brute_force(spark, size):
     rng = np.random.default_rng(0)
