@@ -10,6 +10,7 @@ SPDX tag.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 # What a rule has seen, strongest first, and how sure that makes a scan.
 LEVELS = {"tag": 1.0, "clause": 0.95, "grant": 0.9, "name": 0.75, "phrase": 0.5}
@@ -19,23 +20,27 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 
 # Label: names of the licence.  Some labels have several.
 NAMES = """
-0bsd: (?:0bsd|zero clause bsd(?: licen[cs]e)?|bsd zero clause(?: licen[cs]e)?)
+0bsd: 0bsd
+0bsd: zero clause bsd(?: licen[cs]e)?
+0bsd: bsd zero clause(?: licen[cs]e)?
 afl-2.1: academic free licen[cs]e (?:version |v)?2 1
 afl-3.0: academic free licen[cs]e (?:version |v)?3(?: 0)?
 agpl-1.0: affero general public licen[cs]e (?:version |v)?1(?: 0)?
-agpl-3.0: gnu affero general public licen[cs]e(?: version| v)? ?3(?: 0)?
-agpl-3.0: agpl ?v?3(?: 0)?
+agpl-3.0: gnu affero general public licen[cs]e (?:version |v)?3(?: 0)?
+agpl-3.0: agpl v?3(?: 0)?
+agpl-3.0: agplv3
 agpl: gnu affero general public licen[cs]e
 apache-1.0: apache(?: software)? licen[cs]e (?:version |v)?1 0
 apache-1.1: apache(?: software)? licen[cs]e (?:version |v)?1 1
 apache-2.0: apache(?: software)? licen[cs]e (?:version |v)?2(?: 0)?
-apache-2.0: apache ?v?2(?: 0)?(?: licen[cs]e)?
+apache-2.0: apache v?2(?: 0)?(?: licen[cs]e)?
 apache: apache software licen[cs]e
 apsl-2.0: apple public source licen[cs]e(?: version| v)?(?: 2 0)?
 artistic-1.0: artistic licen[cs]e (?:version |v)?1(?: 0)?
 artistic-2.0: artistic licen[cs]e (?:version |v)?2(?: 0)?
 artistic: perl artistic licen[cs]e
-beerware: beer ?ware licen[cs]e
+beerware: beerware licen[cs]e
+beerware: beer ware licen[cs]e
 blueoak-1.0.0: blue oak model licen[cs]e(?: 1 0 0)?
 bsd-2-clause: bsd 2 clause(?: licen[cs]e)?
 bsd-2-clause: (?:two|2) clause bsd(?: licen[cs]e)?
@@ -49,24 +54,42 @@ bsd-4-clause: (?:original|old) bsd licen[cs]e
 bsd: bsd(?: style)? licen[cs]e
 bsl-1.1: business source licen[cs]e(?: 1 1)?
 bsl-1.0: boost software licen[cs]e(?: version)?(?: 1 0)?
-cc-by-1.0: (?:cc by|creative commons attribution) (?:version |v)?1 0
-cc-by-2.0: (?:cc by|creative commons attribution) (?:version |v)?2 0
-cc-by-2.5: (?:cc by|creative commons attribution) (?:version |v)?2 5
-cc-by-3.0: (?:cc by|creative commons attribution) (?:version |v)?3 0
-cc-by-4.0: (?:cc by|creative commons attribution) (?:version |v)?4 0
-cc-by-sa-2.0: (?:cc by sa|creative commons attribution share ?alike) (?:version |v)?2 0
-cc-by-sa-2.5: (?:cc by sa|creative commons attribution share ?alike) (?:version |v)?2 5
-cc-by-sa-3.0: (?:cc by sa|creative commons attribution share ?alike) (?:version |v)?3 0
-cc-by-sa-4.0: (?:cc by sa|creative commons attribution share ?alike) (?:version |v)?4 0
-cc-by-nc-2.0: (?:cc by nc|creative commons attribution non ?commercial) (?:version |v)?2 0
-cc-by-nc-3.0: (?:cc by nc|creative commons attribution non ?commercial) (?:version |v)?3 0
-cc-by-nc-4.0: (?:cc by nc|creative commons attribution non ?commercial) (?:version |v)?4 0
-cc-by-nd-3.0: (?:cc by nd|creative commons attribution no ?deriv(?:ative)?s?) (?:version |v)?3 0
-cc-by-nd-4.0: (?:cc by nd|creative commons attribution no ?deriv(?:ative)?s?) (?:version |v)?4 0
-cc-by-nc-sa-3.0: (?:cc by nc sa|creative commons attribution non ?commercial share ?alike) (?:version |v)?3 0
-cc-by-nc-sa-4.0: (?:cc by nc sa|creative commons attribution non ?commercial share ?alike) (?:version |v)?4 0
-cc-by-nc-nd-3.0: (?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s?) (?:version |v)?3 0
-cc-by-nc-nd-4.0: (?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s?) (?:version |v)?4 0
+cc-by-1.0: cc by (?:version |v)?1 0
+cc-by-1.0: creative commons attribution (?:version |v)?1 0
+cc-by-2.0: cc by (?:version |v)?2 0
+cc-by-2.0: creative commons attribution (?:version |v)?2 0
+cc-by-2.5: cc by (?:version |v)?2 5
+cc-by-2.5: creative commons attribution (?:version |v)?2 5
+cc-by-3.0: cc by (?:version |v)?3 0
+cc-by-3.0: creative commons attribution (?:version |v)?3 0
+cc-by-4.0: cc by (?:version |v)?4 0
+cc-by-4.0: creative commons attribution (?:version |v)?4 0
+cc-by-sa-2.0: cc by sa (?:version |v)?2 0
+cc-by-sa-2.0: creative commons attribution share ?alike (?:version |v)?2 0
+cc-by-sa-2.5: cc by sa (?:version |v)?2 5
+cc-by-sa-2.5: creative commons attribution share ?alike (?:version |v)?2 5
+cc-by-sa-3.0: cc by sa (?:version |v)?3 0
+cc-by-sa-3.0: creative commons attribution share ?alike (?:version |v)?3 0
+cc-by-sa-4.0: cc by sa (?:version |v)?4 0
+cc-by-sa-4.0: creative commons attribution share ?alike (?:version |v)?4 0
+cc-by-nc-2.0: cc by nc (?:version |v)?2 0
+cc-by-nc-2.0: creative commons attribution non ?commercial (?:version |v)?2 0
+cc-by-nc-3.0: cc by nc (?:version |v)?3 0
+cc-by-nc-3.0: creative commons attribution non ?commercial (?:version |v)?3 0
+cc-by-nc-4.0: cc by nc (?:version |v)?4 0
+cc-by-nc-4.0: creative commons attribution non ?commercial (?:version |v)?4 0
+cc-by-nd-3.0: cc by nd (?:version |v)?3 0
+cc-by-nd-3.0: creative commons attribution no ?deriv(?:ative)?s? (?:version |v)?3 0
+cc-by-nd-4.0: cc by nd (?:version |v)?4 0
+cc-by-nd-4.0: creative commons attribution no ?deriv(?:ative)?s? (?:version |v)?4 0
+cc-by-nc-sa-3.0: cc by nc sa (?:version |v)?3 0
+cc-by-nc-sa-3.0: creative commons attribution non ?commercial share ?alike (?:version |v)?3 0
+cc-by-nc-sa-4.0: cc by nc sa (?:version |v)?4 0
+cc-by-nc-sa-4.0: creative commons attribution non ?commercial share ?alike (?:version |v)?4 0
+cc-by-nc-nd-3.0: cc by nc nd (?:version |v)?3 0
+cc-by-nc-nd-3.0: creative commons attribution non ?commercial no ?deriv(?:ative)?s? (?:version |v)?3 0
+cc-by-nc-nd-4.0: cc by nc nd (?:version |v)?4 0
+cc-by-nc-nd-4.0: creative commons attribution non ?commercial no ?deriv(?:ative)?s? (?:version |v)?4 0
 cc-by-sa: cc by sa
 cc-by-nc: cc by nc
 cc-by-nd: cc by nd
@@ -103,18 +126,20 @@ gpl-2.0: gpl 2(?: 0)?(?: only)?
 gpl-3.0: gpl 3(?: 0)?(?: only)?
 gpl-2.0-or-later: gpl 2(?: 0)? or later
 gpl-3.0-or-later: gpl 3(?: 0)? or later
-gpl-2.0-or-later: gnu general public licen[cs]e (?:version |v)?2(?: 0)? or (?:any |\\(at your option\\) )?later
+gpl-2.0-or-later: gnu general public licen[cs]e (?:version |v)?2(?: 0)? or (?:any )?later
 gpl-3.0-or-later: gnu general public licen[cs]e (?:version |v)?3(?: 0)? or (?:any )?later
 gpl: gnu (?:gpl|general public licence)
 hpnd: historical permission notice and disclaimer
 icu: icu licen[cs]e
-ijg: independent jpeg group s? ?licen[cs]e
+ijg: independent jpeg group (?:s )?licen[cs]e
 isc: isc licen[cs]e
-lgpl-2.0: gnu library general public licen[cs]e(?: version| v)?(?: ?2(?: 0)?)?
+lgpl-2.0: gnu library general public licen[cs]e(?: (?:version |v)?2(?: 0)?)?
 lgpl-2.1: gnu lesser general public licen[cs]e (?:version |v)?2 1
 lgpl-3.0: gnu lesser general public licen[cs]e (?:version |v)?3(?: 0)?
-lgpl-2.1: lgpl ?v?2 1
-lgpl-3.0: lgpl ?v?3(?: 0)?
+lgpl-2.1: lgpl v?2 1
+lgpl-2.1: lgplv2 1
+lgpl-3.0: lgpl v?3(?: 0)?
+lgpl-3.0: lgplv3
 lgpl: gnu lesser general public licen[cs]e
 libpng: libpng licen[cs]e
 llama-2: llama 2 community licen[cs]e
@@ -126,21 +151,23 @@ mit: x11 licen[cs]e
 mit-0: mit no attribution(?: licen[cs]e)?
 mpl-1.1: mozilla public licen[cs]e (?:version |v)?1 1
 mpl-2.0: mozilla public licen[cs]e (?:version |v)?2(?: 0)?
-mpl-2.0: mpl ?v?2(?: 0)?
+mpl-2.0: mpl v?2(?: 0)?
+mpl-2.0: mplv2(?: 0)?
 mpl: mozilla public licen[cs]e
 ms-pl: microsoft public licen[cs]e
 ms-rl: microsoft reciprocal licen[cs]e
-mulanpsl-2.0: mulan permissive software licen[cs]e(?: version| v)?(?: ?2)?
+mulanpsl-2.0: mulan permissive software licen[cs]e(?: (?:version |v)?2)?
 ncsa: (?:university of illinois )?ncsa open source licen[cs]e
 odbl-1.0: open data(?: commons open)? database licen[cs]e(?: 1 0)?
 odbl-1.0: odbl(?: 1 0)?
 odc-by-1.0: open data commons attribution licen[cs]e(?: 1 0)?
 ofl-1.1: sil open font licen[cs]e(?: version| v)?(?: 1 1)?
-openrail-m: (?:bigscience |creativeml )?open ?rail m(?: licen[cs]e)?
+openrail-m: openrail m(?: licen[cs]e)?
+openrail-m: open rail m(?: licen[cs]e)?
 openssl: openssl licen[cs]e
 osl-3.0: open software licen[cs]e(?: version| v)?(?: 3 0)?
 pddl-1.0: public domain dedication and licen[cs]e
-php-3.01: php licen[cs]e(?: version| v)?(?: 3 0 ?1)?
+php-3.01: php licen[cs]e(?: version)?(?: 3 01)?
 postgresql: postgresql licen[cs]e
 psf-2.0: python software foundation licen[cs]e
 public-domain: (?:dedicated to|released into|placed in) the public domain
@@ -175,7 +202,7 @@ bsd-2-clause: redistributions in binary form must reproduce the above copyright
 bsd-3-clause: neither the name of (?:\\S+ ){1,12}nor the names of (?:its|his|the) contributors may be used to endorse or promote products
 bsd-4-clause: all advertising materials mentioning features or use of this software must display the following acknowledg
 bsl-1.0: permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
-cc-by-4.0: https creativecommons org licen[cs]es by 4 0
+cc-by-4.0: https? creativecommons org licen[cs]es by 4 0
 cc-by-sa-3.0: https? creativecommons org licen[cs]es by sa 3 0
 cc-by-sa-4.0: https? creativecommons org licen[cs]es by sa 4 0
 cc-by-nc-4.0: https? creativecommons org licen[cs]es by nc 4 0
@@ -220,18 +247,31 @@ def _lines(text: str) -> list[tuple[str, str]]:
 
 
 def required_words(pattern: str) -> list[str]:
-    """Words that every match of ``pattern`` holds: its plain words outside of groups."""
+    """Words that every match of ``pattern`` holds: those that it spells out, between mandatory spaces."""
+
+    def stand_in(group: re.Match) -> str:
+        ways = group[1].split("|")
+        apart = all(way.startswith(" ") for way in ways) or all(way.endswith(" ") for way in ways)
+        return " " if apart else "#"
+
     while "(" in pattern:
-        pattern = re.sub(r"\S*\((?:[^()\\]|\\.)*\)\S*", " . ", pattern)
-    return sorted({w for w in pattern.split() if re.fullmatch(r"[a-z0-9]+", w)})
+        pattern = re.sub(r"\(\?:([^()]*)\)(?:\{[0-9,]+\}|\??)", stand_in, pattern)
+    pattern = re.sub(r"\S* \?\S*", " ", pattern)
+    return sorted({word for word in pattern.split(" ") if re.fullmatch("[a-z0-9]+", word)})
 
 
 def signature_rules() -> list[dict]:
-    """All rules, strongest first: label, level (place in LEVELS), pattern and the words that it requires."""
+    """All rules, strongest first: number, label, level (place in LEVELS), pattern and required words.
+
+    The first of the required words is the one that the fewest rules need.
+    """
     names, level = _lines(NAMES), {name: i for i, name in enumerate(LEVELS)}
     tags = [(label, "spdx licen[cs]e identifier " + re.sub("[^a-z0-9]+", " ", label)) for label in dict(names)]
     found = [*(("tag", *x) for x in tags), *(("clause", *x) for x in _lines(CLAUSES)),
              *(("grant", label, GRANT + name) for label, name in names), *(("name", *x) for x in names),
              *(("phrase", label, phrase) for phrase, label in PHRASES.items())]
-    return [{"label": label, "level": level[kind], "pattern": pattern, "words": required_words(pattern)}
-            for kind, label, pattern in found]
+    needed = [required_words(pattern) for _, _, pattern in found]
+    uses = Counter(word for words in needed for word in words)
+    return [{"rule": i, "label": label, "level": level[kind], "pattern": f"(?<![^ ])(?:{pattern})(?![^ ])",
+             "words": sorted(words, key=uses.get)}
+            for i, ((kind, label, pattern), words) in enumerate(zip(found, needed))]
