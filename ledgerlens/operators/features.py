@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import months_30d, yymmdd_to_date
 from ledgerlens.functions.ledger import DISPONENT, signed_amount
 from ledgerlens.functions.offers import OFFER_TERMS, nearest_term, offer_amount
+from ledgerlens.operators.ledger import clean_transactions
 
 # Columns of the model table, in order.
 MODEL_FEATURES = ("average_withdrawn", "balance_std", "balance_mean", "date_diff",
@@ -37,8 +38,8 @@ def history_months(ledger: DataFrame) -> DataFrame:
         months_30d("first_day", "last_day").alias("date_diff"))
 
 
-def account_features(ledger: DataFrame) -> DataFrame:
-    """One feature row per account with postings.
+def account_features(ledger: DataFrame, key: str = "account_id") -> DataFrame:
+    """One feature row per account with postings, or per value of another ``key``.
 
     ``a`` is the signed amount (withdrawals negative).  Standard deviations are
     sample ones and NULL under two values; postings with a NULL amount still
@@ -47,7 +48,7 @@ def account_features(ledger: DataFrame) -> DataFrame:
     a = signed_amount()
     neg = F.when(a < 0, a)
     day = yymmdd_to_date("date")
-    per_account = ledger.groupBy("account_id").agg(
+    per_account = ledger.groupBy(key).agg(
         F.stddev_samp(a).alias("amount_std"),
         F.avg(a).alias("amount_mean"),
         F.count(a).alias("num_transactions"),
@@ -59,7 +60,7 @@ def account_features(ledger: DataFrame) -> DataFrame:
         F.max(day).alias("_last"),
     )
     return per_account.select(
-        "account_id", *ACCOUNT_FEATURES[:-1],
+        key, *ACCOUNT_FEATURES[:-1],
         months_30d("_first", "_last").alias("date_diff"))
 
 
@@ -100,6 +101,31 @@ def model_table(ledger: DataFrame, loans: DataFrame, disp: DataFrame) -> DataFra
         "amount_loan", "duration", binary_status().alias("status"), "disp")
 
 
+def posting_level_table(ledger: DataFrame, loans: DataFrame, disp: DataFrame) -> DataFrame:
+    """Every posting of a loan account beside its loan's terms, binary outcome and disponent flag."""
+    terms = with_disponent_flag(loans, disp).select(
+        "loan_id", "account_id", F.col("amount").alias("amount_loan"), "duration", "payments",
+        binary_status().alias("status"), "disp")
+    return terms.join(clean_transactions(ledger), "account_id").select(
+        "loan_id", "trans_id", "account_id", "amount_loan", "duration", "payments", "status", "disp",
+        "date", "type", "amount_trans", "balance")
+
+
+def features_at_grant(ledger: DataFrame, loans: DataFrame, disp: DataFrame) -> DataFrame:
+    """The model table as it stood when each loan was granted.
+
+    A loan's history is the postings of its account before the day of the grant,
+    so nothing that follows the decision reaches its features.  Loans without a
+    known outcome or without an earlier posting are left out.  Each posting meets
+    the few loans of its account and is summed up per loan before the shuffle.
+    """
+    granted = loans.filter("status IS NOT NULL").withColumn("granted", yymmdd_to_date("date")).drop("date")
+    terms = granted.select("loan_id", "account_id", "granted")
+    earlier = ledger.join(terms, "account_id").filter(yymmdd_to_date("date") < F.col("granted"))
+    rows = with_disponent_flag(granted.join(account_features(earlier, "loan_id"), "loan_id"), disp)
+    return rows.withColumn("amount_loan", F.col("amount")).withColumn("status", binary_status()).select(*MODEL_COLUMNS)
+
+
 def scoring_table(ledger: DataFrame, loans: DataFrame) -> DataFrame:
     """Model-table features of every unlabelled loan whose account has postings."""
     unlabelled = loans.filter(F.col("status").isNull())

@@ -43,3 +43,4 @@ SCHEMAS: dict[str, StructType] = {
     "card": CARD, "loan": LOAN, "trans": TRANS,
 }
 BANK_TABLES = tuple(SCHEMAS)
+SCHEMAS["running_loan"] = LOAN  # a second loan book, not part of the bank's extracts

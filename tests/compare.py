@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("district", "account", "client", "disp", "card", "loan", "trans")
+TABLES = ("district", "account", "client", "disp", "card", "loan", "trans", "running_loan")
 
 
 def duckdb_rows(folder: str, sql: str):
