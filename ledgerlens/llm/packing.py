@@ -15,6 +15,7 @@ from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from types import ModuleType
 from unicodedata import is_normalized
 
@@ -92,70 +93,108 @@ def fewest_possible(counts: dict[int, int], capacity: int) -> int:
     return best
 
 
-def fillings_around(longest: int, counts: dict[int, int], capacity: int, most: int) -> list[Filling]:
-    """Up to ``most`` undominated ways to complete a sequence that holds ``longest``, least waste first.
+def fillings_around(longest: int, counts: dict[int, int], capacity: int, most_waste: int) -> Iterator[tuple[int, Filling]]:
+    """Every undominated way to complete a sequence that holds ``longest``, with its waste, least waste first.
 
     A way is dominated if a piece outside it could replace a smaller one, or
-    join, without exceeding the sequence: the better way covers it.
+    join, without exceeding the sequence: the better way covers it.  ``most_waste``
+    bounds the tokens left free.  The sums that shorter pieces can reach are kept
+    as the bits of one number per length, so no way is begun that can't be ended.
     """
-    found: list[tuple[int, Filling]] = []
-    lengths = sorted((x for x in counts if counts[x]), reverse=True)
-    budget = [4000]
-
-    def extend(at: int, room: int, taken: Filling) -> None:
-        budget[0] -= 1
-        while at < len(lengths) and lengths[at] > room:
-            at += 1
-        if at == len(lengths) or budget[0] <= 0:
-            used = dict(taken)
-            free = [x for x in lengths if counts[x] > used.get(x, 0)]
-            if not any(0 < x - y <= room for y in used if y != longest for x in free) and not any(x <= room for x in free):
-                found.append((room, taken))
+    room = capacity - longest
+    lengths = sorted((x for x, n in counts.items() if n and x <= room), reverse=True)
+    have = [counts[x] - (x == longest) for x in lengths]
+    within = (1 << (room + 1)) - 1
+    reached = [1]
+    for length, n in zip(reversed(lengths), reversed(have)):
+        sums, n, step = reached[-1], min(n, room // length), 1
+        while n:
+            step = min(step, n)
+            sums |= sums << (step * length) & within
+            n, step = n - step, step * 2
+        reached.append(sums)
+    reached.reverse()  # reached[i]: sums of pieces from lengths[i:]
+
+    def ways(at: int, need: int, taken: Filling) -> Iterator[Filling]:
+        if not need:
+            yield taken
             return
-        length = lengths[at]
-        have = counts[length] - (taken[0][1] if length == longest else 0)
-        for n in range(min(have, room // length), -1, -1):
-            more = taken
-            if n:
-                more = ((longest, 1 + n),) if length == longest else (*taken, (length, n))
-            extend(at + 1, room - n * length, more)
-            if budget[0] <= 0 or len(found) >= 4 * most:
-                return
+        while at < len(lengths) and reached[at] >> need & 1:
+            length, shorter = lengths[at], reached[at + 1]
+            for n in range(min(have[at], need // length), 0, -1):
+                if shorter >> (need - n * length) & 1:
+                    more = ((longest, 1 + n),) if length == longest else (*taken, (length, n))
+                    yield from ways(at + 1, need - n * length, more)
+            at += 1
+
+    def dominated(filling: Filling, waste: int) -> bool:
+        used = dict(filling)
+        free = {x for x in range(1, waste + 1) if counts.get(x, 0) > used.get(x, 0)}
+        return bool(free) or any(counts.get(y + more, 0) > used.get(y + more, 0)
+                                 for y in used if y != longest for more in range(1, waste + 1))
+
+    for waste in range(min(most_waste, room) + 1):
+        if reached[0] >> (room - waste) & 1:
+            for filling in ways(0, room - waste, ((longest, 1),)):
+                if not waste or not dominated(filling, waste):
+                    yield waste, filling
 
-    extend(0, capacity - longest, ((longest, 1),))
-    return [filling for _, filling in sorted(found)[:most]]
 
+def _choices(left: dict[int, int], capacity: int, spare: int) -> Iterator[tuple[Filling, int, int]]:
+    """(filling, sequences filled so, tokens wasted): as many alike as there can be, then a single one."""
+    for waste, filling in fillings_around(max(left), left, capacity, spare):
+        times = min(left[length] // n for length, n in filling)
+        if waste:
+            times = min(times, spare // waste)
+        yield filling, times, times * waste
+        if times > 1:
+            yield filling, 1, waste
 
-def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 60, ways: int = 4) -> list[tuple[Filling, int]]:
+
+def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 4000) -> list[tuple[Filling, int]]:
     """Fewest sequences found by bin completion, with best-fit packings as incumbents.
 
-    Sequences are completed around the longest piece left, as many alike as the
-    histogram allows.  Each node finishes with best-fit for a new incumbent, and
-    is dropped if the bound on its waste shows that it can't beat the best one.
-    The search ends at the lower bound, or after ``nodes`` nodes with the best
-    packing so far, which always holds every piece.
+    Depth first, sequences are completed around the longest piece left.  A filling
+    may only waste what a packing with one sequence fewer than the best one can
+    spare.  One histogram is changed on the way down and restored on the way up,
+    and a node remembers only how many of its choices it has tried.  At each node
+    best-fit finishes the packing for a new incumbent.  The search ends at the lower
+    bound, when no choice is left, or after ``nodes`` nodes (finding the fewest is
+    NP-hard) with the best packing so far, which always holds every piece.
     """
     best = best_fit(counts, capacity)
     fewest = sum(n for _, n in best)
     bound = fewest_possible(counts, capacity)
-    stack: list[tuple[dict[int, int], list[tuple[Filling, int]], int]] = [(dict(counts), [], 0)]
-    while stack and nodes and fewest > bound:
-        nodes -= 1
-        left, done, used = stack.pop()
-        if not left or used - (-sum(length * n for length, n in left.items()) // capacity) >= fewest:
+    total = sum(length * n for length, n in counts.items())
+    left = {length: n for length, n in counts.items() if n}
+    done: list[tuple[Filling, int, int]] = []
+    tried = [0]  # for each node on the way down
+    used = wasted = 0
+    while tried and nodes and fewest > bound:
+        spare = (fewest - 1) * capacity - total - wasted
+        choice = next(islice(_choices(left, capacity, spare), tried[-1], None), None) if spare >= 0 and left else None
+        if choice is None:
+            tried.pop()
+            if done:
+                filling, times, waste = done.pop()
+                used, wasted = used - times, wasted - waste
+                for length, n in filling:
+                    left[length] = left.get(length, 0) + n * times
             continue
-        children = []
-        for filling in fillings_around(max(left), left, capacity, ways):
-            times = min(left[length] // n for length, n in filling)
-            rest = Counter(left)
-            rest.subtract({length: n * times for length, n in filling})
-            rest = {length: n for length, n in rest.items() if n}
-            tail = best_fit(rest, capacity)
-            total = used + times + sum(n for _, n in tail)
-            if total < fewest:
-                fewest, best = total, [*done, (filling, times), *tail]
-            children.append((rest, [*done, (filling, times)], used + times))
-        stack.extend(reversed(children))
+        nodes -= 1
+        tried[-1] += 1
+        filling, times, waste = choice
+        done.append(choice)
+        used, wasted = used + times, wasted + waste
+        for length, n in filling:
+            left[length] -= n * times
+            if not left[length]:
+                del left[length]
+        tried.append(0)
+        tail = best_fit(left, capacity)
+        if used + sum(n for _, n in tail) < fewest:
+            fewest = used + sum(n for _, n in tail)
+            best = [*((filling, times) for filling, times, _ in done), *tail]
     return best
 
 
