@@ -1,14 +1,15 @@
-"""Repeated runs of lines, found by their shortest stretches and removed where they come later.
+"""Repeated runs of lines, found by winnowed fingerprints and removed where they come later.
 
-For every line, the shortest stretch of neighbouring lines with enough words that
-starts there, and the one that ends there, get a key.  Any run of enough words is
-covered by such stretches, so a line belongs to a run that stands earlier exactly
-if one of its stretches does, and the first place of each key tells that.
+The windows are the shortest stretches of neighbouring lines with enough words.
+Each window chooses its line with the smallest hash as a fingerprint, so equal
+windows choose alike and every long enough repeat shares one.  Fingerprints whose
+line stands elsewhere too are extended both ways over the windows that chose
+them; windows with an earlier copy join into runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,15 +50,33 @@ def stretches(hashes: np.ndarray, words: np.ndarray, least_words: int) -> tuple[
     return starts, ends, mixed((sums[ends] - sums[starts]) * moved + (ends - starts).astype(np.uint64))
 
 
-def _keyed(least_words: int):
+def fingerprints(hashes: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The line that each stretch chooses: that with the smallest hash, the first of equal ones, never a blank one."""
+    order = np.lexsort((hashes, words == 0))
+    rank = np.append(order, len(order))
+    rank[order] = np.arange(len(order))
+    return order[np.minimum.reduceat(rank, np.column_stack([starts, ends]).ravel())[::2]]
+
+
+def _winnowed(cut: Callable[[str], tuple[np.ndarray, np.ndarray]], least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [stretches(*line_hashes(text.as_py() or ""), least_words) for text in batch.column("text")]
-            starts, ends, keys = zip(*found) if found else ([], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([x.astype(np.int32) for x in starts], pa.list_(pa.int32())),
-                 pa.array([x.astype(np.int32) for x in ends], pa.list_(pa.int32())),
-                 pa.array([x.view(np.int64) for x in keys], pa.list_(pa.int64()))], names=["doc_id", "start", "end", "key"])
+            found = []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                hashes, sizes = cut(text.as_py() or "")
+                starts, ends, keys = stretches(hashes, sizes, least)
+                if len(starts):
+                    chosen = fingerprints(hashes, sizes, starts, ends)
+                    order = np.argsort(chosen, kind="stable")
+                    own, windows = np.unique(chosen, return_counts=True)
+                    found.append((np.full(len(own), doc_id, np.int64), hashes[own].view(np.int64), windows,
+                                  starts[order].astype(np.int32), ends[order].astype(np.int32), keys[order].view(np.int64)))
+            if found:
+                ids, marks, windows, *lists = map(np.concatenate, zip(*found))
+                offsets = pa.array(np.append(0, np.cumsum(windows)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(marks), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in lists)],
+                    names=["doc_id", "mark", "start", "end", "key"])
     return run
 
 
@@ -74,25 +93,35 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, starts, ends)], names=["doc_id", "start", "end"])
 
 
-def repeated_runs(docs: DataFrame, least_words: int = 8) -> DataFrame:
-    """The lines that belong to a run of at least ``least_words`` words that stands earlier in the corpus.
+def earlier_runs(docs: DataFrame, cut: Callable[[str], tuple[np.ndarray, np.ndarray]], least: int) -> DataFrame:
+    """Stretches of neighbouring pieces, of size ``least`` or more together, that stand earlier in the corpus.
 
-    Earlier means in a document with a smaller doc_id, or further up in the same
-    one.  Returns doc_id and stretches of such lines, ``start`` (from 0) to ``end``
-    (exclusive), which neither overlap nor touch.
+    ``cut`` gives the hashes and sizes of a text's pieces.  Earlier means in a
+    document with a smaller doc_id, or further up in the same one; rows with the
+    same doc_id and text count as one, rows without doc_id take no part.  Returns
+    doc_id, ``start`` (from 0) and ``end`` (exclusive); stretches of a document
+    neither overlap nor touch.  Only windows around fingerprints that occur more
+    than once are compared; fingerprint and window hash must both agree.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    found = materialise(texts.mapInArrow(_keyed(least_words), "doc_id long, start array<int>, end array<int>, key array<long>"),
-                        "line-stretches")
-    marks = found.select("doc_id", F.inline(F.arrays_zip("start", "end", "key")))
-    first = materialise(marks.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-                        .where("n > 1").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")),
-                        "repeated-lines")
-    return (marks.join(first, "key").where("doc_id <> first_id or start <> first_start")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    found = materialise(texts.mapInArrow(_winnowed(cut, least),
+                                         "doc_id long, mark long, start array<int>, end array<int>, key array<long>"), "fingerprints")
+    shared = materialise(found.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "shared-fingerprints")
+    windows = materialise(found.join(shared, "mark", "left_semi"), "windows").select(
+        "doc_id", "mark", F.inline(F.arrays_zip("start", "end", "key")))
+    first = materialise(windows.groupBy("mark", "key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+                        .where("n > 1").select("mark", "key", F.col("first.doc_id").alias("first_id"),
+                                               F.col("first.start").alias("first_start")), "repeated-windows")
+    return (windows.join(first, ["mark", "key"]).where("doc_id <> first_id or start <> first_start")
             .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
             .mapInArrow(_joined, "doc_id long, start int, end int"))
 
 
+def repeated_runs(docs: DataFrame, least_words: int = 8) -> DataFrame:
+    """The lines that belong to a run of at least ``least_words`` words that stands earlier; see ``earlier_runs``."""
+    return earlier_runs(docs, line_hashes, least_words)
+
+
 def drop_repeated_lines(docs: DataFrame, least_words: int = 8) -> DataFrame:
     """Delete repeated runs from the texts; the columns stay those of ``docs``.
 
