@@ -3,7 +3,7 @@
 Texts are cut where a gear rolling hash of the last 32 bytes has its top bits
 clear, so the same passage is cut alike wherever it stands and an insertion only
 changes the chunks that it touches.  Chunks are compared by digest over the whole
-corpus; long enough rows of chunks that already occurred are removed.
+corpus; long enough rows of chunks that stood together before are removed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerlens.llm.tables import ids_and_text, materialise, read
+from ledgerlens.llm.lines import earlier_runs
+from ledgerlens.llm.tables import ids_and_text, read
 from ledgerlens.session import ship_by_value
 
 SMALLEST, LARGEST, CUT_BITS = 24, 256, 5  # bytes; a cut is due every 2 ** CUT_BITS bytes after SMALLEST
@@ -56,53 +57,37 @@ def chunk_ends(data: bytes) -> list[int]:
     return sorted({_character_start(data, end) for end in ends})
 
 
-def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "n", "start", "size", "digest"]
-    for batch in batches:
-        ids, ns, starts, sizes, digests = [], [], [], [], []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            data = text.as_py().encode("utf-8", "surrogatepass")
-            ends = chunk_ends(data)
-            begins = [0, *ends[:-1]] if ends else []
-            ids.append(np.full(len(ends), doc_id, np.int64))
-            ns.append(np.arange(len(ends), dtype=np.int32))
-            starts.append(np.array(begins, np.int32))
-            sizes.append(np.array(ends, np.int32) - starts[-1])
-            digests.append(np.array([xxh3_64_intdigest(data[a:b]) for a, b in zip(begins, ends)], np.uint64).view(np.int64))
-        if ids:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, ns, starts, sizes, digests)],
-                                             names=names)
+def chunk_digests(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The digest and the bytes of each chunk of a text."""
+    data = text.encode("utf-8", "surrogatepass")
+    ends = chunk_ends(data)
+    begins = [0, *ends[:-1]] if ends else []
+    return (np.array([xxh3_64_intdigest(data[a:b]) for a, b in zip(begins, ends)], np.uint64),
+            np.array(ends, np.int64) - np.array(begins, np.int64))
 
 
 def drop_repeated_passages(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
     """Remove passages that occurred before, in an earlier document or earlier in the same one.
 
     A passage is a row of neighbouring chunks, of ``least_bytes`` UTF-8 bytes or
-    more, that all have an earlier copy (by doc_id, then position).  Returns
-    doc_id, text without them, removed_bytes and removed, the (start, end) byte
-    ranges in the old text.  NULL and empty texts come back empty; a text that
-    only repeats others comes back empty too.
+    more, that stand together in one earlier place (by doc_id, then position).
+    Overlapping and touching passages are removed as one.  Returns doc_id, text
+    without them, removed_bytes and removed, the (start, end) byte ranges in the
+    old text.  NULL and empty texts come back empty; a text that only repeats
+    others comes back empty too.  Repeated rows come back as often as they went
+    in, each treated alike; doc_id must tell different texts apart.
     """
     texts = ids_and_text(docs)
-    chunks = materialise(texts.mapInArrow(_chunked, "doc_id long, n int, start int, size int, digest long"), "chunks")
-    first = materialise(chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count(F.lit(1)).alias("copies"))
-                        .where("copies > 1").select("digest", "first.*").toDF("digest", "first_id", "first_n"), "repeated-chunks")
-    later = (chunks.join(first, "digest").where("doc_id <> first_id or n <> first_n")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("chunks")))
+    later = (earlier_runs(texts, chunk_digests, least_bytes).groupBy("doc_id")
+             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, sizes, ranges = [], [], []
-            for text, repeated in zip(batch.column("text"), batch.column("chunks")):
-                runs: list[list[int]] = []
-                for chunk in repeated.as_py() or ():
-                    end = chunk["start"] + chunk["size"]
-                    if runs and runs[-1][1] == chunk["start"]:
-                        runs[-1][1] = end
-                    else:
-                        runs.append([chunk["start"], end])
-                runs = [r for r in runs if r[1] - r[0] >= least_bytes]
+            for text, repeated in zip(batch.column("text"), batch.column("runs")):
                 data, at, kept = text.as_py().encode("utf-8", "surrogatepass"), 0, []
+                edges = [0, *chunk_ends(data)] if repeated.is_valid else []
+                runs = [(edges[run["start"]], edges[run["end"]]) for run in repeated.as_py() or () if run["end"] < len(edges)]
                 for start, end in runs:
                     kept.append(data[at:start])
                     at = end
