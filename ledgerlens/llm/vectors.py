@@ -21,6 +21,7 @@ from ledgerlens.llm.tables import materialise, read
 from ledgerlens.session import ship_by_value
 
 SHARDS, SHARD_ROWS = 8, 250_000  # shards at least; vectors in a shard at most, on average
+SHARD_BYTES = 1 << 30            # numbers of a shard, in double precision, on average
 QUERY_ROWS = 8192                # queries that search a shard in one task, on average
 AUDITED, RECALL = 512, 0.99      # queries of an audit, and the share of links that it must find
 
@@ -37,15 +38,17 @@ def _matrix(table: pa.Table, name: str) -> np.ndarray:
 def linked(graph: SmallWorld, queries: np.ndarray, least: float, beam: int):
     """For each query, its number and the nodes with a cosine of about ``least`` or more.
 
-    A query whose whole beam is that close searches again with a wider one; once
-    the beam would hold a good part of the shard, the shard is scanned instead.
+    A query whose whole beam is that close searches again with a wider one; if
+    that would hold a good part of the shard, the query's links are a large group
+    and the shard is scanned for them instead.
     """
-    waiting, slack = np.arange(len(queries)), least - 1e-5
+    waiting, slack, widened = np.arange(len(queries)), least - 1e-5, False
+    beam = min(beam, len(graph.vectors))
     while len(waiting):
         again = []
         for at in range(0, len(waiting), 512):
             part = waiting[at:at + 512]
-            if beam * 8 > len(graph.vectors):
+            if widened and beam * 8 > len(graph.vectors):
                 for i, near in zip(part, queries[part] @ graph.vectors.T):
                     yield i, np.flatnonzero(near >= slack)
                 continue
@@ -55,6 +58,7 @@ def linked(graph: SmallWorld, queries: np.ndarray, least: float, beam: int):
             for i, own, close in zip(part[~full], ids[~full], near[~full]):
                 yield i, own[close >= slack]
         waiting, beam = np.concatenate(again) if again else waiting[:0], beam * 4
+        widened = True
 
 
 def audited_beam(graph: SmallWorld, least: float) -> int:
@@ -74,7 +78,7 @@ def audited_beam(graph: SmallWorld, least: float) -> int:
     expected = np.concatenate([(part @ graph.vectors.T >= least - 1e-5).sum(axis=1) for part in parts])
     weights = 1 / np.maximum(expected, 1)
     beam = 32
-    while beam * 8 <= len(graph.vectors):
+    while beam < len(graph.vectors):
         found = np.zeros(len(queries))
         for n, part in enumerate(parts):
             for i, near in linked(graph, part, least, beam):
@@ -101,8 +105,8 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     classes = (keyed.where("digest is not null").groupBy("digest")
                .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
     classes = materialise(classes.join(keyed.select(F.col("vec_id").alias("id"), "embedding"), "id"), "vector-classes")
-    n = classes.count()
-    shards, blocks = max(SHARDS, -(-n // SHARD_ROWS)), max(1, -(-n // QUERY_ROWS))
+    n, numbers = classes.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("embedding").cast("long")), F.lit(0))).first()
+    shards, blocks = max(SHARDS, -(-n // SHARD_ROWS), -(-8 * numbers // SHARD_BYTES)), max(1, -(-n // QUERY_ROWS))
     base = F.size("embedding").cast("long") * shards
     dealt = classes.select("id", "copies", "embedding", (base + F.pmod(F.xxhash64("id"), F.lit(shards))).alias("shard"))
 
