@@ -103,13 +103,11 @@ def read_archive(path: str, chunk: int = 1 << 20) -> Iterator[tuple[dict[str, st
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    """page_id and refers_to of pages whose payload an earlier page has."""
-    payload = F.encode("html", "UTF-8")
-    digests = materialise(pages.where(F.length(payload) >= SMALLEST_REVISIT)
-                          .select("page_id", F.sha2(payload, 256).alias("digest")), "payload-digests")
+    """page_id, digest and refers_to of pages whose payload a page with a smaller page_id has."""
+    digests = materialise(pages.where("digest is not null").select("page_id", "digest"), "payload-digests")
     first = materialise(digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
                         .where("n > 1").drop("n"), "repeated-payloads")
-    return digests.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    return digests.join(first, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def archive_pages(pages: DataFrame, folder: str, sample_rows: int = 500) -> DataFrame:
@@ -117,7 +115,8 @@ def archive_pages(pages: DataFrame, folder: str, sample_rows: int = 500) -> Data
 
     Of pages with equal payloads of 100 bytes or more, the one with the smallest
     page_id is written in full and the others as revisits of it.  NULL html is
-    an empty payload, a NULL url an empty address.  ``sample_rows`` bounds the
+    an empty payload, a NULL url an empty address.  A repeated row gets a record
+    each time, of the same type.  ``sample_rows`` bounds the
     pages that the dictionary is trained on.  Each attempt at a task writes a
     file of its own and only finished ones are returned, so retries do no harm.
     """
@@ -145,12 +144,17 @@ def archive_pages(pages: DataFrame, folder: str, sample_rows: int = 500) -> Data
         path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
         yield pd.DataFrame({"path": [path], "records": [write_archive(path, records(), dictionary)]})
 
-    marked = pages.join(_revisits(pages), "page_id", "left").select("page_id", "url", "html", F.col("refers_to").cast("string"))
+    payload = F.encode("html", "UTF-8")
+    pages = pages.withColumn("digest", F.when(F.length(payload) >= SMALLEST_REVISIT, F.sha2(payload, 256)))
+    marked = pages.join(_revisits(pages), ["page_id", "digest"], "left").select("page_id", "url", "html", F.col("refers_to").cast("string"))
     return materialise(marked.mapInPandas(write, "path string, records long"), "archives")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of the archives in column ``path``: its headers and payload, checked."""
+    """One row per record of the archives in column ``path``: its headers and payload, checked.
+
+    Each archive is read by a task of its own, as far as their paths spread evenly.
+    """
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (path for part in parts for path in part["path"]):
             rows, held = [], 0
@@ -169,7 +173,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     schema = ("page_id long, record_type string, url string, refers_to string, payload_digest string, "
               "payload_bytes long, payload binary")
     names = [column.split()[0] for column in schema.split(", ")]
-    return (archives.where("records > 0").repartition("path").mapInPandas(run, schema)
+    full = archives.where("records > 0")
+    # A stated number of partitions is kept, where adaptive execution would join such short rows into one.
+    return (full.repartitionByRange(max(1, full.count()), "path").mapInPandas(run, schema)
             .withColumn("refers_to", F.col("refers_to").cast("long")))
 
 

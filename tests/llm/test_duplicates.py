@@ -182,3 +182,47 @@ def test_a_large_group_does_not_hide_missed_links_of_small_ones():
 
     graph = Narrow((made / np.linalg.norm(made, axis=1, keepdims=True)).astype(np.float32), [])
     assert vectors.audited_beam(graph, 0.95) == 128
+
+
+def test_texts_stitched_from_many_documents_stay_whole(spark):
+    rng = random.Random(11)
+    def text(n):
+        return "".join(rng.choice("abcdefghij klmnop") for _ in range(n))
+    sources = [text(600) for _ in range(40)]
+    stitched = "".join(source[200:290] for source in sources)
+    rows = [*enumerate(sources), (100, stitched), (101, "new " + sources[3] + " end"), (101, "new " + sources[3] + " end")]
+    got = {}
+    for r in chunks.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got.setdefault(r["doc_id"], []).append(r)
+    assert got[100][0]["text"] == stitched
+    assert len(got[101]) == 2 and got[101][0] == got[101][1]
+    assert 400 < got[101][0]["removed_bytes"] <= 600
+    assert sum(b - a for a, b in got[101][0]["removed"]) == got[101][0]["removed_bytes"]
+
+
+def test_equal_stretches_choose_the_same_fingerprint():
+    rng = random.Random(2)
+    shared = [" ".join(rng.choice("abcde") for _ in range(3)) for _ in range(9)]
+    chosen = []
+    for before in (["one line"] * 4, ["", "other", "x y z a b c d e f"]):
+        hashes, words = lines.line_hashes("\n".join([*before, *shared, *before]))
+        starts, ends, keys = lines.stretches(hashes, words, 8)
+        own = lines.fingerprints(hashes, words, starts, ends)
+        assert ((starts <= own) & (own < ends) & (words[own] > 0)).all()
+        chosen.append({(int(k), int(hashes[f]), int(f - a)) for k, f, a, b in zip(keys, own, starts, ends)
+                       if len(before) <= a and b <= len(before) + len(shared)})
+    assert chosen[0] == chosen[1] and chosen[0]
+
+
+def test_small_shards_are_searched_through_their_graph(monkeypatch):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(50, 32))
+    points = np.repeat(centres, 2, axis=0) + 0.02 * rng.normal(size=(100, 32))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    graph = SmallWorld.build(points)
+    searched = []
+    search = SmallWorld.search
+    monkeypatch.setattr(SmallWorld, "search", lambda self, q, beam: searched.append(len(q)) or search(self, q, beam))
+    found = {(int(i), int(j)) for i, near in vectors.linked(graph, points, 0.95, vectors.audited_beam(graph, 0.95)) for j in near}
+    true = {(int(i), int(j)) for i, j in np.argwhere(points @ points.T >= 0.95)}
+    assert searched[-1] == 100 and found == true

@@ -155,3 +155,30 @@ def test_shards_follow_weights_and_only_the_new_one_takes_rows(spark):
     assert {(r["size"], r["text_crc32"]) for r in rows} == {(18, zlib.crc32("é".encode())), (16, 0)}
     with pytest.raises(ValueError):
         sharding.shard_documents(docs, [])
+
+
+def test_archives_are_read_by_several_tasks_and_repeated_rows_return(spark, tmp_path):
+    rows = [(i, f"u{i}", f"page {i % 50} " * 30) for i in range(120)] + [(60, "u60", "page 10 " * 30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        archives = warc.archive_pages(pages, str(tmp_path))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert archives.where("records > 0").count() == 12
+    read = warc.read_archives(archives)
+    assert read.select(F.spark_partition_id()).distinct().count() > 6
+    got = sorted((r["page_id"], r["record_type"], r["refers_to"]) for r in read.collect())
+    assert got == sorted((i, "response", None) if i < 50 else (i, "revisit", i % 50) for i, _, _ in rows)
+
+
+def test_search_improves_on_best_fit():
+    counts = {44: 2, 24: 3, 22: 1, 21: 2, 17: 2, 8: 3, 6: 2}
+    fewest = sum(n for _, n in packing.complete_bins(counts, 61))
+    assert fewest <= sum(n for _, n in packing.best_fit(counts, 61))
+    ways = list(packing.fillings_around(44, counts, 61, 3))
+    assert ways[0] == (0, ((44, 1), (17, 1))) and all(61 - sum(x * n for x, n in f) == w for w, f in ways)
