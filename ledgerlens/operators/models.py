@@ -12,11 +12,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, LogisticRegression, MultilayerPerceptronClassifier,
-    RandomForestClassifier,
+    DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.offers import threshold_label
 from ledgerlens.operators import prep
 from ledgerlens.operators.logistic_grid import fit_logistic_grid, probability_column
+from ledgerlens.operators.network import network_scores, train_networks
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -35,8 +34,6 @@ C_GRID = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 WIDTHS = tuple(range(100, 951, 50))
 # Candidate thresholds for each feature and node; a column with fewer distinct values has them all.
 TREE_BINS, FOREST_BINS = 1024, 256
-# Largest number of concurrent fits when a search tries several settings.
-FIT_THREADS = 8
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
@@ -245,34 +242,30 @@ def fit_neural_net(train: DataFrame, cols: Sequence[str], label: str = "status",
                    batch: int = 100, validation: float = 0.25, seed: int = 7) -> tuple[Scorer, int]:
     """Two hidden layers (n and n // 2 units); n chosen by accuracy on a seeded validation part.
 
-    Features are standardised with the training mean and population std.
-    The widths are fitted concurrently; the kept network is the one with the
-    best width (the smallest on ties).
+    Features are standardised with the training mean and population std.  All
+    widths are trained together, for ``epochs`` epochs in batches of ``batch``
+    rows; the kept network is the one with the best width (the smallest on ties).
+    Rows to score that lack a feature get a NULL p_paid.
     """
     stats = prep.fit_standard(train, cols)
-    scaled = assemble(prep.apply_standard(train, stats), cols).filter(F.col("features").isNotNull())
-    parts = prep.holdout_split(scaled, key, seed, validation, "_part")
-    fit_rows = parts.filter(F.col("_part") == "train").select("features", label).cache()
-    held = parts.filter(F.col("_part") == "test").select("features", label).cache()
-
-    def run(width: int):
-        mlp = MultilayerPerceptronClassifier(
-            featuresCol="features", labelCol=label, layers=[len(cols), width, width // 2, 2],
-            maxIter=epochs, blockSize=batch, seed=seed, solver="l-bfgs")
-        model = mlp.fit(fit_rows)
-        acc = model.transform(held).agg(
-            F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0]
-        return width, (acc if acc is not None else 0.0), model
-
-    with ThreadPoolExecutor(FIT_THREADS) as pool:
-        results = list(pool.map(run, widths))
-    best_acc = max(a for _, a, _ in results)
-    width, _, model = min((r for r in results if r[1] == best_acc), key=lambda r: r[0])
-    inner = _mllib_scorer(model, cols)
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+
+    def features(df: DataFrame):
+        scaled = [(F.col(c).cast("double") - F.lit(stats[c][0])) / F.lit(stats[c][1] or 1.0) for c in cols]
+        return df.withColumn("_x", F.when(complete, F.array(*scaled)))
+
+    parts = prep.holdout_split(features(train.na.drop(subset=[*cols, label])), key, seed, validation, "_part")
+    fit_rows = parts.filter(F.col("_part") == "train").select(F.col(key).alias("key"), F.col("_x").alias("x"), F.col(label).alias("y"))
+    networks = train_networks(fit_rows, widths, epochs, batch, seed)
+    held = parts.filter(F.col("_part") == "test").select(label, network_scores(networks, "_x").alias("_p"))
+    hits = held.agg(*[F.avg((threshold_label(F.col("_p")[i]) == F.col(label)).cast("double")) for i in range(len(networks))]).first()
+    _, width = min((-(hit or 0.0), w) for hit, w in zip(hits, networks))
+    best = {width: networks[width]}
 
     def score(df: DataFrame) -> DataFrame:
-        scored = inner(prep.apply_standard(df, stats)).select(key, "p_paid")
-        return df.join(scored, key, "left")
+        return features(df).withColumn("p_paid", network_scores(best, "_x")[0]).drop("_x")
 
     return score, width
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.offers import threshold_label
 from ledgerlens.operators import metrics, models, neighbours, prep
 from ledgerlens.operators.features import MODEL_FEATURES
+from ledgerlens.operators.full_tree import fit_full_tree
 from ledgerlens.plans.io import write_parquet
 from ledgerlens.plans.ledger_jobs import model_table
 from ledgerlens.plans.sql_fragments import MODEL_TABLE
@@ -162,9 +163,9 @@ def knn_sweep(spark: SparkSession, folder: str, ks=SWEEP_KS, validation_seed: in
 
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Unpruned Gini tree on the test loans."""
+    """Gini tree with pure leaves, at most 30 splits deep, on the test loans."""
     train, test = split_model_table(spark, folder)
-    score = models.fit_decision_tree(train, FEATURES)
+    score = fit_full_tree(train, FEATURES)
     return _finish(spark, "decision_tree", models.predict(score(test)),
                    ("accuracy", "class_report", "roc_auc"))
 
