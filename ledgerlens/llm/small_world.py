@@ -6,8 +6,6 @@ Searches walk down from the top; many queries walk at once, as array operations.
 
 from __future__ import annotations
 
-import io
-
 import numpy as np
 
 from ledgerlens.session import ship_by_value
@@ -21,16 +19,6 @@ class SmallWorld:
     def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]):
         self.vectors, self.layers = vectors, layers
 
-    def to_bytes(self) -> bytes:
-        out = io.BytesIO()
-        np.savez(out, self.vectors, *self.layers)
-        return out.getvalue()
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> SmallWorld:
-        vectors, *layers = np.load(io.BytesIO(data)).values()
-        return cls(vectors, layers)
-
     def _walk(self, links: np.ndarray, queries: np.ndarray, entry: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` nearest nodes that each query reaches in a layer, best first, and their cosines."""
         n = len(queries)

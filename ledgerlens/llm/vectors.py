@@ -9,6 +9,8 @@ by their cosine in double precision.
 
 from __future__ import annotations
 
+import io
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,11 @@ from ledgerlens.llm.small_world import SmallWorld
 from ledgerlens.llm.tables import materialise, read
 from ledgerlens.session import ship_by_value
 
-SHARDS, SHARD_ROWS = 8, 250_000  # shards at least; vectors in a shard at most, on average
-SHARD_BYTES = 1 << 30            # numbers of a shard, in double precision, on average
-QUERY_ROWS = 8192                # queries that search a shard in one task, on average
+SHARDS, SHARD_ROWS = 8, 65_536   # shards at least; vectors in a shard at most, on average
+SHARD_BYTES = 1 << 28            # numbers of a shard, in double precision, on average
+QUERY_ROWS = 32_768              # queries that search a shard in one task, on average
+QUERY_BYTES = 1 << 26            # their numbers, in double precision, on average
+PIECE_BYTES = 1 << 20            # a shard travels in rows of this size
 AUDITED, RECALL = 512, 0.99      # queries of an audit, and the share of links that it must find
 
 
@@ -35,6 +39,21 @@ def _matrix(table: pa.Table, name: str) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
 
+def to_pieces(**arrays: np.ndarray) -> list[bytes]:
+    """Named arrays as one file, cut into pieces that are small enough for rows."""
+    out = io.BytesIO()
+    np.savez(out, **arrays)
+    data = out.getbuffer()
+    return [bytes(data[at:at + PIECE_BYTES]) for at in range(0, len(data), PIECE_BYTES)]
+
+
+def from_pieces(pieces: pa.Table) -> dict[str, np.ndarray]:
+    """The arrays of ``to_pieces``, from rows with ``piece`` (its number) and ``data`` in any order."""
+    data = pieces.sort_by("piece").column("data")
+    with np.load(io.BytesIO(b"".join(part.as_buffer() for part in data))) as file:
+        return dict(file)
+
+
 def linked(graph: SmallWorld, queries: np.ndarray, least: float, beam: int):
     """For each query, its number and the nodes with a cosine of about ``least`` or more.
 
@@ -106,7 +125,8 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
                .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")))
     classes = materialise(classes.join(keyed.select(F.col("vec_id").alias("id"), "embedding"), "id"), "vector-classes")
     n, numbers = classes.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("embedding").cast("long")), F.lit(0))).first()
-    shards, blocks = max(SHARDS, -(-n // SHARD_ROWS), -(-8 * numbers // SHARD_BYTES)), max(1, -(-n // QUERY_ROWS))
+    shards = max(SHARDS, -(-n // SHARD_ROWS), -(-8 * numbers // SHARD_BYTES))
+    blocks = max(1, -(-n // QUERY_ROWS), -(-8 * numbers // QUERY_BYTES))
     base = F.size("embedding").cast("long") * shards
     dealt = classes.select("id", "copies", "embedding", (base + F.pmod(F.xxhash64("id"), F.lit(shards))).alias("shard"))
 
@@ -115,27 +135,28 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         order = np.random.default_rng(7).permutation(len(ids))
         raw = _matrix(table, "embedding")[order]
         graph = SmallWorld.build(_unit(raw).astype(np.float32))
-        return pa.table({"shard": table.column("shard")[:1], "ids": [ids[order].tobytes()], "raw": [raw.tobytes()],
-                         "copies": [table.column("copies").to_numpy()[order].tobytes()], "graph": [graph.to_bytes()],
-                         "beam": pa.array([audited_beam(graph, least)], pa.int32())})
+        single = raw.astype(np.float32)  # half the size, where that loses nothing
+        pieces = to_pieces(ids=ids[order], copies=table.column("copies").to_numpy()[order], beam=audited_beam(graph, least),
+                           raw=single if (single == raw).all() else raw, **{f"layer{i}": x for i, x in enumerate(graph.layers)})
+        return pa.table({"shard": pa.array([table.column("shard")[0].as_py()] * len(pieces), pa.int64()),
+                         "piece": pa.array(range(len(pieces)), pa.int32()), "data": pa.array(pieces, pa.binary())})
 
-    graphs = materialise(dealt.groupBy("shard").applyInArrow(
-        build, "shard long, ids binary, raw binary, copies binary, graph binary, beam int"), "vector-graphs")
+    graphs = materialise(dealt.groupBy("shard").applyInArrow(build, "shard long, piece int, data binary"), "vector-graphs")
     everywhere = (classes.select("id", "embedding", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block"),
                                  F.explode(F.sequence(base, base + shards - 1)).alias("shard")))
 
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         if not index.num_rows or not queries.num_rows:
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        shard = index.to_pylist()[0]
-        members, own = np.frombuffer(shard["ids"], np.int64), queries.column("id").to_numpy()
-        copies = np.frombuffer(shard["copies"], np.int64)
-        raw = _unit(np.frombuffer(shard["raw"], np.float64).reshape(len(members), -1))
+        shard = from_pieces(index)
+        members, own, copies = shard["ids"], queries.column("id").to_numpy(), shard["copies"]
+        raw = _unit(shard["raw"].astype(np.float64))
+        graph = SmallWorld(raw.astype(np.float32), [shard[f"layer{i}"] for i in range(len(shard) - 4)])
         unit = _unit(_matrix(queries, "embedding"))
         counts = np.zeros(len(own), np.int64)
 
         def confirmed():
-            for i, found in linked(SmallWorld.from_bytes(shard["graph"]), unit.astype(np.float32), least, shard["beam"]):
+            for i, found in linked(graph, unit.astype(np.float32), least, int(shard["beam"])):
                 found = found[(raw[found] @ unit[i] >= least) & (members[found] != own[i])]
                 counts[i] = copies[found].sum()
                 if len(found):

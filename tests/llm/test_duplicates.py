@@ -226,3 +226,15 @@ def test_small_shards_are_searched_through_their_graph(monkeypatch):
     found = {(int(i), int(j)) for i, near in vectors.linked(graph, points, 0.95, vectors.audited_beam(graph, 0.95)) for j in near}
     true = {(int(i), int(j)) for i, j in np.argwhere(points @ points.T >= 0.95)}
     assert searched[-1] == 100 and found == true
+
+
+def test_shards_travel_in_small_rows(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PIECE_BYTES", 5000)
+    written, materialise = {}, vectors.materialise
+    monkeypatch.setattr(vectors, "materialise", lambda df, name: written.setdefault(name, materialise(df, name)))
+    points = np.random.default_rng(5).normal(size=(500, 16)).repeat(2, axis=0) + 0.001 * np.arange(1000)[:, None] % 0.002
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    assert {r["n_links"] for r in vectors.similar_vectors(rows).collect()} == {1}
+    graphs = written["vector-graphs"]
+    sizes = graphs.selectExpr(*[f"max(length({name})) AS {name}" for name, kind in graphs.dtypes if kind == "binary"]).first()
+    assert 0 < max(sizes) <= 5000
