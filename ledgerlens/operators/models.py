@@ -13,9 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import (
-    DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -23,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.offers import threshold_label
 from ledgerlens.operators import prep
+from ledgerlens.operators.forest import fit_forest
 from ledgerlens.operators.logistic_grid import fit_logistic_grid, probability_column
 from ledgerlens.operators.network import network_scores, train_networks
 
@@ -33,7 +32,7 @@ C_GRID = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 # Hidden widths tried by the neural network (second layer is half as wide).
 WIDTHS = tuple(range(100, 951, 50))
 # Candidate thresholds for each feature and node; a column with fewer distinct values has them all.
-TREE_BINS, FOREST_BINS = 1024, 256
+TREE_BINS = 1024
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
@@ -227,14 +226,7 @@ def fit_decision_tree(train: DataFrame, cols: Sequence[str], label: str = "statu
 def fit_random_forest(train: DataFrame, cols: Sequence[str], label: str = "status",
                       trees: int = 500, max_depth: int = 30, seed: int = 42) -> Scorer:
     """Bootstrap forest; each split considers floor(sqrt(features)) random features."""
-    data = assemble(train, cols).filter(F.col("features").isNotNull())
-    subset = str(max(1, int(math.isqrt(len(cols)))))
-    forest = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees,
-                                    featureSubsetStrategy=subset, impurity="gini",
-                                    maxDepth=max_depth, maxBins=FOREST_BINS,
-                                    bootstrap=True, subsamplingRate=1.0, seed=seed,
-                                    maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
-    return _mllib_scorer(forest.fit(data), cols)
+    return fit_forest(train, cols, label, trees, max(1, math.isqrt(len(cols))), max_depth, seed)
 
 
 def fit_neural_net(train: DataFrame, cols: Sequence[str], label: str = "status",

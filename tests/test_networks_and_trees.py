@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from ledgerlens.operators import models
+from ledgerlens.operators import forest, models
+from ledgerlens.operators.forest import grow_random
 from ledgerlens.operators.full_tree import fit_full_tree, grow
 from ledgerlens.operators.network import network_scores, train_networks
 from ledgerlens.plans import model_jobs
@@ -65,3 +66,29 @@ def test_tree_and_network_jobs(spark, data_root):
         assert len(rows) == len(loans) and {r["loan_id"] for r in rows} == loans
         assert all(0 <= r["p_paid"] <= 1 and r["predicted"] == int(r["p_paid"] > 0.5) for r in rows)
     assert {r["width"] for r in rows} <= set(models.WIDTHS)
+
+
+def test_forest_trees_have_pure_leaves_and_random_features():
+    rng = np.random.default_rng(6)
+    points, labels = np.round(rng.random((2000, 3)), 2), rng.integers(0, 2, 2000).astype(float)
+    alike = {tuple(p) for p in points[labels == 0]} & {tuple(p) for p in points[labels == 1]}
+    weight = rng.integers(0, 3, 2000).astype(float)
+    trees = [grow_random(points, labels, weight, 1, 200, np.random.default_rng(i)) for i in range(20)]
+    clear = (weight > 0) & np.array([tuple(p) not in alike for p in points])
+    for tree in trees:
+        assert (tree.share[tree.leaves(points[clear])] == labels[clear]).all()
+    assert {int(tree.feature[0]) for tree in trees} == {0, 1, 2}
+    # With every feature tried and every row counted once, it is the plain Gini tree.
+    plain, same = grow(points, labels, 4), grow_random(points, labels, np.ones(2000), 3, 4, rng)
+    assert np.allclose(np.array(plain.share)[plain.leaves(points)], same.share[same.leaves(points)])
+
+
+def test_forest_is_grown_and_asked_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    rows = [(i, float(a), float(b), int(a + b > 1)) for i, (a, b) in enumerate(rng.random((500, 2)))]
+    df = spark.createDataFrame([*rows, (7, 0.1, 0.1, 0), (900, None, 1.0, 1)], SCHEMA)
+    monkeypatch.setattr(forest, "SCORED_ROWS", 100)
+    scored = forest.fit_forest(df, ["a", "b"], trees=12)(df).collect()
+    assert len(scored) == 501 and np.mean([(r["p_paid"] > 0.5) == r["status"] for r in scored]) > 0.95
+    again = forest.fit_forest(df.repartition(7), ["a", "b"], trees=12)(df)
+    assert shares(again) == {r["loan_id"]: r["p_paid"] for r in scored}
