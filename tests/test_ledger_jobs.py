@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlens.operators import ledger
 from ledgerlens.plans import activity_jobs as ac
 from ledgerlens.plans import analysis_jobs as aj
 from ledgerlens.plans import ledger_jobs as lj
@@ -78,3 +79,10 @@ def test_rank_jobs_on_the_larger_tables(spark, data_root, job, sql):
     # Ranks of recomputed floating-point averages must still match row for row.
     folder = f"{data_root}/sf0.1"
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+def test_copies_are_dropped_after_the_shuffle(spark):
+    rows = ledger.postings(spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "a"), (None, "b")], "trans_id long, type string"))
+    assert rows.count() == 4
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("REPARTITION_BY_COL"):]
