@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 # Never present in text; makes unquoted empty fields the only NULLs on read.
 _READ_NULL_SENTINEL = "\u0000"
+# Rows of a written file, at most: files whose text may hold line breaks are read whole.
+FILE_ROWS = 500_000
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str = "",
@@ -26,7 +28,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str =
     out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("sep", sep)
      .option("encoding", "UTF-8").option("escape", '"').option("nullValue", null_value)
-     .option("emptyValue", '""')
+     .option("emptyValue", '""').option("maxRecordsPerFile", 0 if single_file else FILE_ROWS)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path

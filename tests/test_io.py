@@ -111,3 +111,12 @@ def test_feature_csv_types_are_inferred(spark, scratch):
     types = dict(back.dtypes)
     assert types["loan_id"] == "int" and types["balance_mean"] == "double" and types["disp"] == "int"
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_large_text_tables_are_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "FILE_ROWS", 10)
+    rows = spark.range(95).selectExpr("id", "concat('a\\nb', id) AS note").coalesce(1)
+    back = delimited.csv_round_trip(rows, str(tmp_path / "cut"))
+    assert len(back.inputFiles()) == 10 and sorted(back.collect()) == sorted(rows.collect())
+    whole = delimited.write_delimited(rows, str(tmp_path / "whole"), single_file=True)
+    assert len(spark.read.text(whole).inputFiles()) == 1
