@@ -36,7 +36,9 @@ ship_by_value(__name__)
 # Clusters that the driver merges once no more are left, and clusters of a tile before that.
 WARD_FEW, WARD_TILE = 1024, 8192
 # Points of a tile whose distances to another tile are summed in one group, on average.
-SILHOUETTE_TILE = 16384
+SILHOUETTE_TILE = 4096
+# Points compared with a tile at once: their distances stay in the processor's cache.
+CACHED_ROWS = 16
 
 
 def standardize_sample(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, dict]:
@@ -196,7 +198,7 @@ def _cheapest_partner(cols: Sequence[str]):
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         ref = ref.sort_values("_key")  # of equal costs, the smallest key counts
         keys = ref["_key"].to_numpy(np.int64)
-        for part in chunks(qry) if len(ref) else ():
+        for part in chunks(qry, CACHED_ROWS) if len(ref) else ():
             own = part["_key"].to_numpy(np.int64)
             cost = _merge_costs(part, ref, cols)
             cost[own[:, None] == keys] = np.inf
@@ -305,8 +307,9 @@ def _distance_sums(cols: Sequence[str]):
         names, place = np.unique(ref["_c"].to_numpy(np.int64), return_inverse=True)
         member = np.eye(len(names))[place]
         r_mat = ref[list(cols)].to_numpy(np.float64)
-        sums = [np.sqrt(squared_distances(part[list(cols)].to_numpy(np.float64), r_mat)) @ member
-                for part in chunks(qry)] if len(ref) else []
+        q_mat = qry[list(cols)].to_numpy(np.float64)
+        sums = [np.sqrt(squared_distances(q_mat[at:at + CACHED_ROWS], r_mat)) @ member
+                for at in range(0, len(q_mat), CACHED_ROWS)] if len(ref) else []
         total = np.concatenate(sums).ravel() if sums else np.empty(0)
         times = len(total) // max(1, len(names))
         return pd.DataFrame({"_q": np.repeat(qry["_key"].to_numpy(np.int64)[:times], len(names)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerlens.operators import kmeans_batch, segments
@@ -131,3 +132,12 @@ def test_kmeans_starts_are_distinct_points_whatever_the_partitions(blobs):
     found = [kmeans_batch._starts(rows.repartition(n), ["pc1", "pc2"], [(4, 1), (2, 9), (6, 3)]) for n in (1, 5)]
     assert all(np.array_equal(a, b) for a, b in zip(*found))
     assert [len(np.unique(c, axis=0)) for c in found[0]] == [4, 2, 6]
+
+
+def test_tiles_are_compared_a_few_rows_at_a_time(monkeypatch):
+    sizes, distances = [], segments.squared_distances
+    monkeypatch.setattr(segments, "squared_distances", lambda q, r: sizes.append(len(q)) or distances(q, r))
+    points = pd.DataFrame({"_key": range(600), "_c": [i % 3 for i in range(600)], "_w": 1, "a": [i ** 0.5 for i in range(600)]})
+    assert len(segments._distance_sums(["a"])(points, points)) == 1800
+    assert len(segments._cheapest_partner(["a"])(points, points)) == 600
+    assert max(sizes) <= segments.CACHED_ROWS and sum(sizes) == 1200
