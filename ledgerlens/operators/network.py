@@ -103,7 +103,10 @@ def train_networks(rows: DataFrame, widths: Sequence[int], epochs: int = 50, bat
     shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
     blocks = rows.select("key", "x", "y", shard).groupBy("shard").applyInArrow(
         packed, "shard long, x binary, y binary").checkpoint()
-    tasks = blocks.select("shard", "x", "y", F.explode(F.array(*[F.lit(int(w)) for w in widths])).alias("width"))
+    # One task for each network and shard, the widest networks first.
+    widest = F.array(*[F.lit(int(w)) for w in sorted(widths, reverse=True)])
+    tasks = blocks.select("shard", "x", "y", F.posexplode(widest).alias("place", "width")).withColumn(
+        "task", (F.col("place") * shards + F.col("shard")).cast("int"))
     states = {w: np.stack([new_network(inputs, w, seed), *np.zeros((2, len(new_network(inputs, w, seed))), np.float32)])
               for w in widths}
     steps = dict.fromkeys(widths, 0)
@@ -135,7 +138,7 @@ def train_networks(rows: DataFrame, widths: Sequence[int], epochs: int = 50, bat
                 "width": pa.array([key[0].as_py()], pa.int32()), "part": pa.array([key[1].as_py()], pa.int32()),
                 "steps": [most], "numbers": pa.array([(total / weight).astype(np.float32)], pa.list_(pa.float32()))})
 
-        trained = tasks.repartition(int(shards * len(widths)), "width", "shard").mapInArrow(
+        trained = tasks.repartitionById(int(shards * len(widths)), "task").mapInArrow(
             train, "width int, part int, rows long, steps long, numbers array<float>")
         if shards > 1:
             trained = trained.groupBy("width", "part").applyInArrow(
