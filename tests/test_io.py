@@ -45,6 +45,18 @@ def test_write_by_account_folders(spark, scratch):
     assert sorted(r["trans_id"] for r in one.collect()) == [1, 4, 7]
 
 
+def test_account_store_is_counted_by_its_list_of_folders(spark, scratch):
+    path = os.path.join(scratch, "listed")
+    rows = spark.range(3000).selectExpr("id AS trans_id", "nullif(id % 40, 7) AS account_id", "if(id % 3 = 0, NULL, 'ž') AS bank")
+    account_store.write_by_account(rows.where("account_id < 5"), path)
+    account_store.write_by_account(rows.where("account_id IS NULL OR account_id > 3"), path)
+    counts = account_store.rows_per_account(spark, path)
+    assert all("/_folders/" in file for file in counts.inputFiles())
+    assert dict(counts.collect()) == {k: 75 for k in [None, *range(4, 7), *range(8, 40)]}
+    stored = account_store.read_store(spark, path).select(rows.columns)
+    assert sorted(stored.collect()) == sorted(rows.where("account_id IS NULL OR account_id > 3").collect())
+
+
 def test_ingest_quarantines_bad_rows(spark, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
