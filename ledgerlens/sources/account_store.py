@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.dataset
-import pyarrow.fs
 import pyarrow.parquet
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.session import ship_by_value
+from ledgerlens.sources.files import file_system
 
 # The name that Spark gives to the folder of rows without a key.
 _NO_KEY = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
-    """The file system of ``path``; a URI with one slash gets the three it needs."""
-    if path.startswith("file:/") and not path.startswith("file://"):
-        path = "file://" + path.removeprefix("file:")
-    return pa.fs.FileSystem.from_uri(path)
-
-
 def _write_folders(path: str):
     """Write rows sorted by ``_folder`` into their folders; yields the folders written to.
 
@@ -44,7 +37,7 @@ def _write_folders(path: str):
     a task, so retries leave no row twice.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(path)
+        system, root = file_system(path)
         name, draft = f"part-{TaskContext.get().partitionId():05d}.parquet", f".{uuid.uuid4().hex}"
         folder, writer, done = None, None, []
 
@@ -102,7 +95,7 @@ def read_account_folder(spark: SparkSession, path: str, account_id: int,
 def _count_rows(path: str):
     """The number of rows in the files of each folder."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(path)
+        system, root = file_system(path)
         for batch in batches:
             counts = [pa.dataset.dataset(f"{root}/{folder}", filesystem=system, format="parquet").count_rows()
                       for folder in batch.column("folder").to_pylist()]

@@ -9,8 +9,16 @@ reading uses a sentinel that never occurs in text instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import os
+import shutil
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from ledgerlens.session import checkpoint_dir, run_dir
+from ledgerlens.sources.files import join_files, file_system, is_mounted
 
 # Never present in text; makes unquoted empty fields the only NULLs on read.
 _READ_NULL_SENTINEL = "\u0000"
@@ -22,18 +30,38 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", null_value: str =
                     single_file: bool = False) -> str:
     """Write ``df`` as UTF-8 delimited text with a header (no index column).
 
-    With ``single_file`` only the writing is one task; what makes the rows still
-    runs in parallel.
+    With ``single_file`` the rows are written in parts, which tasks then copy to their
+    places in the one file.  Stores that can't write a file at several places (object
+    stores, HDFS) get it from a single task.
     """
-    out = df.repartition(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("sep", sep)
-     .option("encoding", "UTF-8").option("escape", '"').option("nullValue", null_value)
-     .option("emptyValue", '""').option("maxRecordsPerFile", 0 if single_file else FILE_ROWS)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    parallel = single_file and is_mounted(path) and is_mounted(checkpoint_dir(df.sparkSession))
+
+    def write(rows: DataFrame, folder: str, header: bool = True) -> None:
+        (rows.write.mode("overwrite").option("header", header).option("sep", sep)
+         .option("encoding", "UTF-8").option("escape", '"').option("nullValue", null_value)
+         .option("emptyValue", '""').option("maxRecordsPerFile", 0 if single_file else FILE_ROWS)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(folder))
+
+    if not parallel:
+        write(df.repartition(1) if single_file else df, path)
+        return path
+    spark, staged = df.sparkSession, run_dir(df.sparkSession, "delimited-parts")
+    write(spark.createDataFrame([], df.schema).coalesce(1), f"{staged}/header")
+    write(df, f"{staged}/rows", header=False)
+    # Without rows this only makes the folder, or empties that of an earlier table.
+    spark.createDataFrame([], "part int, row int").write.mode("overwrite").partitionBy("part").csv(path)
+    target = os.path.join(file_system(path)[1], f"part-00000-{uuid.uuid4()}.csv")
+    join_files(spark, _data_files(f"{staged}/header") + _data_files(f"{staged}/rows"), target)
+    shutil.rmtree(file_system(staged)[1])
     return path
 
 
+def _data_files(folder: str) -> list[str]:
+    where = file_system(folder)[1]
+    return sorted(os.path.join(where, name) for name in os.listdir(where) if name.startswith("part-"))
+
+
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
                    null_value: str | None = None, corrupt_column: str | None = None,
                    multiline: bool = True) -> DataFrame:
@@ -70,3 +98,17 @@ def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as comma-separated files with a header and read them back with its schema."""
     write_delimited(df, path)
     return read_delimited(df.sparkSession, path, df.schema)
+
+
+def export_file(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as one comma-separated file with a header and return that file read back.
+
+    Many tasks read it, unless a text holds a line break: then one reads it whole.
+    """
+    texts = [F.coalesce(F.col(f.name).rlike("[\\r\\n]"), F.lit(False)) for f in df.schema if isinstance(f.dataType, StringType)]
+    if not texts:
+        return read_delimited(df.sparkSession, write_delimited(df, path, single_file=True), df.schema, multiline=False)
+    seen = Observation()
+    broken = F.max(F.array_max(F.array(*texts))).alias("broken")
+    write_delimited(df.observe(seen, broken), path, single_file=True)
+    return read_delimited(df.sparkSession, path, df.schema, multiline=bool(seen.get["broken"]))

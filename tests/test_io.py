@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.features import account_features
 from ledgerlens.operators.ledger import postings
-from ledgerlens.sources import account_store, bank_files, delimited, keyed_table
+from ledgerlens.sources import account_store, bank_files, delimited, files, keyed_table
 from ledgerlens.sources.schemas import LOAN, TRANS
 from ledgerlens.streaming import ledger_stream
 
@@ -132,3 +132,21 @@ def test_large_text_tables_are_cut_into_files(spark, tmp_path, monkeypatch):
     assert len(back.inputFiles()) == 10 and sorted(back.collect()) == sorted(rows.collect())
     whole = delimited.write_delimited(rows, str(tmp_path / "whole"), single_file=True)
     assert len(spark.read.text(whole).inputFiles()) == 1
+
+
+def test_one_file_is_written_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "PIECE", 1000)
+    # Made-up texts: absent, empty, quoted and, in the second table only, with a line break.
+    rows = spark.range(0, 5000, 1, 7).selectExpr("id", "element_at(array(NULL, '', ' ž', 'a,\"b\"'), int(id % 4) + 1) AS note")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    try:
+        for name, table, split in (("plain", rows, True), ("broken", rows.selectExpr("id", "concat(note, '\\n') AS note"), False)):
+            back = delimited.export_file(table, str(tmp_path / name))
+            assert len(back.inputFiles()) == 1 and (back.rdd.getNumPartitions() > 1) == split
+            assert sorted(back.collect(), key=str) == sorted(table.collect(), key=str)
+            assert len(list((tmp_path / name).glob("part-*"))) == 1
+        assert delimited.export_file(rows.limit(0), str(tmp_path / "none")).count() == 0
+        assert next((tmp_path / "none").glob("part-*")).read_text() == "id,note\n"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
