@@ -12,7 +12,7 @@ from ledgerlens.plans.io import write_parquet
 from ledgerlens.plans.ledger_jobs import loan_feature_rows, offer_candidate_rows
 from ledgerlens.plans.model_jobs import fit_pruned_tree, materialize, split_model_table
 from ledgerlens.session import run_dir
-from ledgerlens.sources.delimited import read_delimited, write_delimited
+from ledgerlens.sources.delimited import export_file
 from ledgerlens.sources.tables import BankTables
 
 FEATURES = list(MODEL_FEATURES)
@@ -63,8 +63,7 @@ def score_applications(spark: SparkSession, folder: str) -> DataFrame:
     rows = features.scoring_table(ledger.postings(t.trans, ledger.FEATURE_INPUT), ledger.distinct_loans(t.loan))
     out = score(rows).select(F.col("loan_id").alias("Id"),
                              (1 - F.col("p_paid")).cast("double").alias("Predicted"))
-    path = write_delimited(out, run_dir(spark, "score_applications"), single_file=True)
-    return read_delimited(spark, path, out.schema)
+    return export_file(out, run_dir(spark, "score_applications"))
 
 
 # Features of the two-model scoring job.
@@ -87,8 +86,7 @@ def score_two_models(spark: SparkSession, folder: str) -> DataFrame:
     for name, score in fitted.items():
         result = score(scoring).select(F.col("loan_id").alias("Id"),
                                        (1 - F.col("p_paid")).cast("double").alias("Predicted"))
-        path = write_delimited(result, f"{base}/{name}", single_file=True)
-        outs.append(read_delimited(spark, path, result.schema).select(F.lit(name).alias("model"), "Id", "Predicted"))
+        outs.append(export_file(result, f"{base}/{name}").select(F.lit(name).alias("model"), "Id", "Predicted"))
     return outs[0].unionByName(outs[1])
 
 
