@@ -2,12 +2,13 @@
 
 ``ingest_ledger``: postings arrive as files; copies of a ``trans_id`` may come
 any number of micro-batches after the original, and late postings carry old
-dates, so no watermark can bound the de-duplication: the state store keeps
-every ``trans_id`` seen (use the RocksDB provider, which keeps state on disk).
-The file sink and the checkpoint make the output exactly-once across stops
-and restarts.
+dates, so no watermark can bound the de-duplication.  The ledger itself is the
+memory: each micro-batch looks its ``trans_id``s up there and is written under
+``batch=<id>`` without those found.  A replayed batch looks at earlier batches only
+and overwrites its own folder, so the ledger is exactly-once across stops and
+restarts, and no executor holds the ids in its state.
 
-``stream_account_features``: the same de-duplicated stream feeds a streaming
+``stream_account_features``: the same de-duplicated postings feed a streaming
 aggregation per account.  In update mode each micro-batch emits the new
 feature row of every account it touched; ``foreachBatch`` writes those rows
 under ``batch=<id>`` (overwriting that batch's folder, so a replayed batch is
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.dates import months_30d, yymmdd_to_date
 from ledgerlens.functions.ledger import signed_amount
 from ledgerlens.operators.features import ACCOUNT_FEATURES
+from ledgerlens.operators.ledger import FEATURE_INPUT
 from ledgerlens.sources.schemas import TRANS
 
 
@@ -35,6 +37,25 @@ def posting_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
     return reader.parquet(source_dir)
 
 
+def _append_new(postings: DataFrame, target_dir: str, checkpoint: str) -> StreamingQuery:
+    """Append each new ``trans_id`` of a stream once to the Parquet table at ``target_dir``."""
+    target, schema = target_dir.rstrip("/"), postings.schema
+    # An empty first batch, so that there is always a table to look in.
+    postings.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(f"{target}/batch=-1")
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        stored = rows.sparkSession.read.schema(schema).parquet(target).where(F.col("batch") < batch_id)
+        # Looking for the batch's ids in the ledger, not the other way round, lets a small batch be broadcast.
+        known = stored.select(F.col("trans_id").alias("_known"))
+        own = rows.select(F.col("trans_id").alias("_own"))
+        known = known.join(own, F.col("_known").eqNullSafe(F.col("_own")), "left_semi")
+        (rows.dropDuplicates(["trans_id"]).join(known, F.col("trans_id").eqNullSafe(F.col("_known")), "left_anti")
+         .write.mode("overwrite").parquet(f"{target}/batch={batch_id}"))
+
+    return (postings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def ingest_ledger(spark: SparkSession, source_dir: str, target_dir: str, checkpoint: str,
                   files_per_batch: int | None = None) -> StreamingQuery:
     """Append each new ``trans_id`` once to the Parquet ledger at ``target_dir``.
@@ -42,10 +63,12 @@ def ingest_ledger(spark: SparkSession, source_dir: str, target_dir: str, checkpo
     Runs until the files present are processed (``availableNow``); run it
     again, with the same checkpoint, to pick up files that arrived since.
     """
-    deduped = posting_stream(spark, source_dir, files_per_batch).dropDuplicates(["trans_id"])
-    return (deduped.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(target_dir))
+    return _append_new(posting_stream(spark, source_dir, files_per_batch), target_dir, checkpoint)
+
+
+def read_ledger(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The postings ingested so far."""
+    return spark.read.schema(TRANS).parquet(target_dir).drop("batch")
 
 
 def _feature_aggregates():
@@ -64,16 +87,23 @@ def _feature_aggregates():
 
 def stream_account_features(spark: SparkSession, source_dir: str, table_dir: str,
                             checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
-    """Keep one feature row per account current in ``table_dir`` as postings stream in."""
-    deduped = posting_stream(spark, source_dir, files_per_batch).dropDuplicates(["trans_id"])
-    features = deduped.groupBy("account_id").agg(*_feature_aggregates()).select(
+    """Keep one feature row per account current in ``table_dir`` as postings stream in.
+
+    First takes in the files present, ``files_per_batch`` at a time, into a ledger kept
+    with the checkpoint, then starts the aggregation over what is new there.
+    """
+    checkpoint = checkpoint.rstrip("/")
+    postings = posting_stream(spark, source_dir, files_per_batch).select("trans_id", *FEATURE_INPUT)
+    _append_new(postings, f"{checkpoint}/postings", f"{checkpoint}/ingest").awaitTermination()
+    new = spark.readStream.schema(postings.schema).parquet(f"{checkpoint}/postings")
+    features = new.groupBy("account_id").agg(*_feature_aggregates()).select(
         "account_id", *ACCOUNT_FEATURES[:-1], months_30d("_first", "_last").alias("date_diff"))
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
 
     return (features.writeStream.outputMode("update").foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", f"{checkpoint}/features").trigger(availableNow=True).start())
 
 
 def current_account_features(spark: SparkSession, table_dir: str) -> DataFrame:

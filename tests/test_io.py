@@ -115,6 +115,19 @@ def test_streams_drop_late_copies_and_survive_restart(spark, scratch):
     assert F is not None
 
 
+def test_ingest_looks_ids_up_in_the_ledger_and_keeps_no_state(spark, tmp_path):
+    source, ledger, checkpoint = (str(tmp_path / name) for name in ("src", "ledger", "checkpoint"))
+    # Made-up postings: each file repeats ids of the one before, and its own.
+    for first in (0, 5, 10):
+        rows = spark.range(first, first + 10).selectExpr("id AS trans_id", "id % 3 AS account_id", "930101 AS date", "'credit' AS type")
+        rows.union(rows).coalesce(1).write.mode("append").parquet(source)
+        query = ledger_stream.ingest_ledger(spark, source, ledger, checkpoint, files_per_batch=1)
+        query.awaitTermination()
+        assert all(not p["stateOperators"] for p in query.recentProgress)
+    stored = ledger_stream.read_ledger(spark, ledger)
+    assert stored.columns == TRANS.names and sorted(r["trans_id"] for r in stored.collect()) == list(range(20))
+
+
 def test_feature_csv_types_are_inferred(spark, scratch):
     df = spark.createDataFrame([(1, 2.5, "a", None), (2, None, "b", 7)],
                                "loan_id int, balance_mean double, tag string, disp int")
