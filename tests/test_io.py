@@ -128,6 +128,19 @@ def test_ingest_looks_ids_up_in_the_ledger_and_keeps_no_state(spark, tmp_path):
     assert stored.columns == TRANS.names and sorted(r["trans_id"] for r in stored.collect()) == list(range(20))
 
 
+def test_feature_stream_keeps_state_for_accounts_only(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / name) for name in ("src", "features", "checkpoint"))
+    # Made-up postings, each sent twice.
+    rows = spark.range(60).selectExpr("id AS trans_id", "id % 3 AS account_id", "930101 AS date", "'credit' AS type", "1D AS amount")
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        query = ledger_stream.stream_account_features(spark, source, table, checkpoint)
+        query.awaitTermination()
+        assert all(state["numRowsTotal"] <= 3 for p in query.recentProgress for state in p["stateOperators"])
+    found = ledger_stream.current_account_features(spark, table).select("account_id", "num_transactions")
+    assert dict(found.collect()) == {0: 20, 1: 20, 2: 20}
+
+
 def test_feature_csv_types_are_inferred(spark, scratch):
     df = spark.createDataFrame([(1, 2.5, "a", None), (2, None, "b", 7)],
                                "loan_id int, balance_mean double, tag string, disp int")
