@@ -11,10 +11,12 @@ back to the runs, whose documents add them up.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -30,6 +32,7 @@ from ledgerlens.session import ship_by_value
 SLICES = 64            # slices of the first side's ids
 RUN_BYTES = 8_000_000  # bytes of text in a run, at least, unless its task has no more
 MERGED_RUNS = 1024     # runs that one task merges, on average
+KNOWN_WORDS = 500_000  # words whose ids an encoder remembers, about
 SIDE = 1 << 32         # a pair is the first side's id times this, plus the second side's id
 
 Encoder = Callable[[list[str]], list[list[int]]]
@@ -46,6 +49,44 @@ def _unpacked(data: bytes, columns: int = 2) -> np.ndarray:
     return table
 
 
+def _by_word(tokenizer) -> bool:
+    """Whether no token reaches from a visible character over the space after it, and words don't affect each other."""
+    parts = json.loads(tokenizer.to_str())
+    before, model = parts["pre_tokenizer"] or {}, parts["model"]
+    return (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not parts["normalizer"]
+            and model["type"] == "BPE" and not model["dropout"] and all(t["special"] for t in parts["added_tokens"]))
+
+
+def _word_encoder(encode: Encoder, lengths: np.ndarray) -> Encoder:
+    """Encode texts word by word and remember the ids of words, most of which come again.
+
+    New words are encoded as one text and told apart by the bytes of their tokens.
+    """
+    cut, known = re.compile("(?<=[!-~])(?= )").split, {}
+
+    def learn(words: list[str]) -> None:
+        ids = tuple(encode(["".join(words)])[0])
+        ends = np.cumsum(lengths[np.array(ids, np.int64)])
+        wanted = np.cumsum([len(word.encode()) for word in words])
+        at = np.searchsorted(ends, wanted)
+        if at[-1] < len(ends) and (ends[at] == wanted).all():
+            at = (at + 1).tolist()
+            known.update(zip(words, map(ids.__getitem__, map(slice, [0, *at], at))))
+        else:  # a tokenizer that leaves bytes out
+            known.update(zip(words, encode(words)))
+
+    def run(texts: list[str]) -> list[list[int]]:
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        words = [cut(text) for text in texts]
+        last = encode([text.pop() for text in words])
+        if new := list(set().union(*words).difference(known)):
+            learn(new)
+        return [[*chain.from_iterable(map(known.__getitem__, text)), *end] for text, end in zip(words, last)]
+
+    return run
+
+
 def byte_level_encoder(path: str) -> tuple[Encoder, list[bytes]]:
     """Encoder and token bytes of a byte-level file of the ``tokenizers`` library."""
     from tokenizers import Tokenizer
@@ -57,8 +98,13 @@ def byte_level_encoder(path: str) -> tuple[Encoder, list[bytes]]:
     hidden = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
     letters = {chr(b): b for b in range(256) if b not in hidden} | {chr(256 + i): b for i, b in enumerate(hidden)}
     entries = {i: bytes(letters.get(c, 63) for c in word) for word, i in tokenizer.get_vocab().items()}
-    return (lambda texts: [e.ids for e in tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)],
-            [entries.get(i, b"") for i in range(max(entries) + 1)])
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    token_bytes = [entries.get(i, b"") for i in range(max(entries) + 1)]
+    run = _word_encoder(encode, np.array([*map(len, token_bytes)])) if _by_word(tokenizer) else encode
+    return lambda texts: run([" " + t for t in texts]), token_bytes
 
 
 def piece_encoder(path: str) -> tuple[Encoder, list[bytes]]:
@@ -83,14 +129,21 @@ def align(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray)
     return group_a, group_b, left, right
 
 
-def written_groups(a: list[int], b: list[int], group_a: np.ndarray, group_b: np.ndarray) -> str:
-    """All groups in order, as ``a1,a2|b1;a3|b2,b3``."""
-    out, at_a, at_b = [], 0, 0
-    texts_a, texts_b = list(map(str, a)), list(map(str, b))
-    for end_a, end_b in zip(np.cumsum(np.bincount(group_a)).tolist(), np.cumsum(np.bincount(group_b)).tolist()):
-        out.append(",".join(texts_a[at_a:end_a]) + "|" + ",".join(texts_b[at_b:end_b]))
-        at_a, at_b = end_a, end_b
-    return ";".join(out)
+def separated(ids: int) -> list[bytes]:
+    """Each id below ``ids`` in decimal, followed by a comma, a bar and a semicolon in turn."""
+    return [b"%d%c" % (i, end) for i in range(ids) for end in b",|;"]
+
+
+def written_groups(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, texts: list[bytes]) -> bytes:
+    """All groups in order, as ``a1,a2|b1;a3|b2,b3``; ``texts`` are the ``separated`` ids."""
+    ends_a, ends_b = np.cumsum(np.bincount(group_a)), np.cumsum(np.bincount(group_b))
+    coded_a, coded_b = a * 3, b * 3
+    coded_a[ends_a - 1] += 1
+    coded_b[ends_b - 1] += 2
+    coded = np.empty(len(a) + len(b), np.int64)
+    coded[np.arange(len(a)) + np.append(0, ends_b)[group_a]] = coded_a
+    coded[np.arange(len(b)) + ends_a[group_b]] = coded_b
+    return b"".join(itemgetter(*coded.tolist())(texts))[:-1]
 
 
 def _run_row(number: int, docs: list[tuple], pairs: list[np.ndarray], links: list[np.ndarray]) -> dict:
@@ -117,6 +170,7 @@ def _runs(first: str, second: str):
         encode_a, bytes_a = byte_level_encoder(first)
         encode_b, bytes_b = piece_encoder(second)
         length_a, length_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (bytes_a, bytes_b))
+        texts = separated(max(len(bytes_a), len(bytes_b)))
         number, size, state = TaskContext.get().partitionId() << 32, 0, ([], [], [])
 
         for batch in batches:
@@ -126,7 +180,7 @@ def _runs(first: str, second: str):
                     whole = (" " + text).encode()
                     size += len(whole)
                     docs, pairs, links = state
-                    if not text or b"".join([bytes_a[i] for i in a]) != whole or b"".join([bytes_b[i] for i in b]) != whole:
+                    if not text or b"".join(map(bytes_a.__getitem__, a)) != whole or b"".join(map(bytes_b.__getitem__, b)) != whole:
                         docs.append(dict(zip((n for n, _ in DOC), (doc_id, 0, 0, 0, 0, "", 0))))
                         continue
                     ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
@@ -134,7 +188,7 @@ def _runs(first: str, second: str):
                     linked, times = np.unique(ids_a[left] * SIDE + ids_b[right], return_counts=True)
                     pairs.append(linked)
                     links.append(times)
-                    digest = sha256(written_groups(a, b, group_a, group_b).encode()).hexdigest()
+                    digest = sha256(written_groups(ids_a, ids_b, group_a, group_b, texts)).hexdigest()
                     docs.append(dict(zip((n for n, _ in DOC), (doc_id, len(a), len(b), int(group_a[-1]) + 1, len(left),
                                                                digest, len(linked)))))
                 if size >= RUN_BYTES:

@@ -7,6 +7,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from ledgerlens.llm import alignment
@@ -64,3 +65,17 @@ def test_odd_texts_and_many_small_runs(spark, monkeypatch):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, run string")
     assert sorted(map(tuple, alignment.aligned_tokens(docs, *FILES).collect()), key=repr) == expected(rows)
     assert alignment.aligned_tokens(docs.limit(0), *FILES).count() == 0
+
+
+def test_known_words_are_not_encoded_again():
+    seen = []
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        seen.extend(texts)
+        return [list(text.encode()) for text in texts]
+
+    run = alignment._word_encoder(encode, np.ones(256, int))
+    texts = [" the cat sat", "  the\ncat é  sat ", " the cat sat", " "]
+    for _ in range(2):
+        assert run(texts) == [list(text.encode()) for text in texts]
+    assert sum("cat" in text for text in seen) <= 2
