@@ -13,7 +13,7 @@ import os
 import shutil
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -105,10 +105,12 @@ def export_file(df: DataFrame, path: str) -> DataFrame:
 
     Many tasks read it, unless a text holds a line break: then one reads it whole.
     """
-    texts = [F.coalesce(F.col(f.name).rlike("[\\r\\n]"), F.lit(False)) for f in df.schema if isinstance(f.dataType, StringType)]
-    if not texts:
-        return read_delimited(df.sparkSession, write_delimited(df, path, single_file=True), df.schema, multiline=False)
-    seen = Observation()
-    broken = F.max(F.array_max(F.array(*texts))).alias("broken")
-    write_delimited(df.observe(seen, broken), path, single_file=True)
-    return read_delimited(df.sparkSession, path, df.schema, multiline=bool(seen.get["broken"]))
+    spark = df.sparkSession
+    write_delimited(df, path, single_file=True)
+    broken = False
+    if any(isinstance(f.dataType, StringType) for f in df.schema):
+        # A row that ends within a text leaves a quote open, so its first line has an odd number of them.
+        line = F.col("value")
+        quotes = F.length(line) - F.length(F.translate(line, '"', ""))
+        broken = not spark.read.option("lineSep", "\n").text(path).where((quotes % 2 == 1) | line.contains("\r")).isEmpty()
+    return read_delimited(spark, path, df.schema, multiline=broken)
