@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.dates import months_30d, yymmdd_to_date
 from ledgerlens.functions.ledger import signed_amount
 from ledgerlens.operators.features import ACCOUNT_FEATURES
-from ledgerlens.operators.ledger import FEATURE_INPUT
 from ledgerlens.sources.schemas import TRANS
 
 
@@ -45,11 +44,12 @@ def _append_new(postings: DataFrame, target_dir: str, checkpoint: str) -> Stream
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         stored = rows.sparkSession.read.schema(schema).parquet(target).where(F.col("batch") < batch_id)
-        # Looking for the batch's ids in the ledger, not the other way round, lets a small batch be broadcast.
-        known = stored.select(F.col("trans_id").alias("_known"))
-        own = rows.select(F.col("trans_id").alias("_own"))
-        known = known.join(own, F.col("_known").eqNullSafe(F.col("_own")), "left_semi")
-        (rows.dropDuplicates(["trans_id"]).join(known, F.col("trans_id").eqNullSafe(F.col("_known")), "left_anti")
+        # An id may be missing once; equality alone doesn't see that it is there already.
+        if not stored.where(F.col("trans_id").isNull()).isEmpty():
+            rows = rows.where(F.col("trans_id").isNotNull())
+        # One shuffle of the batch by id serves both steps.  Copies are few, so none are looked for before it.
+        (rows.repartition("trans_id").dropDuplicates(["trans_id"])
+         .join(stored.select("trans_id"), "trans_id", "left_anti").select(*schema.names)
          .write.mode("overwrite").parquet(f"{target}/batch={batch_id}"))
 
     return (postings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -72,7 +72,7 @@ def read_ledger(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def _feature_aggregates():
-    a = signed_amount()
+    a = F.col("amount")
     neg = F.when(a < 0, a)
     day = yymmdd_to_date("date")
     return [
@@ -90,10 +90,12 @@ def stream_account_features(spark: SparkSession, source_dir: str, table_dir: str
     """Keep one feature row per account current in ``table_dir`` as postings stream in.
 
     First takes in the files present, ``files_per_batch`` at a time, into a ledger kept
-    with the checkpoint, then starts the aggregation over what is new there.
+    with the checkpoint, then starts the aggregation over what is new there.  That ledger
+    holds signed amounts instead of text, so copies are dropped by hashing, not by sorting.
     """
     checkpoint = checkpoint.rstrip("/")
-    postings = posting_stream(spark, source_dir, files_per_batch).select("trans_id", *FEATURE_INPUT)
+    postings = posting_stream(spark, source_dir, files_per_batch).select(
+        "trans_id", "account_id", "date", signed_amount().alias("amount"), "balance")
     _append_new(postings, f"{checkpoint}/postings", f"{checkpoint}/ingest").awaitTermination()
     new = spark.readStream.schema(postings.schema).parquet(f"{checkpoint}/postings")
     features = new.groupBy("account_id").agg(*_feature_aggregates()).select(

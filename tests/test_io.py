@@ -141,6 +141,19 @@ def test_feature_stream_keeps_state_for_accounts_only(spark, tmp_path):
     assert dict(found.collect()) == {0: 20, 1: 20, 2: 20}
 
 
+def test_feature_stream_keeps_numbers_only_and_a_missing_id_once(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / name) for name in ("src", "features", "checkpoint"))
+    # Made-up postings, one of them without an id, each sent twice.
+    rows = spark.range(9).selectExpr("nullif(id, 0) AS trans_id", "1L AS account_id", "930101 AS date", "'withdrawal' AS type", "2D AS amount")
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        ledger_stream.stream_account_features(spark, source, table, checkpoint).awaitTermination()
+    found = ledger_stream.current_account_features(spark, table).first()
+    assert (found["num_transactions"], found["total_withdrawn"]) == (9, 18)
+    # Copies of rows with text can only be dropped by sorting whole batches.
+    assert "string" not in dict(spark.read.parquet(f"{checkpoint}/postings").dtypes).values()
+
+
 def test_feature_csv_types_are_inferred(spark, scratch):
     df = spark.createDataFrame([(1, 2.5, "a", None), (2, None, "b", 7)],
                                "loan_id int, balance_mean double, tag string, disp int")
