@@ -1,7 +1,9 @@
 """How two tokenizers cut the same texts, and which of their tokens go together.
 
 Tokens of both sides that cover the same bytes form a group and are linked.  A
-linked pair counts once for each document.  Documents are tokenised in runs; a run
+linked pair counts once for each document.  Where neither side's tokens reach over the
+space between two words, groups don't either: each word is then tokenised and linked
+once, and a document adds up its words.  Documents are tokenised in runs; a run
 notes its pairs in sorted, compressed parts, one for each slice of the first
 side's ids.  Each slice is merged over all runs with a heap, in order of the first
 side's id, which yields the counts and each id's highest one.  The counts then go
@@ -16,7 +18,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import chain, groupby
+from itertools import chain, compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -30,10 +32,11 @@ from ledgerlens.llm.tables import ids_and_text, materialise, read
 from ledgerlens.session import ship_by_value
 
 SLICES = 64            # slices of the first side's ids
-RUN_BYTES = 8_000_000  # bytes of text in a run, at least, unless its task has no more
+RUN_BYTES = 8_000_000  # characters of text in a run, at least, unless its task has no more
 MERGED_RUNS = 1024     # runs that one task merges, on average
-KNOWN_WORDS = 500_000  # words whose ids an encoder remembers, about
-SIDE = 1 << 32         # a pair is the first side's id times this, plus the second side's id
+KNOWN_WORDS = 500_000  # words whose tokens are remembered, about
+TEXTS = 256            # texts that are aligned together
+SIDE = 1 << 22         # a pair is the first side's id times this, plus the second side's id
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
@@ -87,8 +90,8 @@ def _word_encoder(encode: Encoder, lengths: np.ndarray) -> Encoder:
     return run
 
 
-def byte_level_encoder(path: str) -> tuple[Encoder, list[bytes]]:
-    """Encoder and token bytes of a byte-level file of the ``tokenizers`` library."""
+def _byte_level(path: str) -> tuple[Encoder, list[bytes], bool]:
+    """Plain encoder and token bytes of a byte-level file, and whether it treats words alone."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -102,19 +105,40 @@ def byte_level_encoder(path: str) -> tuple[Encoder, list[bytes]]:
     def encode(texts: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    token_bytes = [entries.get(i, b"") for i in range(max(entries) + 1)]
-    run = _word_encoder(encode, np.array([*map(len, token_bytes)])) if _by_word(tokenizer) else encode
+    return encode, [entries.get(i, b"") for i in range(max(entries) + 1)], _by_word(tokenizer)
+
+
+def _remembering(encode: Encoder, token_bytes: list[bytes], by_word: bool) -> Encoder:
+    return _word_encoder(encode, np.array([*map(len, token_bytes)])) if by_word else encode
+
+
+def byte_level_encoder(path: str) -> tuple[Encoder, list[bytes]]:
+    """Encoder and token bytes of a byte-level file of the ``tokenizers`` library."""
+    encode, token_bytes, by_word = _byte_level(path)
+    run = _remembering(encode, token_bytes, by_word)
     return lambda texts: run([" " + t for t in texts]), token_bytes
 
 
-def piece_encoder(path: str) -> tuple[Encoder, list[bytes]]:
-    """Encoder and token bytes of a ``sentencepiece`` model that puts a space before the text."""
+def _pieces(path: str) -> tuple[Encoder, list[bytes], bool]:
+    """Encoder and token bytes of a ``sentencepiece`` model, and whether it treats words alone.
+
+    It does if no piece holds a space after another character and scores are whole
+    numbers, as those of merges are.  Rules that rewrite a visible character together with
+    the space after it would break that; none of the library's own rule sets has any.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
+    every = range(len(model))
     pieces = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode()
-              for i, p in enumerate(model.id_to_piece(list(range(len(model)))))]
-    return lambda texts: model.encode(texts, num_threads=1), pieces
+              for i, p in enumerate(model.id_to_piece(list(every)))]
+    by_word = not any(b" " in p.lstrip(b" ") for p in pieces) and all(float(model.get_score(i)).is_integer() for i in every)
+    return lambda texts: model.encode(texts, num_threads=1), pieces, by_word
+
+
+def piece_encoder(path: str) -> tuple[Encoder, list[bytes]]:
+    """Encoder and token bytes of a ``sentencepiece`` model that puts a space before the text."""
+    return _pieces(path)[:2]
 
 
 def align(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -130,20 +154,99 @@ def align(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray)
 
 
 def separated(ids: int) -> list[bytes]:
-    """Each id below ``ids`` in decimal, followed by a comma, a bar and a semicolon in turn."""
-    return [b"%d%c" % (i, end) for i in range(ids) for end in b",|;"]
+    """Each id below ``ids`` in decimal, followed by a comma, a bar, a semicolon and a line break in turn."""
+    return [b"%d%c" % (i, end) for i in range(ids) for end in b",|;\n"]
+
 
+def written_groups(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, last: np.ndarray,
+                   texts: list[bytes]) -> list[bytes]:
+    """The groups of each word in order, as ``a1,a2|b1;a3|b2,b3``.
 
-def written_groups(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, texts: list[bytes]) -> bytes:
-    """All groups in order, as ``a1,a2|b1;a3|b2,b3``; ``texts`` are the ``separated`` ids."""
+    ``last`` numbers the last token of each word on the second side; ``texts`` are the ``separated`` ids.
+    """
     ends_a, ends_b = np.cumsum(np.bincount(group_a)), np.cumsum(np.bincount(group_b))
-    coded_a, coded_b = a * 3, b * 3
+    coded_a, coded_b = a * 4, b * 4
     coded_a[ends_a - 1] += 1
     coded_b[ends_b - 1] += 2
+    coded_b[last] += 1
     coded = np.empty(len(a) + len(b), np.int64)
     coded[np.arange(len(a)) + np.append(0, ends_b)[group_a]] = coded_a
     coded[np.arange(len(b)) + ends_a[group_b]] = coded_b
-    return b"".join(itemgetter(*coded.tolist())(texts))[:-1]
+    return b"".join(map(texts.__getitem__, coded.tolist())).split(b"\n")[:-1]
+
+
+class _Aligner:
+    """Aligns texts word by word and remembers the words, most of which come again.
+
+    With tokenizers that don't treat words alone, the whole text is the word, and
+    nothing is remembered.
+    """
+
+    def __init__(self, first: str, second: str):
+        encode_a, bytes_a, alone_a = _byte_level(first)
+        encode_b, bytes_b, alone_b = _pieces(second)
+        self.alone = alone_a and alone_b
+        self.sides = ((encode_a if self.alone else _remembering(encode_a, bytes_a, alone_a), bytes_a),
+                      (lambda words: encode_b([word[1:] for word in words]), bytes_b))
+        self.lengths = [np.fromiter(map(len, x), np.int64, len(x)) for x in (bytes_a, bytes_b)]
+        self.texts = separated(max(len(bytes_a), len(bytes_b)))
+        self.cut = re.compile("(?<=[!-~])(?= +[^ ])").split if self.alone else lambda text: [text]
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew, with entry 0 for words that a tokenizer doesn't give back byte by byte."""
+        self.known, self.written = {}, [b""]
+        self.counts = np.zeros((1, 4), np.int64)  # tokens of both sides, groups, links
+        self.pairs = np.empty(0, np.int64)        # of all links, entry after entry
+
+    def learn(self, words: list[str]) -> None:
+        # Only a word that ends in a visible character stands before another one.
+        closed = [word for word in words if self.alone and "!" <= word[-1] <= "~"]
+        words = closed + list(set(words).difference(closed))
+        texts = ["".join(closed), *words[len(closed):]], words
+        ids = [list(chain.from_iterable(encode(text))) for (encode, _), text in zip(self.sides, texts)]
+        whole = "".join(words).encode()
+        if any(b"".join(map(token_bytes.__getitem__, own)) != whole for (_, token_bytes), own in zip(self.sides, ids)):
+            found = [encode(words) for encode, _ in self.sides]
+            good = [all(b"".join(map(token_bytes.__getitem__, own)) == word.encode() for (_, token_bytes), own in zip(self.sides, both))
+                    for word, both in zip(words, zip(*found))]
+            self.known.update(dict.fromkeys(words, 0))
+            words = list(compress(words, good))
+            ids = [list(chain.from_iterable(compress(own, good))) for own in found]
+        if not words:
+            return
+        a, b = (np.array(own, np.int64) for own in ids)
+        ends = np.cumsum([len(word.encode()) for word in words])
+        ends_a, ends_b = (np.cumsum(lengths[own]) for lengths, own in zip(self.lengths, (a, b)))
+        group_a, group_b, left, right = align(a, b, ends_a, ends_b)
+        last_a, last_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        upto = np.stack([last_a + 1, last_b + 1, group_a[last_a] + 1, np.searchsorted(left, last_a, "right")], axis=1)
+        self.known.update(zip(words, range(len(self.written), len(self.written) + len(words))))
+        self.written += written_groups(a, b, group_a, group_b, last_b, self.texts)
+        self.counts = np.concatenate([self.counts, np.diff(upto, axis=0, prepend=0)])
+        self.pairs = np.concatenate([self.pairs, a[left] * SIDE + b[right]])
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Counts and digest of each text, its number of linked pairs, and all texts' pairs with their links."""
+        if len(self.known) > (KNOWN_WORDS if self.alone else 0):
+            self.forget()
+        words = [self.cut(" " + text) for text in texts]
+        every = list(chain.from_iterable(words))
+        if new := list(set(every).difference(self.known)):
+            self.learn(new)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(sizes) - sizes
+        at = np.fromiter(map(self.known.__getitem__, every), np.int64, len(every))
+        at *= np.repeat(np.logical_and.reduceat(at > 0, starts) & np.array([text != "" for text in texts]), sizes)
+        digests = [sha256(b";".join(map(self.written.__getitem__, part.tolist()))).hexdigest() if part[0] else ""
+                   for part in np.split(at, starts[1:])]
+        links = self.counts[at, 3]
+        first = (np.cumsum(self.counts[:, 3]) - self.counts[:, 3])[at]
+        places = np.arange(links.sum()) + np.repeat(first - np.cumsum(links) + links, links)
+        text = np.repeat(np.repeat(np.arange(len(texts)), sizes), links)
+        linked, times = np.unique(text * SIDE ** 2 + self.pairs[places], return_counts=True)
+        return (np.add.reduceat(self.counts[at], starts), digests, np.bincount(linked // SIDE ** 2, minlength=len(texts)),
+                linked % SIDE ** 2, times)
 
 
 def _run_row(number: int, docs: list[tuple], pairs: list[np.ndarray], links: list[np.ndarray]) -> dict:
@@ -167,30 +270,18 @@ RUN_TYPE = pa.schema([
 
 def _runs(first: str, second: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_a, bytes_a = byte_level_encoder(first)
-        encode_b, bytes_b = piece_encoder(second)
-        length_a, length_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (bytes_a, bytes_b))
-        texts = separated(max(len(bytes_a), len(bytes_b)))
+        aligner, names = _Aligner(first, second), [n for n, _ in DOC]
         number, size, state = TaskContext.get().partitionId() << 32, 0, ([], [], [])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64).to_pydict()
-                for doc_id, text, a, b in zip(part["doc_id"], part["text"], encode_a(part["text"]), encode_b(part["text"])):
-                    whole = (" " + text).encode()
-                    size += len(whole)
-                    docs, pairs, links = state
-                    if not text or b"".join(map(bytes_a.__getitem__, a)) != whole or b"".join(map(bytes_b.__getitem__, b)) != whole:
-                        docs.append(dict(zip((n for n, _ in DOC), (doc_id, 0, 0, 0, 0, "", 0))))
-                        continue
-                    ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
-                    group_a, group_b, left, right = align(ids_a, ids_b, np.cumsum(length_a[ids_a]), np.cumsum(length_b[ids_b]))
-                    linked, times = np.unique(ids_a[left] * SIDE + ids_b[right], return_counts=True)
-                    pairs.append(linked)
-                    links.append(times)
-                    digest = sha256(written_groups(ids_a, ids_b, group_a, group_b, texts)).hexdigest()
-                    docs.append(dict(zip((n for n, _ in DOC), (doc_id, len(a), len(b), int(group_a[-1]) + 1, len(left),
-                                                               digest, len(linked)))))
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS).to_pydict()
+                counts, digests, n_pairs, linked, times = aligner.align(part["text"])
+                docs, pairs, links = state
+                docs += [dict(zip(names, row)) for row in zip(part["doc_id"], *counts.T.tolist(), digests, n_pairs.tolist())]
+                pairs.append(linked)
+                links.append(times)
+                size += sum(map(len, part["text"]))
                 if size >= RUN_BYTES:
                     yield pa.RecordBatch.from_pylist([_run_row(number, *state)], RUN_TYPE)
                     number, size, state = number + 1, 0, ([], [], [])

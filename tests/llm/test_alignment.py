@@ -79,3 +79,13 @@ def test_known_words_are_not_encoded_again():
     for _ in range(2):
         assert run(texts) == [list(text.encode()) for text in texts]
     assert sum("cat" in text for text in seen) <= 2
+
+
+def test_words_are_linked_once_however_often_they_come(monkeypatch):
+    tokens, align = [], alignment.align
+    monkeypatch.setattr(alignment, "align", lambda a, b, *ends: tokens.append(len(a)) or align(a, b, *ends))
+    aligner = alignment._Aligner(*FILES)
+    for _ in range(3):
+        counts, _, n_pairs, linked, links = aligner.align(["the cat and the dog " * 20, "the dog", ""])
+    assert sum(tokens) < 20 and counts[0, 0] >= 100 and counts[2].tolist() == [0, 0, 0, 0]
+    assert links.sum() == counts[:, 3].sum() and len(linked) == n_pairs.sum()
