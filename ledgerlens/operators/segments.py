@@ -9,7 +9,7 @@ by comparing tiles of clusters in groups of their own.  The work grows with the
 of the number of distinct points; no row but a bounded rest of clusters leaves Spark.
 
 Silhouette: the exact value needs every pairwise distance.  Points are dealt into
-tiles of bounded size, every pair of tiles is compared in a group of its own, and
+tiles of bounded size, every pair of tiles is compared once in a group of its own, and
 only (point, cluster) sums leave the group.  The work grows with the square of the
 number of points; ``silhouette_sampled`` measures a bounded seeded sample against
 all points instead.
@@ -192,23 +192,54 @@ def _merge_costs(a: pd.DataFrame, b: pd.DataFrame, cols: Sequence[str]) -> np.nd
         a[list(cols)].to_numpy(np.float64), b[list(cols)].to_numpy(np.float64))
 
 
-def _cheapest_partner(cols: Sequence[str]):
-    """For each cluster of a tile, the one of another tile that it joins at the least cost."""
+def _cheapest_partner(cols: Sequence[str], both: bool = False):
+    """For each cluster of a tile, the one of another tile that it joins at the least cost.
+
+    With ``both``, the other tile's clusters get theirs from the same costs.
+    """
     def run(ref: pd.DataFrame, qry: pd.DataFrame) -> pd.DataFrame:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        ref = ref.sort_values("_key")  # of equal costs, the smallest key counts
+        ref, qry = ref.sort_values("_key"), qry.sort_values("_key")  # of equal costs, the smallest key counts
         keys = ref["_key"].to_numpy(np.int64)
+        least, partner = np.full(len(ref), np.inf), np.zeros(len(ref), np.int64)
         for part in chunks(qry, CACHED_ROWS) if len(ref) else ():
             own = part["_key"].to_numpy(np.int64)
             cost = _merge_costs(part, ref, cols)
-            cost[own[:, None] == keys] = np.inf
+            if not both:
+                cost[own[:, None] == keys] = np.inf
             best = cost.argmin(axis=1)
             found.append((own, keys[best], cost[np.arange(len(own)), best]))
+            if both:
+                lowest = cost.min(axis=0)
+                better = np.flatnonzero(lowest < least)
+                least[better], partner[better] = lowest[better], own[cost[:, better].argmin(axis=0)]
+        if both:
+            found.append((keys, partner, least))
         out = pd.DataFrame(dict(zip(("_key", "_other", "_cost"), map(np.concatenate, zip(*found)))))
         return out[np.isfinite(out["_cost"])]
     return run
 
 
+def _each_pair_once(compare, cols: Sequence[str]):
+    """Compare a tile with itself, or two tiles for both of them."""
+    alone, both = compare(cols), compare(cols, both=True)
+
+    def run(key: tuple, ref: pd.DataFrame, qry: pd.DataFrame) -> pd.DataFrame:
+        return (alone if key[0] == key[1] else both)(ref, qry)
+    return run
+
+
+def _tile_pairs(ref: DataFrame, qry: DataFrame, ref_tiles: int, qry_tiles: int, once: bool):
+    """Every tile of ``ref`` beside every tile of ``qry``; ``once``: each two tiles of the same rows in one order only."""
+    def beside(rows: DataFrame, own: str, own_tiles: int, other: str, tiles: int) -> DataFrame:
+        rows = (rows.withColumn(own, tile(F.lit(own_tiles)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))))
+        return rows.where("_rt <= _qt") if once else rows
+
+    return (beside(ref, "_rt", ref_tiles, "_qt", qry_tiles).groupBy("_rt", "_qt")
+            .cogroup(beside(qry, "_qt", qry_tiles, "_rt", ref_tiles).groupBy("_rt", "_qt")))
+
+
 def _merge_partners(units: DataFrame, n: int, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Merge every two clusters that are each other's cheapest partner.
 
@@ -216,10 +247,8 @@ def _merge_partners(units: DataFrame, n: int, cols: Sequence[str]) -> tuple[Data
     cluster ``_child`` went into ``_key`` at height ``_h``.
     """
     tiles = max(1, -(-n // WARD_TILE))
-    every = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-    best = (units.withColumn("_rt", tile(F.lit(tiles))).withColumn("_qt", every).groupBy("_rt", "_qt")
-            .cogroup(units.withColumn("_qt", tile(F.lit(tiles))).withColumn("_rt", every).groupBy("_rt", "_qt"))
-            .applyInPandas(_cheapest_partner(cols), "_key long, _other long, _cost double")
+    best = (_tile_pairs(units, units, tiles, tiles, True)
+            .applyInPandas(_each_pair_once(_cheapest_partner, cols), "_key long, _other long, _cost double")
             .groupBy("_key").agg(F.min(F.struct("_cost", "_other")).alias("_b"))
             .select("_key", "_b._other", "_b._cost"))
     best = _written(best)
@@ -301,43 +330,74 @@ def ward_clusters(points: DataFrame, cols: Sequence[str], k: int = 4, key: str =
     return points.join(first.select("_key", *cols).join(labels, "_key").drop("_key"), cols).select(key, "cluster")
 
 
-def _distance_sums(cols: Sequence[str]):
-    """Distances from each query row of a tile to the points of another, summed by cluster."""
+def _distance_sums(cols: Sequence[str], both: bool = False):
+    """Distances from each query row of a tile to the points of another, summed by cluster.
+
+    With ``both``, the other tile's points get their sums from the same distances.
+    """
+    def table(keys: np.ndarray, names: np.ndarray, sizes: np.ndarray, total: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"_q": np.repeat(keys, len(names)), "_c": np.tile(names, len(keys)), "_sum": total.ravel(),
+                             "_n": np.tile(sizes.astype(np.int64), len(keys))})
+
+    def members(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        names, place = np.unique(rows["_c"].to_numpy(np.int64), return_inverse=True)
+        return names, np.eye(len(names))[place]
+
     def run(ref: pd.DataFrame, qry: pd.DataFrame) -> pd.DataFrame:
-        names, place = np.unique(ref["_c"].to_numpy(np.int64), return_inverse=True)
-        member = np.eye(len(names))[place]
-        r_mat = ref[list(cols)].to_numpy(np.float64)
-        q_mat = qry[list(cols)].to_numpy(np.float64)
-        sums = [np.sqrt(squared_distances(q_mat[at:at + CACHED_ROWS], r_mat)) @ member
-                for at in range(0, len(q_mat), CACHED_ROWS)] if len(ref) else []
-        total = np.concatenate(sums).ravel() if sums else np.empty(0)
-        times = len(total) // max(1, len(names))
-        return pd.DataFrame({"_q": np.repeat(qry["_key"].to_numpy(np.int64)[:times], len(names)),
-                             "_c": np.tile(names, times), "_sum": total,
-                             "_n": np.tile(member.sum(axis=0).astype(np.int64), times)})
+        if not len(ref) or not len(qry):
+            return table(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))
+        r_mat, q_mat = (rows[list(cols)].to_numpy(np.float64) for rows in (ref, qry))
+        r_names, r_member = members(ref)
+        q_names, q_member = members(qry) if both else (None, None)
+        sums, back = np.empty((len(qry), len(r_names))), 0.0
+        for at in range(0, len(q_mat), CACHED_ROWS):
+            part = slice(at, at + CACHED_ROWS)
+            distance = np.sqrt(squared_distances(q_mat[part], r_mat))
+            sums[part] = distance @ r_member
+            if both:
+                back = back + q_member[part].T @ distance
+        out = table(qry["_key"].to_numpy(np.int64), r_names, r_member.sum(axis=0), sums)
+        return pd.concat([out, table(ref["_key"].to_numpy(np.int64), q_names, q_member.sum(axis=0), back.T)]) if both else out
     return run
 
 
-def _silhouette_of(points: DataFrame, queries: DataFrame, cols: Sequence[str], cluster: str,
-                   key: str) -> DataFrame:
-    """Per query point: its cluster and s = (b - a) / max(a, b), measured against all points."""
-    cols = list(cols)
-    features = [F.col(c).cast("double").alias(c) for c in cols]
+def _silhouettes_of(points: DataFrame, queries: DataFrame | None, cols: Sequence[str], clusters: Sequence[str],
+                    key: str) -> list[DataFrame]:
+    """For each clustering, per query point: its cluster and s = (b - a) / max(a, b), measured against all points.
+
+    Distances are summed by the points' clusters in all clusterings at once.  Without
+    ``queries``, all points are asked, and each two tiles are compared once.
+    """
+    cols, clusters = list(cols), list(clusters)
     checkpoint_dir(points.sparkSession)
-    ref = points.select(F.col(key).alias("_key"), F.col(cluster).cast("long").alias("_c"), *features).checkpoint()
-    qry = queries.select(F.col(key).alias("_key"), *features).checkpoint()
+
+    def kept(rows: DataFrame) -> DataFrame:
+        labels = [F.col(c).cast("long").alias(f"_own{i}") for i, c in enumerate(clusters)]
+        rows = rows.select(F.col(key).alias("_key"), *labels, *[F.col(c).cast("double").alias(c) for c in cols])
+        return rows.withColumn("_c", F.xxhash64(*[f"_own{i}" for i in range(len(clusters))])).checkpoint()
+
+    ref = kept(points)
+    qry = ref if queries is None else kept(queries)
     ref_tiles, qry_tiles = (max(1, -(-side.count() // SILHOUETTE_TILE)) for side in (ref, qry))
-    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (ref_tiles, qry_tiles)]
-    sums = (ref.withColumn("_rt", tile(F.lit(ref_tiles))).withColumn("_qt", every[1]).groupBy("_rt", "_qt")
-            .cogroup(qry.withColumn("_qt", tile(F.lit(qry_tiles))).withColumn("_rt", every[0]).groupBy("_rt", "_qt"))
-            .applyInPandas(_distance_sums(cols), "_q long, _c long, _sum double, _n long"))
-    per = sums.groupBy("_q", "_c").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
-    own = queries.select(F.col(key).alias("_q"), F.col(cluster).cast("long").alias("_own"))
-    joined = per.join(own, "_q")
+    compare = _distance_sums(cols) if queries is not None else _each_pair_once(_distance_sums, cols)
+    sums = (_tile_pairs(ref.select("_key", "_c", *cols), qry.select("_key", "_c", *cols), ref_tiles, qry_tiles, queries is None)
+            .applyInPandas(compare, "_q long, _c long, _sum double, _n long")
+            .groupBy("_q", "_c").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")))
+    if len(clusters) > 1:
+        sums = sums.checkpoint()
+    return [_scores_of(sums, ref, qry, f"_own{i}", c, key) for i, c in enumerate(clusters)]
+
+
+def _scores_of(sums: DataFrame, ref: DataFrame, qry: DataFrame, label: str, cluster: str, key: str) -> DataFrame:
+    """Silhouettes of one clustering from the distances summed by the clusters of all."""
+    names = ref.select("_c", F.col(label).alias("_in")).distinct()
+    per = (sums.join(F.broadcast(names), "_c").groupBy("_q", "_in")
+           .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")))
+    joined = per.join(qry.select(F.col("_key").alias("_q"), F.col(label).alias("_own")), "_q")
     scores = joined.groupBy("_q", "_own").agg(
-        F.max(F.when(F.col("_c") == F.col("_own"), F.col("_n"))).alias("_n_own"),
-        F.max(F.when(F.col("_c") == F.col("_own"), F.col("_sum"))).alias("_s_own"),
-        F.min(F.when(F.col("_c") != F.col("_own"), F.col("_sum") / F.col("_n"))).alias("_b"))
+        F.max(F.when(F.col("_in") == F.col("_own"), F.col("_n"))).alias("_n_own"),
+        F.max(F.when(F.col("_in") == F.col("_own"), F.col("_sum"))).alias("_s_own"),
+        F.min(F.when(F.col("_in") != F.col("_own"), F.col("_sum") / F.col("_n"))).alias("_b"))
     a = F.col("_s_own") / (F.col("_n_own") - 1)
     top = F.greatest(a, F.col("_b"))
     s = F.when((F.col("_n_own") <= 1) | F.col("_b").isNull() | (top == 0), F.lit(0.0)) \
@@ -345,9 +405,14 @@ def _silhouette_of(points: DataFrame, queries: DataFrame, cols: Sequence[str], c
     return scores.select(F.col("_q").alias(key), F.col("_own").alias(cluster), s.alias("s"))
 
 
+def silhouettes(points: DataFrame, cols: Sequence[str], clusters: Sequence[str], key: str = "loan_id") -> list[DataFrame]:
+    """Exact per-point silhouettes ``(key, cluster, s)`` of several clusterings, from one comparison of all pairs."""
+    return _silhouettes_of(points, None, cols, clusters, key)
+
+
 def silhouette(points: DataFrame, cols: Sequence[str], cluster: str, key: str = "loan_id") -> DataFrame:
     """Exact per-point silhouette ``(key, cluster, s)`` over all pairs of points."""
-    return _silhouette_of(points, points, cols, cluster, key)
+    return silhouettes(points, cols, [cluster], key)[0]
 
 
 def silhouette_sampled(points: DataFrame, cols: Sequence[str], cluster: str, key: str = "loan_id",
@@ -358,5 +423,5 @@ def silhouette_sampled(points: DataFrame, cols: Sequence[str], cluster: str, key
     """
     chosen = points.withColumn("_u", uniform_hash(seed, key)).orderBy("_u", key).limit(sample) \
         .drop("_u")
-    per = _silhouette_of(points, chosen, cols, cluster, key)
+    per = _silhouettes_of(points, chosen, cols, [cluster], key)[0]
     return per.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("sampled"))

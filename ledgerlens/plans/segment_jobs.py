@@ -78,13 +78,14 @@ def segment_accounts(spark: SparkSession, folder: str) -> DataFrame:
             "ward": segments.ward_clusters(points, cols, 4),
             "kmeans": segments.kmeans_clusters(points, cols, 4, 25).drop("wcss"),
         }
+        with_labels = points
         for method, labels in labelled.items():
             labels = write_parquet(labels, f"{base}/labels/{method}_{input_set}")
-            with_labels = points.join(labels, "loan_id")
-            per = segments.silhouette(with_labels, cols, "cluster")
+            with_labels = with_labels.join(labels.withColumnRenamed("cluster", method), "loan_id")
+        for method, per in zip(labelled, segments.silhouettes(with_labels, cols, list(labelled))):
             results.append(per.agg(
                 F.lit(method).alias("method"), F.lit(input_set).alias("input_set"),
-                F.count_distinct(F.col("cluster")).cast("int").alias("clusters"),
+                F.count_distinct(F.col(method)).cast("int").alias("clusters"),
                 F.avg("s").alias("silhouette")))
     out = results[0]
     for r in results[1:]:

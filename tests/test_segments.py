@@ -141,3 +141,20 @@ def test_tiles_are_compared_a_few_rows_at_a_time(monkeypatch):
     assert len(segments._distance_sums(["a"])(points, points)) == 1800
     assert len(segments._cheapest_partner(["a"])(points, points)) == 600
     assert max(sizes) <= segments.CACHED_ROWS and sum(sizes) == 1200
+
+
+def test_two_tiles_are_compared_once_for_both(monkeypatch):
+    rng = np.random.default_rng(3)
+    # Made-up points on a coarse grid, so that many distances are equal.
+    points = pd.DataFrame({"_key": rng.permutation(90), "_c": rng.integers(0, 3, 90), "_w": rng.integers(1, 3, 90),
+                           "a": rng.integers(0, 6, 90) / 2, "b": rng.integers(0, 6, 90) / 2})
+    left, right = points[:50], points[50:]
+    compared, distances = [], segments.squared_distances
+    monkeypatch.setattr(segments, "squared_distances", lambda q, r: compared.append(len(q) * len(r)) or distances(q, r))
+    for compare, by in ((segments._distance_sums, ["_q", "_c"]), (segments._cheapest_partner, ["_key"])):
+        alone = compare(["a", "b"])
+        expected = pd.concat([alone(left, right), alone(right, left)])
+        compared.clear()
+        found = segments._each_pair_once(compare, ["a", "b"])((0, 1), left, right)
+        assert sum(compared) == len(left) * len(right)
+        pd.testing.assert_frame_equal(*(x.sort_values(by).reset_index(drop=True) for x in (found, expected)))
